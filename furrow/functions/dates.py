@@ -26,7 +26,7 @@ def month_key(c: Column, spellings: tuple = ("yyyy-MM", "MM/yyyy", "yyyy/MM/dd")
         rx, yi, mi = patterns[name]
         y = F.regexp_extract(c, rx, yi)
         m = F.regexp_extract(c, rx, mi)
-        ok = c.rlike(rx) & (m.cast("int") >= 1) & (m.cast("int") <= 12)
+        ok = c.rlike(rx) & (m.try_cast("int") >= 1) & (m.try_cast("int") <= 12)
         if name == "yyyy/MM/dd":
             ok = ok & F.try_to_date(c, "yyyy/MM/dd").isNotNull()
         out = F.when(ok, F.concat(y, F.lit("-"), m)).otherwise(out)

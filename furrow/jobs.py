@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from furrow.operators import debt, ledger
+from furrow.operators import crops, debt, fieldwork, invoices, ledger, payroll
 from furrow.sources.tables import Tables
 
 YEAR = 2026
 AS_OF = dt.date(2026, 7, 1)
+FIELD_AS_OF = dt.date(2026, 7, 8)
 
 
 def ledger_slice(spark, root):
@@ -113,3 +114,98 @@ def debt_projection(spark, root):
 def loan_effective_rate(spark, root):
     t = Tables(spark, root)
     return debt.loan_effective_rate(t.loans, t.instalments)
+
+
+def invoice_upsert_view(spark, root):
+    """Current version of every invoice line, computed without writing (see ``plans.upserts`` for the table)."""
+    return invoices.current_lines(Tables(spark, root).invoice_lines)
+
+
+def invoice_normalize(spark, root):
+    return invoices.invoice_normalize(Tables(spark, root).invoice_lines)
+
+
+def payables_aging(spark, root, as_of=AS_OF):
+    t = Tables(spark, root)
+    return invoices.payables_aging(t.invoice_lines, t.crop_cycles, as_of)
+
+
+def supplier_spend_top(spark, root, year=YEAR):
+    t = Tables(spark, root)
+    return invoices.supplier_spend_top(t.invoice_lines, t.crop_cycles, year)
+
+
+def payment_delay_by_supplier(spark, root):
+    return invoices.payment_delay_by_supplier(Tables(spark, root).invoice_lines)
+
+
+def invoice_ledger_reconciliation(spark, root):
+    t = Tables(spark, root)
+    return invoices.invoice_ledger_reconciliation(t.invoice_lines, t.crop_cycles, t.ledger_entries)
+
+
+def budget_costing(spark, root):
+    t = Tables(spark, root)
+    return crops.budget_costing(t.budget_lines, t.crop_cycles)
+
+
+def cycle_cost(spark, root):
+    t = Tables(spark, root)
+    return crops.cycle_cost(t.budget_lines, t.crop_cycles, t.invoice_lines)
+
+
+def cost_per_hectare(spark, root):
+    t = Tables(spark, root)
+    return crops.cost_per_hectare(t.budget_lines, t.crop_cycles, t.invoice_lines)
+
+
+def cost_per_ha_percentiles(spark, root):
+    t = Tables(spark, root)
+    return crops.cost_per_ha_percentiles(t.budget_lines, t.crop_cycles, t.invoice_lines)
+
+
+def scenario_income(spark, root):
+    t = Tables(spark, root)
+    return crops.scenario_income(t.crop_cycles, t.price_scenarios)
+
+
+def break_even_price(spark, root):
+    t = Tables(spark, root)
+    return crops.break_even_price(t.budget_lines, t.crop_cycles, t.price_scenarios)
+
+
+def input_use_vs_budget(spark, root):
+    t = Tables(spark, root)
+    return crops.input_use_vs_budget(t.budget_lines, t.crop_cycles, t.field_log)
+
+
+def task_schedule(spark, root):
+    return fieldwork.task_schedule(Tables(spark, root).field_log)
+
+
+def task_status(spark, root, as_of=FIELD_AS_OF):
+    return fieldwork.task_status(Tables(spark, root).field_log, as_of)
+
+
+def lot_profitability(spark, root):
+    t = Tables(spark, root)
+    return fieldwork.lot_profitability(t.field_log, t.budget_lines, t.crop_cycles, t.invoice_lines, t.price_scenarios)
+
+
+def conform_timesheets(spark, root):
+    return payroll.conform_timesheets(Tables(spark, root).timesheets)
+
+
+def payroll_run(spark, root):
+    t = Tables(spark, root)
+    return payroll.payroll_run(t.timesheets, t.employees)
+
+
+def provision_balances(spark, root):
+    t = Tables(spark, root)
+    return payroll.provision_balances(t.timesheets, t.employees, t.benefit_payments)
+
+
+def payroll_cost_by_farm(spark, root):
+    t = Tables(spark, root)
+    return payroll.payroll_cost_by_farm(t.timesheets, t.employees)
