@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from furrow.operators import crops, debt, fieldwork, invoices, ledger, payroll
-from furrow.sources.tables import Tables
+from furrow.operators import audit, crops, debt, fieldwork, invoices, ledger, payroll, people, sampling, timeliness
+from furrow.plans import scorecard
+from furrow.sources.tables import FARM_TABLES, Tables
 
 YEAR = 2026
 AS_OF = dt.date(2026, 7, 1)
@@ -209,3 +210,59 @@ def provision_balances(spark, root):
 def payroll_cost_by_farm(spark, root):
     t = Tables(spark, root)
     return payroll.payroll_cost_by_farm(t.timesheets, t.employees)
+
+
+def _farm_tables(spark, root, names=FARM_TABLES):
+    t = Tables(spark, root)
+    return {n: t[n] for n in names}
+
+
+def schema_audit(spark, root):
+    return audit.schema_audit(spark, _farm_tables(spark, root))
+
+
+INTEGRITY_TABLES = (
+    "ledger_entries", "misc_entries", "loans", "instalments", "crop_cycles", "invoice_lines", "budget_lines",
+    "employees", "timesheets", "field_log",
+)
+CONSTRAINT_TABLES = (
+    "loans", "instalments", "crop_cycles", "invoice_lines", "budget_lines", "employees", "timesheets",
+    "benefit_payments", "field_log", "misc_entries",
+)
+
+
+def integrity_audit(spark, root):
+    return audit.integrity_audit(spark, _farm_tables(spark, root, INTEGRITY_TABLES))
+
+
+def constraint_violations(spark, root):
+    return audit.constraint_violations(_farm_tables(spark, root, CONSTRAINT_TABLES))
+
+
+def misc_entry_rejects(spark, root):
+    return audit.misc_entry_rejects(Tables(spark, root).misc_entries)
+
+
+def audit_sample(spark, root, rate=0.05, seed=2026):
+    return sampling.audit_sample(Tables(spark, root).misc_entries, rate, seed)
+
+
+def expense_amount_quantiles(spark, root, year=YEAR):
+    return sampling.expense_amount_quantiles(Tables(spark, root).ledger_entries, year)
+
+
+def distinct_counterparties_approx(spark, root):
+    return sampling.distinct_counterparties_approx(Tables(spark, root).misc_entries)
+
+
+def late_entry_report(spark, root):
+    return timeliness.late_entry_report(Tables(spark, root).ledger_entries)
+
+
+def person_clusters(spark, root):
+    return people.person_clusters(Tables(spark, root).employees)
+
+
+def farm_scorecard(spark, root, year=YEAR):
+    t = Tables(spark, root)
+    return scorecard.farm_scorecard(t.ledger_entries, t.instalments, t.loans, year, "planned", "base")
