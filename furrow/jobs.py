@@ -8,9 +8,17 @@ scenario and the mid-year cut-off 2026-07-01, and can be overridden per call.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from furrow.operators import audit, crops, debt, fieldwork, invoices, ledger, payroll, people, sampling, timeliness
-from furrow.plans import scorecard
+from furrow.operators import (
+    audit, crops, debt, fieldwork, invoices, ledger, payroll, people, privacy, sampling, timeliness,
+)
+from furrow.plans import anonymize, consolidate, forecast, payment_model, scorecard
+from furrow.session import work_dir
+from furrow.sources import csv_io, jdbc, landing
+from furrow.streaming import boards
+from furrow.streaming.sources import export_stream
+from furrow.streaming.upserts import LatestVersionTable, LedgerUpsert
 from furrow.sources.tables import FARM_TABLES, Tables
 
 YEAR = 2026
@@ -266,3 +274,125 @@ def person_clusters(spark, root):
 def farm_scorecard(spark, root, year=YEAR):
     t = Tables(spark, root)
     return scorecard.farm_scorecard(t.ledger_entries, t.instalments, t.loans, year, "planned", "base")
+
+
+SECRET_ENV = "FURROW_PSEUDONYM_SECRET"
+
+
+def _secret(secret):
+    secret = secret or os.environ.get(SECRET_ENV)
+    if not secret:
+        raise KeyError(f"set {SECRET_ENV} (the pseudonymisation secret) or pass secret=")
+    return secret
+
+
+def csv_export_misc_entries(spark, root, target=None):
+    """Export hand-entered movements to CSV and return the file read back (all columns as text)."""
+    return csv_io.csv_round_trip(Tables(spark, root).misc_entries, target or work_dir(spark, "misc_entries_csv"))
+
+
+def full_refresh_load(spark, root, target=None):
+    """Validate and publish all farm tables from the landing tables under ``root``; returns the load report."""
+    return landing.full_refresh_load(spark, root, target or work_dir(spark, "published"))
+
+
+def database_append(spark, root):
+    """Append the validated farm tables to the database named by the FURROW_JDBC_* environment settings."""
+    url, props, prefix = jdbc.settings_from_env()
+    tables = landing.manifest_check(spark, root)
+    good = {t: g for t, (g, _) in landing.validate(tables).items()}
+    return jdbc.database_append(spark, good, url, props, prefix)
+
+
+PRIVACY_TABLES = ("employees", "misc_entries", "invoice_lines", "loans", "instalments", "field_log")
+
+
+def anonymize_dataset(spark, root, target=None, secret=None):
+    tables = _farm_tables(spark, root, PRIVACY_TABLES)
+    return anonymize.anonymize_dataset(spark, tables, target or work_dir(spark, "anonymized"), _secret(secret))
+
+
+def pseudonymize_names(spark, root, secret=None):
+    tables = _farm_tables(spark, root, PRIVACY_TABLES)
+    cols = [(t, c, r) for t, c, r in anonymize.POLICY if r in ("person", "company")]
+    return privacy.pseudonymize_names(tables, cols, _secret(secret))
+
+
+def pseudonymize_banks(spark, root):
+    t = Tables(spark, root)
+    return privacy.bank_labels([(t[name], order) for name, order in anonymize.BANK_ORDER])
+
+
+def surrogate_loan_keys(spark, root):
+    t = Tables(spark, root)
+    return privacy.surrogate_loan_keys(t.loans, t.instalments)
+
+
+def rewrite_sheet_names(spark, root):
+    t = Tables(spark, root)
+    return privacy.rewrite_sheet_names(t.loans, privacy.surrogate_loan_keys(t.loans, t.instalments))
+
+
+def mask_digits(spark, root, secret=None):
+    return privacy.mask_digits(Tables(spark, root).employees, _secret(secret))
+
+
+def _ledger_upsert(spark, root, target, checkpoint):
+    up = LedgerUpsert(spark, target or work_dir(spark, "current_ledger"))
+    up.run(export_stream(spark, root, "ledger_entries"), checkpoint or work_dir(spark, "current_ledger_checkpoint"))
+    return up
+
+
+def ledger_upsert(spark, root, target=None, checkpoint=None):
+    """Merge ledger exports under ``root`` into the current ledger (latest recorded version per entry)."""
+    return _ledger_upsert(spark, root, target, checkpoint).current()
+
+
+def monthly_totals_upsert(spark, root, target=None, checkpoint=None):
+    """Ledger totals per farm, month, direction, view and scenario, maintained batch by batch."""
+    return _ledger_upsert(spark, root, target, checkpoint).totals()
+
+
+def invoice_upsert(spark, root, target=None, checkpoint=None):
+    """Merge invoice-line exports into the current invoice table (latest version per line)."""
+    table = LatestVersionTable(spark, target or work_dir(spark, "current_invoices"), "line_id", "updated_at", "invoice_lines")
+    table.run(export_stream(spark, root, "invoice_lines"), checkpoint or work_dir(spark, "current_invoices_checkpoint"))
+    return table.current()
+
+
+def streaming_cash_board(spark, root, year=YEAR, scenario="base", target=None, checkpoint=None):
+    return boards.streaming_cash_board(
+        spark, export_stream(spark, root, "ledger_entries"), year, scenario,
+        target or work_dir(spark, "cash_board"), checkpoint or work_dir(spark, "cash_board_checkpoint"),
+    )
+
+
+def streaming_invoice_status(spark, root, target=None, checkpoint=None):
+    return boards.streaming_invoice_status(
+        spark, export_stream(spark, root, "invoice_lines"),
+        target or work_dir(spark, "invoice_status"), checkpoint or work_dir(spark, "invoice_status_checkpoint"),
+    )
+
+
+def late_entry_alerts(spark, root, target=None, checkpoint=None):
+    return boards.late_entry_alerts(
+        spark, export_stream(spark, root, "ledger_entries"),
+        target or work_dir(spark, "late_alerts"), checkpoint or work_dir(spark, "late_alerts_checkpoint"),
+    )
+
+
+def consolidate_ledger(spark, root, target=None):
+    t = Tables(spark, root)
+    led = consolidate.consolidate_ledger(
+        t.budget_lines, t.crop_cycles, t.invoice_lines, t.instalments, t.loans, t.timesheets, t.employees,
+        t.misc_entries,
+    )
+    return consolidate.write_consolidated(led, target or work_dir(spark, "consolidated_ledger"))
+
+
+def cash_flow_forecast(spark, root, cutoff=AS_OF):
+    return forecast.cash_flow_forecast(Tables(spark, root).ledger_entries, cutoff)
+
+
+def payment_delay_model(spark, root):
+    return payment_model.payment_delay_model(Tables(spark, root).invoice_lines)

@@ -96,7 +96,7 @@ def cash_board(ledger: DataFrame, year: int, scenario: str, by: Sequence[str] =
     return board_from_rows(rows, by)
 
 
-def _board_sums() -> list[Column]:
+def board_sums() -> list[Column]:
     def s(view: str, direction: str) -> Column:
         cond = view_is(view) & (F.col("direction") == direction)
         return F.sum(F.when(cond, F.col("amount")))
@@ -128,7 +128,7 @@ def board_from_sums(sums: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def board_from_rows(rows: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return board_from_sums(rows.groupBy(*by, "period").agg(*_board_sums()), by)
+    return board_from_sums(rows.groupBy(*by, "period").agg(*board_sums()), by)
 
 
 def profit_figures(rows: DataFrame, by: Sequence[str] = BY) -> DataFrame:
