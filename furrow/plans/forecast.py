@@ -2,8 +2,9 @@
 
 Each (farm, view, scenario) series is the monthly net flow of its slice (fixed rows in every combination, as in the
 KPI matrix). The forecast for a future month is the mean net flow of the same calendar month over the history
-before the cut-off, shrunk toward the series' overall monthly mean when that month has few observations
-(weight n / (n + k)). Months with no rows count as 0 inside the history span. Everything is grouped aggregates and
+before the cut-off; with ``shrink`` = k > 0 it is pulled toward the series' overall monthly mean with weight
+n / (n + k), for short histories. A calendar month never observed gets the overall mean. Months with no rows count
+as 0 inside the history span. Everything is grouped aggregates and
 joins on small per-series tables; the 12 future months are a fixed-size calendar broadcast to the series.
 """
 
@@ -46,7 +47,7 @@ def monthly_net_series(
     )
 
 
-def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, shrink: float = 1.0) -> DataFrame:
+def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, shrink: float = 0.0) -> DataFrame:
     """Forecast net flow for the ``horizon`` months starting at ``cutoff``'s month from the months before it."""
     spark = ledger.sparkSession
     start = dt.date(cutoff.year, cutoff.month, 1)
