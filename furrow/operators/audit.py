@@ -210,3 +210,69 @@ with r as (
 select entry_code, entry_date, reason from (
   select entry_code, entry_date, unnest([r1, r2, r3]) as reason from r) where reason is not null
 """
+
+
+_DATE_BAD = ("({c} is not null and {c} <> '' and not (regexp_full_match({c}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') "
+             "and try_strptime({c}, '%Y/%m/%d') is not null))")
+_MONTH_OK = ("((regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}') and substr({c}, 6, 2)::int between 1 and 12) "
+             "or (regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{4}}') and substr({c}, 1, 2)::int between 1 and 12) "
+             "or (regexp_full_match({c}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') and try_strptime({c}, '%Y/%m/%d') is not null))")
+_WHOLE_OK = "regexp_full_match({c}, '-?[0-9]{{1,9}}(\\.0)?')"
+_FLAG_OK = "{c} in ('SI', 'NO')"
+
+
+def _bad_sql(kind: str, c: str) -> str:
+    if kind == "date":
+        return _DATE_BAD.format(c=c)
+    ok = {"month": _MONTH_OK, "whole": _WHOLE_OK, "flag": _FLAG_OK}[kind].format(c=c)
+    return f"({c} is not null and {c} <> '' and not {ok})"
+
+
+_TYPE_SQL = "\nunion all\n".join(
+    f"select 'type' as layer, '{t}' as table_name, '{c}' as column_name, null::varchar as item, "
+    f"count(*) filter (where {_bad_sql(k, c)}) as n_rows from {t}"
+    for t, c, k in TEXT_TYPES
+)
+_ORPHAN_SQL = "\nunion all\n".join(
+    f"select 'orphan', '{ch}', '{k}', {k}::varchar, count(*) from {ch} "
+    f"where {k} is null or {k} not in (select {pk} from {p} where {pk} is not null) group by {k}"
+    for ch, k, p, pk in ORPHAN_CHECKS
+)
+_DUP_SQL = "\nunion all\n".join(
+    f"select 'duplicate', '{t}', '{k}', {k}::varchar, count(*) from {t} group by {k} having count(*) > 1"
+    for t, k in DUPLICATE_CHECKS
+)
+_NULL_SQL = "\nunion all\n".join(
+    f"select 'null', '{t}', '{c}', null::varchar, count(*) filter (where {c} is null) from {t}" for t, c in NULL_CHECKS
+)
+
+INTEGRITY_AUDIT_SQL = (
+    "select layer, table_name, column_name, item, cast(n_rows as bigint) as n_rows from (\n"
+    + "\nunion all\n".join([_TYPE_SQL, _ORPHAN_SQL, _DUP_SQL, _NULL_SQL])
+    + "\n)"
+)
+
+_CV_TYPE = "\nunion all\n".join(
+    f"select '{t}' as table_name, 'type' as rule, '{c}' as column_name, "
+    f"count(*) filter (where {_bad_sql(k, c)}) as n_rows from {t}"
+    for t, c, k in TEXT_TYPES
+)
+_CV_PK = "\nunion all\n".join(
+    f"select '{t}', 'primary_key', '{k}', coalesce(sum(n), 0) from "
+    f"(select count(*) as n from {t} where {k} is not null group by {k} having count(*) > 1)"
+    for t, k in PRIMARY_KEYS.items()
+)
+_CV_NN = "\nunion all\n".join(
+    f"select '{t}', 'not_null', '{c}', count(*) filter (where {c} is null) from {t}" for t, c in sorted(set(REQUIRED))
+)
+_CV_FK = "\nunion all\n".join(
+    f"select '{ch}', 'foreign_key', '{k}', count(*) from {ch} "
+    f"where {k} is not null and {k} not in (select {pk} from {p} where {pk} is not null)"
+    for ch, k, p, pk in FOREIGN_KEYS
+)
+
+CONSTRAINT_VIOLATIONS_SQL = (
+    "select table_name, rule, column_name, cast(n_rows as bigint) as n_rows from (\n"
+    + "\nunion all\n".join([_CV_TYPE, _CV_PK, _CV_NN, _CV_FK])
+    + "\n) where n_rows > 0"
+)

@@ -73,7 +73,8 @@ def debt_maturity(instalments: DataFrame, as_of: dt.date, by: Sequence[str] = ()
     )
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def coverage(num: Column, den: Column) -> Column:
+    """num / den as a double, unrounded; NULL when either is NULL or den is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
@@ -84,7 +85,7 @@ def debt_coverage(ledger: DataFrame, instalments: DataFrame, year: int, view: st
         .agg(F.sum("amount").alias("income"))
     )
     service = debt_service(instalments, year).select("debt_service")
-    return income.crossJoin(service).select(_ratio(F.col("income"), F.col("debt_service")).alias("coverage_ratio"))
+    return income.crossJoin(service).select(coverage(F.col("income"), F.col("debt_service")).alias("coverage_ratio"))
 
 
 def loan_owners(loans: DataFrame) -> DataFrame:
@@ -97,23 +98,28 @@ def instalment_enrich(instalments: DataFrame, loans: DataFrame) -> DataFrame:
     return instalments.join(loan_owners(loans), "loan_id", "left")
 
 
-def farm_debt_service(
-    instalments: DataFrame, loans: DataFrame, ledger: DataFrame, year: int, view: str, scenario: str
-) -> DataFrame:
-    """Debt service of the year per farm and its coverage by the farm's slice income."""
+def farm_debt_totals(instalments: DataFrame, loans: DataFrame, year: int) -> DataFrame:
+    """Cash out, interest and principal due in ``year`` per farm of the owning loan; orphans left out."""
     owned = instalments.where(_due_in_year(year)).join(loan_owners(loans).select("loan_id", "farm_id"), "loan_id")
-    ds = owned.groupBy("farm_id").agg(
+    return owned.groupBy("farm_id").agg(
         money(F.sum("cash_out")).alias("debt_service"),
         money(F.sum("interest")).alias("interest"),
         money(F.sum("principal")).alias("principal"),
     )
+
+
+def farm_debt_service(
+    instalments: DataFrame, loans: DataFrame, ledger: DataFrame, year: int, view: str, scenario: str
+) -> DataFrame:
+    """Debt service of the year per farm and its coverage by the farm's slice income."""
+    ds = farm_debt_totals(instalments, loans, year)
     inc = (
         ledger.where(slice_predicate(year, view, scenario) & (F.col("direction") == INCOME))
         .groupBy("farm_id")
         .agg(money(F.sum("amount")).alias("income"))
     )
     out = ds.join(inc, "farm_id", "left")
-    return out.withColumn("coverage_ratio", _ratio(F.col("income"), F.col("debt_service")))
+    return out.withColumn("coverage_ratio", coverage(F.col("income"), F.col("debt_service")))
 
 
 TERMS = ("principal", "annual_rate_pct", "n_instalments", "months_between", "grace_instalments", "schedule_shape",

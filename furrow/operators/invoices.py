@@ -56,14 +56,21 @@ def invoice_normalize(lines: DataFrame, term_days: int = DEFAULT_TERM_DAYS) -> D
     )
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """The latest version of every invoice line (void lines kept)."""
+def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest version of every invoice line (void lines kept).
+
+    With ``columns``, only those (plus the key, version and record status) are carried through the aggregate, so
+    the scan reads just them and long text such as notes never moves.
+    """
+    if columns:
+        keep = ["line_id", "updated_at", "record_status"] + [c for c in columns if c not in ("line_id", "updated_at", "record_status")]
+        lines = lines.select(*keep)
     return latest_versions(lines, "line_id", "updated_at")
 
 
-def live_lines(lines: DataFrame) -> DataFrame:
+def live_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest versions that are not void."""
-    return current_lines(lines).where(F.col("record_status") != VOID)
+    return current_lines(lines, columns).where(F.col("record_status") != VOID)
 
 
 def cycle_farms(cycles: DataFrame) -> DataFrame:
@@ -73,7 +80,8 @@ def cycle_farms(cycles: DataFrame) -> DataFrame:
 def payables_aging(lines: DataFrame, cycles: DataFrame, as_of: dt.date) -> DataFrame:
     """Unpaid lines on ``as_of`` per farm and days-past-due bucket (not_due, 1-30, 31-60, 61-90, over_90)."""
     d = F.lit(as_of)
-    open_lines = with_due_on(live_lines(lines)).where(
+    cols = ["cycle_id", "invoice_date", "paid_on", "due_date", "amount"]
+    open_lines = with_due_on(live_lines(lines, cols)).where(
         (F.col("invoice_date") <= d) & (F.col("paid_on").isNull() | (F.col("paid_on") > d))
     )
     open_lines = open_lines.join(cycle_farms(cycles), "cycle_id", "left")
@@ -93,7 +101,8 @@ def payables_aging(lines: DataFrame, cycles: DataFrame, as_of: dt.date) -> DataF
 def supplier_spend_top(lines: DataFrame, cycles: DataFrame, year: int, top: int = 5) -> DataFrame:
     """The ``top`` suppliers by spend per farm in ``year``, supplier names unified by ``name_key``."""
     start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
-    rows = live_lines(lines).where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
+    rows = live_lines(lines, ["cycle_id", "invoice_date", "supplier", "amount"])
+    rows = rows.where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
     rows = rows.join(cycle_farms(cycles), "cycle_id")
     spend = rows.groupBy("farm_id", name_key(F.col("supplier")).alias("supplier_key")).agg(
         money(F.sum("amount")).alias("spend")
@@ -105,7 +114,8 @@ def supplier_spend_top(lines: DataFrame, cycles: DataFrame, year: int, top: int
 
 def payment_delay_by_supplier(lines: DataFrame) -> DataFrame:
     """Paid line count, mean days paid after the due date, and the share paid late, per unified supplier."""
-    paid = with_due_on(live_lines(lines)).where(F.col("paid_on").isNotNull())
+    paid = with_due_on(live_lines(lines, ["supplier", "invoice_date", "due_date", "paid_on"]))
+    paid = paid.where(F.col("paid_on").isNotNull())
     late = F.datediff(F.col("paid_on"), F.col("due_on"))
     return paid.groupBy(name_key(F.col("supplier")).alias("supplier_key")).agg(
         F.count("*").alias("n_paid"),
@@ -117,7 +127,7 @@ def payment_delay_by_supplier(lines: DataFrame) -> DataFrame:
 def invoice_ledger_reconciliation(lines: DataFrame, cycles: DataFrame, ledger: DataFrame) -> DataFrame:
     """Actual invoice spend per farm and month against the ledger rows exported from the invoice sheet."""
     inv = (
-        live_lines(lines)
+        live_lines(lines, ["cycle_id", "invoice_date", "amount"])
         .join(cycle_farms(cycles), "cycle_id")
         .groupBy("farm_id", F.date_format("invoice_date", "yyyy-MM").alias("period"))
         .agg(F.sum("amount").alias("invoice_amount"))

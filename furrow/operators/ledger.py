@@ -43,20 +43,41 @@ def _side(direction: str, zero_other: bool) -> Column:
     return F.sum(amount.otherwise(F.lit(0)) if zero_other else amount)
 
 
+def _month_sums(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per (by, period): flow sides where the other direction adds 0 (income, expense) and plain sides (_inc, _exp)."""
+    return rows.groupBy(*by, "period").agg(
+        money(_side(INCOME, True)).alias("income"),
+        money(_side(EXPENSE, True)).alias("expense"),
+        _side(INCOME, False).alias("_inc"),
+        _side(EXPENSE, False).alias("_exp"),
+    )
+
+
+def _with_balance(m: DataFrame, by: Sequence[str]) -> DataFrame:
+    m = m.withColumn("net_flow", money(F.col("income") - F.col("expense")))
+    return m.withColumn("balance", money(F.sum("net_flow").over(_running(list(by)))))
+
+
 def monthly_flows(rows: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Income, expense, net flow and running balance per (by, period) of already-sliced rows.
 
     ``rows`` needs ``period``, ``direction`` and ``amount``; it may be raw ledger rows or rows pre-aggregated per
-    (by, period, direction), which give the same result. Rows of the other direction add 0, NULL amounts are
+    (by, period, direction, ...), which give the same result. Rows of the other direction add 0, NULL amounts are
     skipped, so income is NULL only when every term is NULL.
     """
-    by = list(by)
-    m = rows.groupBy(*by, "period").agg(
-        money(_side(INCOME, True)).alias("income"),
-        money(_side(EXPENSE, True)).alias("expense"),
+    return _with_balance(_month_sums(rows, by), by).drop("_inc", "_exp")
+
+
+def slice_rollup(ledger: DataFrame, year: int, view: str, scenario: str, by: Sequence[str] = BY) -> DataFrame:
+    """One slice pre-aggregated per (by, period, direction, category); every slice report can start from it.
+
+    Reports built on the same rollup share its scan and shuffle (Spark reuses the identical exchange).
+    """
+    return (
+        ledger_slice(ledger, year, view, scenario)
+        .groupBy(*by, "period", "direction", "category")
+        .agg(F.sum("amount").alias("amount"))
     )
-    m = m.withColumn("net_flow", money(F.col("income") - F.col("expense")))
-    return m.withColumn("balance", money(F.sum("net_flow").over(_running(by))))
 
 
 def monthly_cash_flow(ledger: DataFrame, year: int, view: str, scenario: str, by: Sequence[str] = BY) -> DataFrame:
@@ -64,22 +85,26 @@ def monthly_cash_flow(ledger: DataFrame, year: int, view: str, scenario: str, by
     return monthly_flows(ledger_slice(ledger, year, view, scenario), by)
 
 
-def summarize_liquidity(flows: DataFrame, year: int, by: Sequence[str] = BY) -> DataFrame:
-    """Five figures over monthly flows: lowest balance and its period, negative-flow months, December, peak.
-
-    Ties for the lowest balance go to the earliest period, a NULL period counting as last. December's balance is
-    NULL when December has no row; November is not carried forward.
-    """
+def _liquidity_aggs(year: int) -> list[Column]:
     rank_key = F.struct(
         F.col("balance").isNull(), F.col("balance"), F.col("period").isNull(), F.col("period")
     )
-    return flows.groupBy(*by).agg(
+    return [
         F.min("balance").alias("min_balance"),
         F.min_by("period", rank_key).alias("min_balance_period"),
         F.count_if(F.col("net_flow") < 0).cast("bigint").alias("negative_flow_months"),
         F.max(F.when(F.col("period") == F.lit(f"{year}-12"), F.col("balance"))).alias("december_balance"),
         F.max("balance").alias("max_balance"),
-    )
+    ]
+
+
+def summarize_liquidity(flows: DataFrame, year: int, by: Sequence[str] = BY) -> DataFrame:
+    """Five figures over monthly flows: lowest balance and its period, negative-flow months, December, peak.
+
+    Ties for the lowest balance go to the earliest period, a NULL period counting as last. December's balance is
+    NULL when December has no row; November is not carried forward.
+    """
+    return flows.groupBy(*by).agg(*_liquidity_aggs(year))
 
 
 def liquidity_summary(ledger: DataFrame, year: int, view: str, scenario: str, by: Sequence[str] = BY) -> DataFrame:
@@ -331,9 +356,12 @@ def kpi_matrix(
         F.col("view_name").isin(F.col("v"), F.lit(FIXED)) & F.col("scenario").isin(F.col("s"), F.lit(FIXED)),
     ).drop("view_name", "scenario").withColumnRenamed("v", "view_name").withColumnRenamed("s", "scenario")
     keys = [*by, "view_name", "scenario"]
-    liq = summarize_liquidity(monthly_flows(joined, keys), year, keys)
-    prof = profit_figures(joined, keys)
-    return liq.join(prof, keys, "inner")
+    months = _with_balance(_month_sums(joined, keys), keys)
+    out = months.groupBy(*keys).agg(
+        *_liquidity_aggs(year), money(F.sum("_inc")).alias("income"), money(F.sum("_exp")).alias("expense")
+    )
+    out = out.withColumn("profit", money(F.col("income") - F.col("expense")))
+    return out.withColumn("margin_pct", percent(F.col("profit"), F.col("income"), 2))
 
 
 def ledger_label_audit(ledger: DataFrame) -> DataFrame:

@@ -53,3 +53,20 @@ def person_clusters(employees: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "employee_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
     )
+
+
+PERSON_CLUSTERS_SQL = """
+with recursive e as (
+  select distinct employee_id, 'n:' || id_number as attr from employees
+  where employee_id is not null and id_number is not null and trim(id_number) <> ''
+  union
+  select distinct employee_id, 'a:' || bank_account from employees
+  where employee_id is not null and bank_account is not null and trim(bank_account) <> ''),
+pairs as (select distinct a.employee_id as x, b.employee_id as y from e a join e b using (attr)),
+reach(x, y) as (select x, y from pairs union select r.x, p.y from reach r join pairs p on r.y = p.x),
+nodes as (select distinct employee_id from employees where employee_id is not null),
+c as (
+  select n.employee_id, least(n.employee_id, coalesce(min(r.y), n.employee_id)) as cluster_id
+  from nodes n left join reach r on r.x = n.employee_id group by n.employee_id)
+select employee_id, cluster_id, cast(count(*) over (partition by cluster_id) as bigint) as cluster_size from c
+"""

@@ -51,7 +51,7 @@ def consolidate_ledger(
 ) -> DataFrame:
     farms = cycles.select("cycle_id", "farm_id")
     bud = budget_costing(budget, cycles).join(farms, "cycle_id").withColumnRenamed("total", "amount")
-    inv = with_due_on(live_lines(lines)).join(farms, "cycle_id").withColumn(
+    inv = with_due_on(live_lines(lines, ["cycle_id", "invoice_date", "due_date", "category", "amount"])).join(farms, "cycle_id").withColumn(
         "period", F.date_format("due_on", "yyyy-MM")
     )
     owners = loan_owners(loans).select("loan_id", "farm_id")

@@ -17,7 +17,8 @@ from furrow.operators.invoices import live_lines, with_due_on
 
 
 def _features(lines: DataFrame) -> DataFrame:
-    return with_due_on(live_lines(lines)).withColumn("supplier_key", name_key(F.col("supplier")))
+    cols = ["supplier", "category", "invoice_date", "due_date", "paid_on"]
+    return with_due_on(live_lines(lines, cols)).withColumn("supplier_key", name_key(F.col("supplier")))
 
 
 def labelled(lines: DataFrame) -> DataFrame:
