@@ -188,3 +188,41 @@ select bank, cast(k as bigint) as k,
   (['Banco Norte', 'Banco Central', 'Banco del Valle', 'Banco Andino', 'Banco Sur'])[((k - 1) % 5) + 1] as label
 from k
 """
+
+
+def mask_digits_sql(secret: str) -> str:
+    """SQL for ``mask_digits`` with the same keyed hash (first 15 hex digits of sha256 as a 60-bit integer)."""
+
+    def h(domain: str, col: str) -> str:
+        return f"('0x' || substr(sha256(concat_ws(chr(31), '{secret}', '{domain}', {col})), 1, 15))::bigint"
+
+    def mask(col: str, digits: int, domain: str) -> str:
+        lo, span = 10 ** (digits - 1), 9 * 10 ** (digits - 1)
+        first = f"cast(({h(domain, col)} % {span}) + {lo} as varchar)"
+        second = f"cast(({h(domain + ':alt', col)} % {span}) + {lo} as varchar)"
+        return (f"case when {col} is null or trim({col}) = '' then {col} "
+                f"when {first} = {col} then {second} else {first} end")
+
+    return (f"select employee_id, {mask('id_number', 10, 'id_number')} as id_number_masked, "
+            f"{mask('bank_account', 11, 'bank_account')} as bank_account_masked from employees")
+
+
+def pseudonymize_names_sql(secret: str, columns: Sequence[tuple[str, str, str]]) -> str:
+    """SQL for ``pseudonymize_names`` over (table, column, kind) triples, with the same keyed hashes and words."""
+
+    def h(domain: str) -> str:
+        return f"('0x' || substr(sha256(concat_ws(chr(31), '{secret}', {domain}, original)), 1, 15))::bigint"
+
+    def pick(words: list[str], domain: str) -> str:
+        arr = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+        return f"{arr}[({h(domain)} % {len(words)}) + 1]"
+
+    code = f"upper(substr(sha256(concat_ws(chr(31), '{secret}', kind, original)), 1, 20))"
+    person = f"concat_ws(' ', {pick(GIVEN_NAMES, chr(39) + 'person:1' + chr(39))}, {pick(FAMILY_NAMES, chr(39) + 'person:2' + chr(39))}, {code})"
+    company = (f"concat_ws(' ', {pick(COMPANY_WORDS, chr(39) + 'company:1' + chr(39))}, "
+               f"{pick(COMPANY_WORDS, chr(39) + 'company:2' + chr(39))}, {pick(COMPANY_FORMS, chr(39) + 'company:1' + chr(39))}, {code})")
+    values = "\nunion\n".join(
+        f"select '{k}' as kind, {c} as original from {t} where {c} is not null and trim({c}) <> ''" for t, c, k in columns
+    )
+    return (f"with v as ({values})\nselect kind, original, "
+            f"case when kind = 'person' then {person} else {company} end as pseudonym from v")

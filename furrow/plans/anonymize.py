@@ -140,3 +140,9 @@ def anonymize_dataset(
     for p in parts[1:]:
         report = report.unionByName(p)
     return report
+
+
+ANONYMIZE_REPORT_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, '{r}' as rule, cast(count({c}) as bigint) as n_values from {t}"
+    for t, c, r in POLICY
+)
