@@ -312,3 +312,64 @@ select d.farm_id, cast(ds as decimal(38,2)) as debt_service, cast(it as decimal(
        case when ds <> 0 then cast(income as double) / cast(ds as double) end as coverage_ratio
 from d left join inc using (farm_id)
 """
+
+
+def _half_away(n: str, d: str) -> str:
+    """SQL: round(n / d) half away from zero for integers (d > 0)."""
+    return f"(sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})))"
+
+
+# Recursive statement of the schedules in integer cents: interest = opening * rate * months / 1200 rounded.
+_INT_C = _half_away("s.open_c * l.r_m * l.m", "cast(1200000 as hugeint)")
+_PRIN_C = f"""(case when s.j = l.n then s.open_c
+  when l.shape = 'equal_principal' then case when s.j <= l.g then 0 else l.step_c end
+  when l.shape = 'level_payment' then l.pay_c - {_INT_C}
+  when l.shape = 'single_payment' then s.open_c
+  else 0 end)"""
+
+AMORTIZATION_SCHEDULE_SQL = f"""
+with recursive l as (
+  select loan_id, first_due, n_instalments as n, months_between as m, grace_instalments as g, schedule_shape as shape,
+    cast(principal * 100 as hugeint) as p_c, cast(annual_rate_pct * 1000 as hugeint) as r_m,
+    {_half_away("cast(principal * 100 as hugeint)", "cast(greatest(n_instalments - grace_instalments, 1) as hugeint)")} as step_c,
+    cast(round(case when annual_rate_pct = 0 then cast(principal as double) / n_instalments
+                    else cast(principal as double) * (cast(annual_rate_pct as double) / 1200.0 * months_between)
+                         / (1 - pow(1 + cast(annual_rate_pct as double) / 1200.0 * months_between, -n_instalments)) end, 2)
+         * 100 as hugeint) as pay_c
+  from (select *, row_number() over (partition by loan_id order by bank) as _rn from loans
+        where status = 'requested' and principal is not null and annual_rate_pct is not null
+          and n_instalments is not null and months_between is not null and grace_instalments is not null
+          and schedule_shape is not null and first_due is not null)
+  where _rn = 1 and n_instalments >= 1),
+s(loan_id, j, open_c) as (
+  select loan_id, 1, p_c from l
+  union all
+  select s.loan_id, s.j + 1, s.open_c - {_PRIN_C} from s join l using (loan_id) where s.j < l.n),
+r as (
+  select s.loan_id, s.j, (l.first_due + to_months(cast((s.j - 1) * l.m as integer)))::date as due_date, s.open_c,
+         {_INT_C} as int_c, {_PRIN_C} as prin_c
+  from s join l using (loan_id))
+select loan_id, cast(j as int) as instalment_no, due_date,
+  cast(cast(open_c as decimal(38,0)) * 0.01 as decimal(18,2)) as opening_balance,
+  cast(cast(int_c as decimal(38,0)) * 0.01 as decimal(18,2)) as interest,
+  cast(cast(prin_c as decimal(38,0)) * 0.01 as decimal(18,2)) as principal,
+  cast(cast(int_c + prin_c as decimal(38,0)) * 0.01 as decimal(18,2)) as cash_out
+from r
+"""
+
+DEBT_PROJECTION_SQL = f"""
+with sched as ({AMORTIZATION_SCHEDULE_SQL.replace("with recursive", "with recursive", 1)}),
+o as (select loan_id, min(farm_id) as farm_id from loans group by loan_id),
+u as (
+  select o.farm_id, strftime(i.due_date, '%Y-%m') as period, i.cash_out, true as stored
+  from instalments i join o using (loan_id) where i.due_date >= date '2026-07-01'
+  union all
+  select o.farm_id, strftime(s.due_date, '%Y-%m'), s.cash_out, false
+  from sched s join o using (loan_id) where s.due_date >= date '2026-07-01')
+select farm_id, period,
+  cast(coalesce(sum(cash_out) filter (where stored), 0) as decimal(38,2)) as scheduled_cash_out,
+  cast(coalesce(sum(cash_out) filter (where not stored), 0) as decimal(38,2)) as projected_cash_out,
+  cast(coalesce(sum(cash_out) filter (where stored), 0) + coalesce(sum(cash_out) filter (where not stored), 0)
+       as decimal(38,2)) as total_cash_out
+from u group by all
+"""
