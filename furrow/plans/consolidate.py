@@ -86,3 +86,49 @@ def write_consolidated(ledger: DataFrame, path: str) -> DataFrame:
     """Write the consolidated ledger partitioned by fiscal year and return it read back."""
     ledger.write.mode("overwrite").partitionBy("fiscal_year").parquet(path)
     return ledger.sparkSession.read.parquet(path).select(*COLUMNS)
+
+
+def _consolidate_sql() -> str:
+    from furrow.operators.crops import BUDGET_COSTING_SQL
+    from furrow.operators.payroll import PAYROLL_RUN_SQL
+
+    return f"""
+with bc as ({BUDGET_COSTING_SQL}),
+pr as ({PAYROLL_RUN_SQL}),
+cy as (select cycle_id, farm_id from crop_cycles),
+o as (select loan_id, min(farm_id) as farm_id from loans group by loan_id),
+em as (select employee_id, min(farm_id) as farm_id from employees group by employee_id),
+v as (
+  select * from (
+    select *, row_number() over (partition by line_id order by updated_at desc) as _rn from invoice_lines)
+  where _rn = 1 and record_status <> 'anulada'),
+u as (
+  select cy.farm_id, bc.period, 'expense' as direction, bc.category, bc.total as amount, 'planned' as view_name,
+         'budget' as source
+  from bc join cy using (cycle_id)
+  union all
+  select cy.farm_id, strftime(coalesce(v.due_date, v.invoice_date + interval 120 day), '%Y-%m'), 'expense',
+         v.category, v.amount, 'actual', 'invoices'
+  from v join cy using (cycle_id)
+  union all
+  select o.farm_id, strftime(i.due_date, '%Y-%m'), 'expense', 'Deuda bancaria', i.cash_out, 'fixed', 'instalments'
+  from instalments i join o using (loan_id)
+  union all
+  select min(farm_id), strftime(min(disbursed_on), '%Y-%m'), 'income', 'Desembolso crédito', min(disbursed_amount),
+         'fixed', 'disbursements'
+  from loans where disbursed_amount > 0 group by loan_id
+  union all
+  select em.farm_id, pr.pay_period, 'expense', 'Nómina', pr.employer_cost, 'fixed', 'payroll'
+  from pr join em using (employee_id)
+  union all
+  select farm_id, strftime(try_strptime(entry_date, '%Y/%m/%d'), '%Y-%m'), direction, category, amount, view_name, 'misc'
+  from misc_entries
+  where regexp_full_match(entry_date, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}')
+    and try_strptime(entry_date, '%Y/%m/%d') is not null)
+select farm_id, cast(substr(period, 1, 4) as int) as fiscal_year, period, direction, category,
+       cast(amount as decimal(38,2)) as amount, view_name, 'fixed' as scenario, source
+from u where farm_id is not null and period is not null and amount is not null
+"""
+
+
+CONSOLIDATE_LEDGER_SQL = _consolidate_sql()
