@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,7 @@ def anonymize_dataset(
     secret: str,
     policy: Sequence[tuple[str, str, str]] = POLICY,
     strict: bool = True,
+    parallel: int = 4,
 ) -> DataFrame:
     """Write all tables pseudonymised under ``target_root`` (one committed version); return the policy report.
 
@@ -123,8 +125,8 @@ def anonymize_dataset(
     masked = anonymize_tables(tables, secret, policy, strict)
     store = VersionedStore(spark, target_root)
     version = new_version()
-    for t, df in masked.items():
-        store.write(t, df, version)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda t: store.write(t, masked[t], version), list(masked)))
     free = [(t, c) for t, c in FREE_TEXT if t in tables and c in tables[t].columns]
     store.write("_unmasked_free_text", spark.createDataFrame(free, "table_name string, column_name string"), version)
     store.commit(version, "anonymize")

@@ -51,11 +51,13 @@ class VersionedStore:
             return None
         return row[0] if row else None
 
-    def read(self, table: str, version: str | None = None) -> DataFrame | None:
+    def read(self, table: str, version: str | None = None, leaf: str | None = None) -> DataFrame | None:
+        """The table at ``version`` (default: current); ``leaf`` names a partition folder to read alone."""
         v = version or self.current()
         if v is None:
             return None
+        path = self.table_path(table, v) + (f"/{leaf}" if leaf else "")
         try:
-            return self.spark.read.parquet(self.table_path(table, v))
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None

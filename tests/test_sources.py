@@ -62,13 +62,15 @@ def test_full_refresh_rejects_publishes_and_reruns(spark, data_dir, scratch):
     assert first["instalments"]["rows_rejected"] == orphans
     store = VersionedStore(spark, pub)
     v1 = store.current()
-    snap = sorted(map(tuple, store.read("misc_entries").collect()), key=str)
-    q = store.read("_quarantine")
-    assert q.where("table_name = 'instalments' and reason = 'foreign_key:loan_id'").count() == orphans
+    snap = sorted(map(tuple, landing.read_published(store, "misc_entries").collect()), key=str)
+    q = landing.read_quarantine(store, "instalments")
+    assert q.where("reject_reason = 'foreign_key:loan_id'").count() == orphans
+    assert set(q.columns) >= set(odd["instalments"].columns)
     second = {r["table_name"]: r for r in landing.full_refresh_load(spark, root, pub).collect()}
     assert all(second[t]["rows_before"] == first[t]["rows_loaded"] for t in second)
     assert store.current() != v1
-    assert sorted(map(tuple, store.read("misc_entries").collect()), key=str) == snap
+    assert sorted(map(tuple, landing.read_published(store, "misc_entries").collect()), key=str) == snap
+    assert landing.read_published(store, "loans").columns == odd["loans"].columns
 
 
 def test_unpublished_version_stays_invisible(spark, scratch):
