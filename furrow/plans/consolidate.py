@@ -17,6 +17,7 @@ from furrow.operators.crops import budget_costing
 from furrow.operators.debt import loan_owners
 from furrow.operators.invoices import live_lines, with_due_on
 from furrow.operators.payroll import employee_pay_types, payroll_run
+from furrow.sources.store import VersionedStore, new_version
 
 COLUMNS = ["farm_id", "fiscal_year", "period", "direction", "category", "amount", "view_name", "scenario", "source"]
 DEBT_CATEGORY = "Deuda bancaria"
@@ -82,10 +83,13 @@ def consolidate_ledger(
     return out
 
 
-def write_consolidated(ledger: DataFrame, path: str) -> DataFrame:
-    """Write the consolidated ledger partitioned by fiscal year and return it read back."""
-    ledger.write.mode("overwrite").partitionBy("fiscal_year").parquet(path)
-    return ledger.sparkSession.read.parquet(path).select(*COLUMNS)
+def write_consolidated(ledger: DataFrame, target: str) -> DataFrame:
+    """Write the consolidated ledger as a new committed version partitioned by fiscal year; return it read back."""
+    store = VersionedStore(ledger.sparkSession, target)
+    version = new_version()
+    store.write("ledger", ledger, version, partition_by=["fiscal_year"])
+    store.commit(version, "consolidate_ledger")
+    return store.read("ledger", version).select(*COLUMNS)
 
 
 def _consolidate_sql() -> str:

@@ -3,7 +3,9 @@
 A store is a folder. Each table version is written to ``<root>/<table>/version=<v>``; nothing there is visible to
 readers until a commit record ``<root>/_commits/<v>`` is written, last. The current version is the greatest
 committed one, so tables written in one run are published together or not at all, and a run that stops half-way
-leaves the previous version current. Version ids sort as text (zero-padded batch numbers or UTC timestamps).
+leaves the previous version current. Version ids sort as text (UTC timestamps or zero-padded batch numbers) and end
+in a random suffix, so every attempt writes new folders: nothing is ever overwritten or deleted, and a newer
+version supersedes older ones instead of replacing their files.
 """
 
 from __future__ import annotations
@@ -22,7 +24,12 @@ def new_version() -> str:
 
 
 def batch_version(batch_id: int) -> str:
-    return f"{batch_id:015d}"
+    """A version id for one micro-batch: the zero-padded batch number, then a random suffix per attempt."""
+    return f"{batch_id:015d}-{uuid.uuid4().hex[:8]}"
+
+
+def batch_of(version: str) -> int:
+    return int(version.split("-", 1)[0])
 
 
 class VersionedStore:
@@ -34,14 +41,14 @@ class VersionedStore:
         return f"{self.root}/{table}/version={version}"
 
     def write(self, table: str, df: DataFrame, version: str, partition_by: list[str] | None = None) -> None:
-        w = df.write.mode("overwrite")
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.table_path(table, version))
 
     def commit(self, version: str, note: str = "") -> None:
         rec = self.spark.createDataFrame([(version, note)], "version string, note string")
-        rec.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version}")
+        rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version}")
 
     def current(self) -> str | None:
         try:

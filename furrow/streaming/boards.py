@@ -26,9 +26,9 @@ def streaming_cash_board(
     sums = rows.groupBy("farm_id", "period").agg(*board_sums())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        v = batch_version(batch_id)
-        if _done(store, v):
+        if _done(store, batch_id):
             return
+        v = batch_version(batch_id)
         store.write("cash_board", board_from_sums(batch), v)
         store.commit(v, "cash_board")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.money import money
 from furrow.operators.versions import latest_versions
-from furrow.sources.store import VersionedStore, batch_version
+from furrow.sources.store import VersionedStore, batch_of, batch_version
 
 TOTAL_KEYS = ["farm_id", "fiscal_year", "period", "direction", "view_name", "scenario"]
 
@@ -28,9 +28,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _done(store: VersionedStore, version: str) -> bool:
+def _done(store: VersionedStore, batch_id: int) -> bool:
+    """True when this batch (or a later one) is already committed, as after a replay following a stop."""
     cur = store.current()
-    return cur is not None and cur >= version
+    return cur is not None and batch_of(cur) >= batch_id
 
 
 def _delta(rows: DataFrame, sign: int) -> DataFrame:
@@ -87,9 +88,9 @@ class LedgerUpsert:
         self.store = VersionedStore(spark, target_root)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        v = batch_version(batch_id)
-        if _done(self.store, v):
+        if _done(self.store, batch_id):
             return
+        v = batch_version(batch_id)
         incoming = latest_versions(batch, "entry_id", "recorded_at")
         cur = self.store.read("ledger")
         totals = self.store.read("monthly_totals")
@@ -123,9 +124,9 @@ class LatestVersionTable:
         self.key, self.version_col, self.name = key, version_col, name
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        v = batch_version(batch_id)
-        if _done(self.store, v):
+        if _done(self.store, batch_id):
             return
+        v = batch_version(batch_id)
         cur = self.store.read(self.name)
         merged = batch if cur is None else cur.unionByName(batch)
         self.store.write(self.name, latest_versions(merged, self.key, self.version_col), v)

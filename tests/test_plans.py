@@ -87,7 +87,7 @@ def test_task_status_edges(spark):
 def test_consolidated_ledger_sources(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     out = jobs.consolidate_ledger(spark, root, target=f"{scratch}/cl")
-    assert os.path.isdir(f"{scratch}/cl/fiscal_year=2026")
+    assert any("fiscal_year=2026" in d for _, dirs, _ in os.walk(f"{scratch}/cl") for d in dirs)
     by_src = {r["source"]: r for r in out.groupBy("source").agg(
         F.count("*").alias("n"), F.countDistinct("view_name").alias("v"), F.min("scenario").alias("s")).collect()}
     assert set(by_src) == {"budget", "invoices", "instalments", "disbursements", "payroll", "misc"}

@@ -14,6 +14,7 @@ SECRET = "test-secret"  # made up for the test
 
 
 def test_pseudonyms_are_stable_distinct_and_new(spark):
+    # Invented names, made up for the test.
     names = ["Ana Pérez", "ana pérez", "Ñuño Díaz ", "Ana Pérez", None, "  ", "Agro Sur S.A.S."]
     df = spark.createDataFrame([(n,) for n in names], "v string")
     p = df.select("v", privacy.pseudonym("person", F.col("v"), SECRET).alias("p")).collect()

@@ -16,7 +16,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     rows = [
         dict(entry_code="M1", farm_id="F", entry_date="2026/01/02", direction="expense",
              concept='Compra de "urea", 2 bultos', amount=D("1234.50"), notes="  espacios  ", origin="o",
-             responsible="Ñandú Pérez", view_name="fixed"),
+             responsible="Ñandú Pérez", view_name="fixed"),  # an invented name, made up for the test
         dict(entry_code="M1", farm_id="F", entry_date="2026/01/02", direction="expense",
              concept='Compra de "urea", 2 bultos', amount=D("1234.50"), notes="  espacios  ", origin="o",
              responsible="Ñandú Pérez", view_name="fixed"),
@@ -28,8 +28,10 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert back.columns == df.columns
     exp = sorted(tuple(None if v in (None, "") else str(v) for v in r) for r in df.collect())
     assert sorted(tuple(r) for r in back.collect()) == exp
-    csv_io.csv_export(df.limit(1), f"{scratch}/csv")  # overwrite replaces earlier output
-    assert csv_io.csv_scan(spark, f"{scratch}/csv", df.columns).count() == 1
+    first = csv_io.latest_export(spark, f"{scratch}/csv")
+    csv_io.csv_export(df.limit(1), f"{scratch}/csv")  # a newer export supersedes the earlier one
+    assert csv_io.csv_scan(spark, csv_io.latest_export(spark, f"{scratch}/csv"), df.columns).count() == 1
+    assert csv_io.csv_scan(spark, first, df.columns).count() == 3  # earlier output is kept, not deleted
 
 
 def _landing(spark, data_dir, scratch, drop=None):
