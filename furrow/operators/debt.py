@@ -211,10 +211,11 @@ def debt_projection(instalments: DataFrame, loans: DataFrame, as_of: dt.date) ->
 
 
 # Present value of a loan's flows at annual rate i: disbursement at t = 0 plus each cash out, discounted by
-# (1 + i)^(days / 365). Bisection on (-0.99, 100) runs inside the JVM over the loan's own flow array.
+# (1 + i)^(days / 365). Bisection on (-0.99, 100) runs inside the JVM over the loan's own flow array; 100 halvings
+# shrink the interval below double precision.
 _NPV = "(disbursed - aggregate(flows, 0d, (s, f) -> s + f.amt / pow(1 + {i}, f.t)))"
 _IRR_SQL = """
-aggregate(sequence(1, 200), named_struct('lo', -0.99d, 'hi', 100d),
+aggregate(sequence(1, 100), named_struct('lo', -0.99d, 'hi', 100d),
   (acc, k) -> case when {npv_mid} > 0
                    then named_struct('lo', acc.lo, 'hi', (acc.lo + acc.hi) / 2)
                    else named_struct('lo', (acc.lo + acc.hi) / 2, 'hi', acc.hi) end,
