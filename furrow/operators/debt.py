@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.labels import INCOME, slice_predicate
 from furrow.functions.money import money
+from furrow.operators.enrich import lookup_enrich
 
 FARM = ("farm_id",)
 
@@ -95,7 +96,7 @@ def loan_owners(loans: DataFrame) -> DataFrame:
 
 def instalment_enrich(instalments: DataFrame, loans: DataFrame) -> DataFrame:
     """Each instalment row with the farm and holder of its loan; orphans get NULLs and rows never double."""
-    return instalments.join(loan_owners(loans), "loan_id", "left")
+    return lookup_enrich(instalments, loans, "loan_id", ["farm_id", "holder"])
 
 
 def farm_debt_totals(instalments: DataFrame, loans: DataFrame, year: int) -> DataFrame:

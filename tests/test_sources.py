@@ -45,6 +45,8 @@ def _landing(spark, data_dir, scratch, drop=None):
 
 def test_missing_landing_table_stops_before_touching_anything(spark, data_dir, scratch):
     root = _landing(spark, data_dir, scratch, drop="field_log")
+    report = {r["table_name"]: r["present"] for r in landing.manifest_report(spark, root).collect()}
+    assert report["field_log"] is False and sum(report.values()) == 11
     with pytest.raises(landing.MissingLandingTables, match="field_log"):
         landing.full_refresh_load(spark, root, f"{scratch}/pub")
     assert not os.path.exists(f"{scratch}/pub")
