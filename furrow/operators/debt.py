@@ -80,13 +80,18 @@ def coverage(num: Column, den: Column) -> Column:
 
 
 def debt_coverage(ledger: DataFrame, instalments: DataFrame, year: int, view: str, scenario: str) -> DataFrame:
-    """All slice income divided by the year's debt service; unrounded, NULL for a zero or missing side."""
-    income = (
-        ledger.where(slice_predicate(year, view, scenario) & (F.col("direction") == INCOME))
-        .agg(F.sum("amount").alias("income"))
+    """All slice income divided by the year's debt service; unrounded, NULL for a zero or missing side.
+
+    Both sides are tagged rows of one union and summed in a single global aggregate (no join).
+    """
+    income = ledger.where(slice_predicate(year, view, scenario) & (F.col("direction") == INCOME)).select(
+        F.col("amount").alias("income"), F.lit(None).cast("decimal(18,2)").alias("cash_out")
+    )
+    service = instalments.where(_due_in_year(year)).select(
+        F.lit(None).cast("decimal(18,2)").alias("income"), F.col("cash_out")
     )
-    service = debt_service(instalments, year).select("debt_service")
-    return income.crossJoin(service).select(coverage(F.col("income"), F.col("debt_service")).alias("coverage_ratio"))
+    totals = income.unionByName(service).agg(F.sum("income").alias("income"), F.sum("cash_out").alias("debt_service"))
+    return totals.select(coverage(F.col("income"), F.col("debt_service")).alias("coverage_ratio"))
 
 
 def loan_owners(loans: DataFrame) -> DataFrame:

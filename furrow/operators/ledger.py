@@ -239,15 +239,15 @@ def financing_windows(ledger: DataFrame, year: int, view: str, scenario: str, by
     """Maximal runs of months whose running balance is negative, with the bridge finance each run needs.
 
     Only the twelve months of ``year`` count; each group with any such row gets all twelve months (a month with no
-    rows or a NULL flow contributes 0). The 12-month calendar is a fixed 12-row table, broadcast to the groups.
+    rows or a NULL flow contributes 0).
     """
     by = list(by)
     months = year_months(year)
     rows = ledger_slice(ledger, year, view, scenario).where(F.col("period").isin(months))
     flows = monthly_flows(rows, by).select(*by, "period", "net_flow")
-    spark = ledger.sparkSession
-    calendar = spark.createDataFrame([(i + 1, p) for i, p in enumerate(months)], "month_no int, period string")
-    grid = flows.select(*by).distinct().crossJoin(F.broadcast(calendar))
+    # Each group with any row gets all twelve months, generated per group row (no join with a calendar table).
+    grid = flows.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
+    grid = grid.withColumn("period", F.format_string(f"{year}-%02d", F.col("month_no")))
     g = grid.join(flows, [*by, "period"], "left").withColumn("flow", F.coalesce(F.col("net_flow"), F.lit(0)))
     w = Window.partitionBy(*by).orderBy("month_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     g = g.withColumn("balance", money(F.sum("flow").over(w)))
@@ -273,24 +273,19 @@ def calendar_rollup(
 ) -> DataFrame:
     """Totals of income, expense and net flow by calendar month, quarter or year, empty periods shown as 0.
 
-    ``rows`` needs ``direction``, ``amount`` and a date column; dates outside [start, end] are ignored. The
-    calendar comes from ``sequence(start, end)`` and is bounded by the date range, so it is broadcast to the groups
-    that have at least one row in range.
+    ``rows`` needs ``direction``, ``amount`` and a date column; dates outside [start, end] are ignored. Each group
+    with at least one row in range gets every period from ``sequence(start, end)``, generated per group row.
     """
     by = list(by)
     step = {"month": "1 month", "quarter": "3 month", "year": "1 year"}[grain]
-    spark = rows.sparkSession
-    calendar = spark.sql(
-        f"select explode(sequence(date_trunc('{grain}', date'{start}')::date, date'{end}', interval {step}))"
-        " as period_start"
-    )
+    periods = F.expr(f"sequence(date_trunc('{grain}', date'{start}')::date, date'{end}', interval {step})")
     r = rows.where(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     r = r.withColumn("period_start", F.date_trunc(grain, F.col(date_col)).cast("date"))
     sums = r.groupBy(*by, "period_start").agg(
         F.sum(F.when(F.col("direction") == INCOME, F.col("amount"))).alias("income"),
         F.sum(F.when(F.col("direction") == EXPENSE, F.col("amount"))).alias("expense"),
     )
-    grid = r.select(*by).distinct().crossJoin(F.broadcast(calendar))
+    grid = r.select(*by).distinct().select(*by, F.explode(periods).alias("period_start"))
     out = grid.join(sums, [*by, "period_start"], "left")
     inc = money(F.coalesce(F.col("income"), F.lit(0)))
     exp = money(F.coalesce(F.col("expense"), F.lit(0)))
@@ -333,12 +328,12 @@ def kpi_matrix(
 ) -> DataFrame:
     """Liquidity and profit figures for every view and scenario combination at once.
 
-    The year is pre-aggregated once per (by, period, view, scenario, direction). That small table is joined to a
-    broadcast axis table (one row per combination, a fixed size) on the slice predicate, so fixed rows reach every
-    combination and planned never meets actual. Each output row equals the single-slice result.
+    The year is pre-aggregated once per (by, period, view, scenario, direction). Each pre-aggregated row is then
+    copied to the combinations it belongs to - its own view and scenario, or every one for the fixed wildcard - by
+    exploding a small array per row (no join), so fixed rows reach every combination and planned never meets
+    actual. Each output row equals the single-slice result.
     """
     by = list(by)
-    spark = ledger.sparkSession
     labels_v = list(views) + [FIXED]
     labels_s = list(scenarios) + [FIXED]
     pre = (
@@ -350,11 +345,7 @@ def kpi_matrix(
         .groupBy(*by, "period", "view_name", "scenario", "direction")
         .agg(F.sum("amount").alias("amount"))
     )
-    axis = spark.createDataFrame([(v, s) for v in views for s in scenarios], "v string, s string")
-    joined = pre.join(
-        F.broadcast(axis),
-        F.col("view_name").isin(F.col("v"), F.lit(FIXED)) & F.col("scenario").isin(F.col("s"), F.lit(FIXED)),
-    ).drop("view_name", "scenario").withColumnRenamed("v", "view_name").withColumnRenamed("s", "scenario")
+    joined = explode_axes(pre, views, scenarios)
     keys = [*by, "view_name", "scenario"]
     months = _with_balance(_month_sums(joined, keys), keys)
     out = months.groupBy(*keys).agg(
@@ -364,6 +355,17 @@ def kpi_matrix(
     return out.withColumn("margin_pct", percent(F.col("profit"), F.col("income"), 2))
 
 
+def explode_axes(rows: DataFrame, views: Sequence[str], scenarios: Sequence[str]) -> DataFrame:
+    """Copy each row to every (view, scenario) combination whose slice contains it; fixed is the wildcard."""
+    all_v = F.array(*[F.lit(v) for v in views])
+    all_s = F.array(*[F.lit(s) for s in scenarios])
+    vs = F.when(F.col("view_name") == FIXED, all_v).otherwise(F.array(F.col("view_name")))
+    ss = F.when(F.col("scenario") == FIXED, all_s).otherwise(F.array(F.col("scenario")))
+    out = rows.withColumn("_v", F.explode(vs)).withColumn("_s", F.explode(ss))
+    out = out.drop("view_name", "scenario").withColumnRenamed("_v", "view_name").withColumnRenamed("_s", "scenario")
+    return out.where(F.col("view_name").isin(*views) & F.col("scenario").isin(*scenarios))
+
+
 def ledger_label_audit(ledger: DataFrame) -> DataFrame:
     """Every stored direction, view and scenario value that is not a valid label, with row count and amount.
 

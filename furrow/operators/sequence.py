@@ -30,5 +30,6 @@ def sequence_number(df: DataFrame, order: Sequence[Column], start: int = 1, name
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_c"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    # One offset row per partition: bounded by the partition count, so broadcasting it is safe.
     out = ranged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
     return out.withColumn(name, F.col("_off") + F.col("_pos") + F.lit(start)).drop("_pid", "_mid", "_pos", "_off")

@@ -5,7 +5,7 @@ KPI matrix). The forecast for a future month is the mean net flow of the same ca
 before the cut-off; with ``shrink`` = k > 0 it is pulled toward the series' overall monthly mean with weight
 n / (n + k), for short histories. A calendar month never observed gets the overall mean. Months with no rows count
 as 0 inside the history span. Everything is grouped aggregates and
-joins on small per-series tables; the 12 future months are a fixed-size calendar broadcast to the series.
+joins on small per-series tables; the future months are generated per series row.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.labels import FIXED, PLANNED, ACTUAL
+from furrow.functions.labels import ACTUAL, FIXED, PLANNED
+from furrow.operators.ledger import explode_axes
 
 SERIES = ["farm_id", "view_name", "scenario"]
 
@@ -25,7 +26,6 @@ def monthly_net_series(
     ledger: DataFrame, views: Sequence[str] = (PLANNED, ACTUAL), scenarios: Sequence[str] = ("low", "base", "high")
 ) -> DataFrame:
     """Net flow per (farm, view, scenario, month) over valid periods, fixed rows added to every combination."""
-    spark = ledger.sparkSession
     pre = (
         ledger.where(
             F.col("period").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
@@ -37,19 +37,12 @@ def monthly_net_series(
         .groupBy("farm_id", "period", "view_name", "scenario")
         .agg(F.sum(F.when(F.col("direction") == "income", F.col("amount")).otherwise(-F.col("amount"))).alias("net"))
     )
-    axis = spark.createDataFrame([(v, s) for v in views for s in scenarios], "v string, s string")
-    j = pre.join(
-        F.broadcast(axis),
-        F.col("view_name").isin(F.col("v"), F.lit(FIXED)) & F.col("scenario").isin(F.col("s"), F.lit(FIXED)),
-    )
-    return j.groupBy("farm_id", F.col("v").alias("view_name"), F.col("s").alias("scenario"), "period").agg(
-        F.sum("net").alias("net_flow")
-    )
+    j = explode_axes(pre, views, scenarios)
+    return j.groupBy("farm_id", "view_name", "scenario", "period").agg(F.sum("net").alias("net_flow"))
 
 
 def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, shrink: float = 0.0) -> DataFrame:
     """Forecast net flow for the ``horizon`` months starting at ``cutoff``'s month from the months before it."""
-    spark = ledger.sparkSession
     start = dt.date(cutoff.year, cutoff.month, 1)
     series = monthly_net_series(ledger).withColumn("d", F.to_date(F.concat("period", F.lit("-01"))))
     hist = series.where(F.col("d") < F.lit(start))
@@ -62,11 +55,9 @@ def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, sh
     )
     overall = full.groupBy(*SERIES).agg(F.avg("net_flow").alias("overall"), F.count("*").alias("n_months"))
     seasonal = full.groupBy(*SERIES, F.month("d").alias("m")).agg(F.avg("net_flow").alias("season"), F.count("*").alias("n"))
-    future = spark.createDataFrame(
-        [(i, _add_months(start, i)) for i in range(horizon)], "step int, d date"
-    ).withColumn("m", F.month("d"))
-    grid = overall.crossJoin(F.broadcast(future))
-    g = grid.join(seasonal, [*SERIES, "m"], "left")
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(_add_months(start, i)).alias("d")) for i in range(horizon)])
+    grid = overall.withColumn("f", F.explode(steps)).select("*", "f.step", "f.d").drop("f")
+    g = grid.withColumn("m", F.month("d")).join(seasonal, [*SERIES, "m"], "left")
     w = F.coalesce(F.col("n"), F.lit(0)) / (F.coalesce(F.col("n"), F.lit(0)) + F.lit(shrink))
     pred = w * F.coalesce(F.col("season"), F.lit(0.0)) + (1 - w) * F.col("overall")
     return g.select(

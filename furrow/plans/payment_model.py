@@ -27,9 +27,10 @@ def labelled(lines: DataFrame) -> DataFrame:
     return f.withColumn("days_late", F.datediff("paid_on", "due_on").cast("double"))
 
 
-def fit(train: DataFrame, k: float = 5.0) -> dict[str, DataFrame]:
-    mu = train.agg(F.avg("days_late").alias("mu"))
-    t = train.crossJoin(mu)
+def fit(train: DataFrame, k: float = 5.0) -> dict:
+    """Global mean (one number) and shrunken supplier and category effects (small tables)."""
+    mu = train.agg(F.avg("days_late")).first()[0] or 0.0
+    t = train.withColumn("mu", F.lit(mu))
     sup = t.groupBy("supplier_key").agg(
         (F.sum(F.col("days_late") - F.col("mu")) / (F.count("*") + F.lit(k))).alias("sup_effect")
     )
@@ -38,8 +39,9 @@ def fit(train: DataFrame, k: float = 5.0) -> dict[str, DataFrame]:
     return {"mu": mu, "supplier": sup, "category": cat}
 
 
-def predict(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    p = rows.crossJoin(model["mu"]).join(model["supplier"], "supplier_key", "left").join(model["category"], "category", "left")
+def predict(model: dict, rows: DataFrame) -> DataFrame:
+    p = rows.withColumn("mu", F.lit(model["mu"]))
+    p = p.join(model["supplier"], "supplier_key", "left").join(model["category"], "category", "left")
     est = F.col("mu") + F.coalesce(F.col("sup_effect"), F.lit(0.0)) + F.coalesce(F.col("cat_effect"), F.lit(0.0))
     return p.withColumn("predicted_days_late", est)
 
