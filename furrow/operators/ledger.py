@@ -245,10 +245,12 @@ def financing_windows(ledger: DataFrame, year: int, view: str, scenario: str, by
     months = year_months(year)
     rows = ledger_slice(ledger, year, view, scenario).where(F.col("period").isin(months))
     flows = monthly_flows(rows, by).select(*by, "period", "net_flow")
-    # Each group with any row gets all twelve months, generated per group row (no join with a calendar table).
-    grid = flows.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
-    grid = grid.withColumn("period", F.format_string(f"{year}-%02d", F.col("month_no")))
-    g = grid.join(flows, [*by, "period"], "left").withColumn("flow", F.coalesce(F.col("net_flow"), F.lit(0)))
+    # Each group's months gathered into a map (at most twelve entries), then all twelve months generated per group
+    # and looked up: one pass over the flows, no join with a calendar.
+    per = flows.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("period", "net_flow"))).alias("_m"))
+    g = per.select(*by, "_m", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
+    g = g.withColumn("period", F.format_string(f"{year}-%02d", F.col("month_no")))
+    g = g.withColumn("flow", F.coalesce(F.try_element_at(F.col("_m"), F.col("period")), F.lit(0))).drop("_m")
     w = Window.partitionBy(*by).orderBy("month_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     g = g.withColumn("balance", money(F.sum("flow").over(w)))
     g = g.withColumn("neg", F.col("balance") < 0)
@@ -285,10 +287,15 @@ def calendar_rollup(
         F.sum(F.when(F.col("direction") == INCOME, F.col("amount"))).alias("income"),
         F.sum(F.when(F.col("direction") == EXPENSE, F.col("amount"))).alias("expense"),
     )
-    grid = r.select(*by).distinct().select(*by, F.explode(periods).alias("period_start"))
-    out = grid.join(sums, [*by, "period_start"], "left")
-    inc = money(F.coalesce(F.col("income"), F.lit(0)))
-    exp = money(F.coalesce(F.col("expense"), F.lit(0)))
+    # Each group's period sums gathered into a map (bounded by the periods in range), then every period generated
+    # per group and looked up: one pass, no join with a calendar.
+    per = sums.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("period_start", F.struct("income", "expense")))).alias("_m")
+    )
+    out = per.select(*by, "_m", F.explode(periods).alias("period_start"))
+    hit = F.try_element_at(F.col("_m"), F.col("period_start"))
+    inc = money(F.coalesce(hit["income"], F.lit(0)))
+    exp = money(F.coalesce(hit["expense"], F.lit(0)))
     return out.select(*by, "period_start", inc.alias("income"), exp.alias("expense"), money(inc - exp).alias("net_flow"))
 
 
