@@ -80,11 +80,18 @@ def mask_digits(employees: DataFrame, secret: str) -> DataFrame:
 
 
 def name_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Distinct (kind, original) over (table, column, kind) triples; NULL and blank values excluded."""
-    parts = [
-        tables[t].select(F.lit(k).alias("kind"), F.col(c).alias("original")).where(~is_blank(F.col(c)))
-        for t, c, k in columns
-    ]
+    """Distinct (kind, original) over (table, column, kind) triples; NULL and blank values excluded.
+
+    Each table is read once: its name columns are unpivoted per row, then all tables are unioned and de-duplicated.
+    """
+    by_table: dict[str, list[tuple[str, str]]] = {}
+    for t, c, k in columns:
+        by_table.setdefault(t, []).append((c, k))
+    parts = []
+    for t, cks in by_table.items():
+        pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("original")) for c, k in cks]))
+        p = tables[t].select(pairs.alias("_p")).select("_p.kind", "_p.original")
+        parts.append(p.where(~is_blank(F.col("original"))))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)

@@ -45,7 +45,9 @@ def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, sh
     """Forecast net flow for the ``horizon`` months starting at ``cutoff``'s month from the months before it."""
     start = dt.date(cutoff.year, cutoff.month, 1)
     series = monthly_net_series(ledger).withColumn("d", F.to_date(F.concat("period", F.lit("-01"))))
-    hist = series.where(F.col("d") < F.lit(start))
+    # The monthly history is small (series x months) and feeds four branches: materialise it once in the session's
+    # checkpoint folder rather than scanning the ledger per branch.
+    hist = series.where(F.col("d") < F.lit(start)).checkpoint()
     span = hist.groupBy(*SERIES).agg(F.min("d").alias("first"))
     months = span.select(
         *SERIES, F.explode(F.sequence("first", F.lit(start - dt.timedelta(days=1)), F.expr("interval 1 month"))).alias("d")
