@@ -4,7 +4,6 @@ import os
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from furrow.sources import csv_io, jdbc, landing
 from furrow.sources.store import VersionedStore
