@@ -100,3 +100,26 @@ def test_jdbc_append_to_embedded_database(spark):
     assert first["rows_appended"] == 2 and second["rows_in_table"] == 4
     url2, p2, prefix = jdbc.settings_from_env({"FURROW_JDBC_URL": url, "FURROW_JDBC_USER": "u", "FURROW_JDBC_PREFIX": "x_"})
     assert url2 == url and p2["user"] == "u" and prefix == "x_"
+
+
+def test_full_refresh_from_csv_exports_matches_parquet(spark, data_dir, scratch):
+    root = _landing(spark, data_dir, scratch)
+    csv_root = f"{scratch}/csv_landing"
+    for tname in FARM_TABLES:
+        df = spark.read.parquet(os.path.join(root, f"{tname}.parquet"))
+        path = csv_io.csv_export(df, f"{scratch}/exports/{tname}")
+        os.makedirs(csv_root, exist_ok=True)
+        os.symlink(path, f"{csv_root}/{tname}.csv")
+    a = {r["table_name"]: tuple(r)[2:5] for r in landing.full_refresh_load(spark, root, f"{scratch}/p1").collect()}
+    b = {r["table_name"]: tuple(r)[2:5] for r in landing.full_refresh_load(spark, csv_root, f"{scratch}/p2", fmt="csv").collect()}
+    assert a == b
+
+
+def test_values_that_do_not_cast_are_quarantined(spark):
+    raw = spark.createDataFrame(
+        [("L1", "2026-01-05", "12.50"), ("L2", "not a date", "3"), ("L3", None, "x1")],
+        "LOAN_ID string, Due_Date string, cash_out string",
+    )
+    inst = landing.flag_rows({"instalments": raw, "loans": spark.createDataFrame([("L1",), ("L2",), ("L3",)], "loan_id string")})
+    got = {r["loan_id"]: (r["load_status"], r["reject_reason"]) for r in inst["instalments"].collect()}
+    assert got == {"L1": ("loaded", None), "L2": ("rejected", "cast:due_date"), "L3": ("rejected", "cast:cash_out")}
