@@ -44,5 +44,5 @@ def test_plan_stays_in_jvm_without_pairing_joins(spark, data_dir, name):
 def test_ledger_reports_aggregate_before_shuffle_and_push_filters(spark, data_dir, name):
     plan = _plan(spark, data_dir, name)
     assert "partial_sum" in plan
-    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    pushed = re.findall(r"PushedFilters: \[([^\]\n]*)", plan)
     assert any("EqualTo(fiscal_year,2026)" in p for p in pushed)
