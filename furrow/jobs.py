@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from furrow.operators import (
     audit, crops, debt, fieldwork, invoices, ledger, payroll, people, privacy, sampling, timeliness,
 )
@@ -355,7 +357,10 @@ def monthly_totals_upsert(spark, root, target=None, checkpoint=None):
 
 def invoice_upsert(spark, root, target=None, checkpoint=None):
     """Merge invoice-line exports into the current invoice table (latest version per line)."""
-    table = LatestVersionTable(spark, target or work_dir(spark, "current_invoices"), "line_id", "updated_at", "invoice_lines")
+    table = LatestVersionTable(
+        spark, target or work_dir(spark, "current_invoices"), "line_id", "updated_at", "invoice_lines",
+        part=F.year("invoice_date"),
+    )
     table.run(export_stream(spark, root, "invoice_lines"), checkpoint or work_dir(spark, "current_invoices_checkpoint"))
     return table.current()
 

@@ -1,0 +1,105 @@
+"""A latest-version table stored as a map from partition value to folder, rewritten one partition at a time.
+
+Each committed version is a record ``{version, parts: {partition value -> folder}, extra: {name -> folder}}``;
+``extra`` holds tables derived in the same step (such as running totals), so they are published atomically with
+the partitions they were derived from. Merging a batch of row
+versions reads only the key, version and partition columns of the current table to find which rows change, then
+rewrites just the partitions those rows enter or leave; every other partition keeps its folder from the previous
+version. Nothing is overwritten or deleted: new folders are written under the new version and the commit record,
+written last, switches readers to them. The result equals keeping the greatest version per key over all batches,
+whatever the batch split or order.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrow.operators.versions import latest_versions
+
+PART = "store_part"
+NULL_PART = "__null__"
+
+
+class PartitionedLatestTable:
+    def __init__(self, spark: SparkSession, root: str, key: str, version_col: str, part: Column):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.version_col = version_col
+        self.part = F.coalesce(part.cast("string"), F.lit(NULL_PART))
+
+    _SCHEMA = "version string, parts map<string,string>, extra map<string,string>"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self._SCHEMA).json(f"{self.root}/_commits/*")
+        except AnalysisException:
+            return None
+
+    def state(self) -> tuple[str | None, dict[str, str], dict[str, str]]:
+        """(current version, partition folders, extra folders) of the latest commit."""
+        c = self._commits()
+        if c is None:
+            return None, {}, {}
+        row = c.orderBy(F.col("version").desc()).limit(1).collect()
+        if not row:
+            return None, {}, {}
+        return row[0]["version"], dict(row[0]["parts"] or {}), dict(row[0]["extra"] or {})
+
+    def current(self) -> tuple[str | None, dict[str, str]]:
+        v, parts, _ = self.state()
+        return v, parts
+
+    def read(self, parts: dict[str, str] | None = None) -> DataFrame | None:
+        if parts is None:
+            parts = self.current()[1]
+        if not parts:
+            return None
+        return self.spark.read.parquet(*sorted(parts.values()))
+
+    def commit(self, version: str, parts: dict[str, str], extra: dict[str, str] | None = None) -> None:
+        rec = self.spark.createDataFrame([(version, parts, extra or {})], self._SCHEMA)
+        rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version}")
+
+    def merge(self, batch: DataFrame, version: str, derive=None) -> tuple[DataFrame, DataFrame | None]:
+        """Merge ``batch`` as ``version``; returns (rows that changed, rows they replaced).
+
+        ``derive(changed, replaced, extra) -> extra`` may write derived tables (given the previous extra folders)
+        before the commit, which then publishes them together with the new partitions.
+        """
+        cols = batch.columns
+        incoming = latest_versions(batch, self.key, self.version_col)
+        _, parts, extra = self.state()
+        cur = self.read(parts)
+        if cur is None:
+            changed, replaced, rows = incoming, None, incoming
+            touched: list[str] = []
+        else:
+            keys = cur.select(self.key, F.col(self.version_col).alias("_cur_v"), self.part.alias("_cur_p"))
+            j = incoming.join(keys, self.key, "left")
+            changed = j.where(F.col("_cur_v").isNull() | (F.col(self.version_col) > F.col("_cur_v"))).checkpoint()
+            pairs = changed.select(F.explode(F.array(self.part, F.col("_cur_p"))).alias("p")).where("p is not null")
+            touched = [r["p"] for r in pairs.distinct().collect()]
+            changed = changed.select(*cols)
+            old_paths = [parts[p] for p in touched if p in parts]
+            if old_paths:
+                old = self.spark.read.parquet(*old_paths)
+                replaced = old.join(changed.select(self.key), self.key, "left_semi")
+                kept = old.join(changed.select(self.key), self.key, "left_anti")
+                rows = kept.unionByName(changed)
+            else:
+                replaced, rows = None, changed
+        out = f"{self.root}/data/version={version}"
+        rows.withColumn(PART, self.part).write.mode("errorifexists").partitionBy(PART).parquet(out)
+        new_parts = {p: path for p, path in parts.items() if p not in touched}
+        try:
+            written = self.spark.read.parquet(out).select(PART).distinct().collect()
+        except AnalysisException:
+            written = []
+        for r in written:
+            new_parts[str(r[PART])] = f"{out}/{PART}={r[PART]}"
+        new_extra = derive(changed, replaced, extra) if derive else extra
+        self.commit(version, new_parts, new_extra)
+        return changed, replaced

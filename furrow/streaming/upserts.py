@@ -8,11 +8,11 @@ which is order-free and idempotent, so any split of the input into batches gives
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.money import money
-from furrow.operators.versions import latest_versions
+from furrow.sources.partitioned import PART, PartitionedLatestTable
 from furrow.sources.store import VersionedStore, batch_of, batch_version
 
 TOTAL_KEYS = ["farm_id", "fiscal_year", "period", "direction", "view_name", "scenario"]
@@ -28,6 +28,12 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _done_table(table: PartitionedLatestTable, batch_id: int) -> bool:
+    """True when this batch (or a later one) is already committed to ``table``."""
+    v = table.current()[0]
+    return v is not None and batch_of(v) >= batch_id
+
+
 def _done(store: VersionedStore, batch_id: int) -> bool:
     """True when this batch (or a later one) is already committed, as after a replay following a stop."""
     cur = store.current()
@@ -81,62 +87,65 @@ def totals_view(stored: DataFrame) -> DataFrame:
 
 
 class LedgerUpsert:
-    """Keeps the current ledger (latest recorded version per entry) and its monthly totals up to date."""
+    """Keeps the current ledger (latest recorded version per entry) and its monthly totals up to date.
+
+    The current ledger is stored by fiscal year (``PartitionedLatestTable``): a batch rewrites only the years its
+    new or corrected entries touch, so a correction of last month does not rewrite twenty years of history. The
+    totals table is an aggregate (groups, not rows): each batch applies the deltas of the changed entries and
+    publishes the new totals in the same commit as the ledger partitions.
+    """
 
     def __init__(self, spark: SparkSession, target_root: str):
         self.spark = spark
-        self.store = VersionedStore(spark, target_root)
+        self.root = target_root.rstrip("/")
+        self.ledger = PartitionedLatestTable(spark, f"{self.root}/ledger", "entry_id", "recorded_at", F.col("fiscal_year"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if _done(self.store, batch_id):
+        if _done_table(self.ledger, batch_id):
             return
         v = batch_version(batch_id)
-        incoming = latest_versions(batch, "entry_id", "recorded_at")
-        cur = self.store.read("ledger")
-        totals = self.store.read("monthly_totals")
-        if cur is None:
-            changed, replaced, current = incoming, None, incoming
-        else:
-            c = cur.select("entry_id", F.col("recorded_at").alias("_cur_at"))
-            j = incoming.join(c, "entry_id", "left")
-            changed = j.where(F.col("_cur_at").isNull() | (F.col("recorded_at") > F.col("_cur_at"))).drop("_cur_at")
-            replaced = cur.join(changed.select("entry_id"), "entry_id", "left_semi")
-            current = latest_versions(cur.unionByName(incoming), "entry_id", "recorded_at")
-        self.store.write("ledger", current, v)
-        self.store.write("monthly_totals", merge_totals(totals, changed, replaced), v)
-        self.store.commit(v, "ledger_upsert")
+
+        def derive(changed: DataFrame, replaced: DataFrame | None, extra: dict[str, str]) -> dict[str, str]:
+            prev = self.spark.read.parquet(extra["monthly_totals"]) if "monthly_totals" in extra else None
+            path = f"{self.root}/totals/version={v}"
+            merge_totals(prev, changed, replaced).write.mode("errorifexists").parquet(path)
+            return {"monthly_totals": path}
+
+        self.ledger.merge(batch, v, derive)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
 
     def current(self) -> DataFrame:
-        return self.store.read("ledger")
+        return self.ledger.read().drop(PART)
 
     def totals(self) -> DataFrame:
-        return totals_view(self.store.read("monthly_totals"))
+        _, _, extra = self.ledger.state()
+        return totals_view(self.spark.read.parquet(extra["monthly_totals"]))
 
 
 class LatestVersionTable:
-    """A table holding the latest version per key of a stream of row versions (e.g. invoice lines)."""
+    """A table holding the latest version per key of a stream of row versions (e.g. invoice lines).
+
+    Stored by ``part`` (for invoice lines, the invoice year) so a batch rewrites only the partitions it touches.
+    """
 
-    def __init__(self, spark: SparkSession, target_root: str, key: str, version_col: str, name: str):
-        self.store = VersionedStore(spark, target_root)
-        self.key, self.version_col, self.name = key, version_col, name
+    def __init__(self, spark: SparkSession, target_root: str, key: str, version_col: str, name: str,
+                 part: Column | None = None):
+        self.table = PartitionedLatestTable(
+            spark, f"{target_root.rstrip('/')}/{name}", key, version_col, part if part is not None else F.lit(None)
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if _done(self.store, batch_id):
+        if _done_table(self.table, batch_id):
             return
-        v = batch_version(batch_id)
-        cur = self.store.read(self.name)
-        merged = batch if cur is None else cur.unionByName(batch)
-        self.store.write(self.name, latest_versions(merged, self.key, self.version_col), v)
-        self.store.commit(v, self.name)
+        self.table.merge(batch, batch_version(batch_id))
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
 
     def current(self) -> DataFrame:
-        return self.store.read(self.name)
+        return self.table.read().drop(PART)
 
 
 # Plain-SQL statements of the tables these jobs maintain, over the full export tables.

@@ -91,3 +91,40 @@ def test_totals_view_null_amount_groups(spark):
     )
     r = totals_view(stored.withColumn("_amt", F.col("_amt").cast("decimal(38,2)"))).first()
     assert r["amount"] is None and r["n_entries"] == 2
+
+
+def _entries(spark, rows):
+    import datetime as dt
+
+    from tests.support import D, table
+
+    return table(spark, "ledger_entries", [
+        dict(entry_id=e, farm_id="F", fiscal_year=y, period=f"{y}-01", direction="expense", amount=D(a),
+             view_name="planned", scenario="base", source_sheet="x", recorded_at=dt.datetime(2026, 1, t))
+        for e, y, a, t in rows
+    ])
+
+
+def test_correction_rewrites_only_its_year(spark, scratch):
+    up = LedgerUpsert(spark, f"{scratch}/cur")
+    up.merge(_entries(spark, [(1, 2024, "1.00", 1), (2, 2025, "2.00", 1), (3, 2026, "3.00", 1)]), 0)
+    before = up.ledger.current()[1]
+    up.merge(_entries(spark, [(3, 2026, "30.00", 2), (2, 2025, "9.00", 1)]), 1)  # 2025 row is not newer: ignored
+    after = up.ledger.current()[1]
+    assert after["2024"] == before["2024"] and after["2025"] == before["2025"] and after["2026"] != before["2026"]
+    assert sorted((r["entry_id"], str(r["amount"])) for r in up.current().collect()) == [(1, "1.00"), (2, "2.00"), (3, "30.00")]
+    up.merge(_entries(spark, [(3, 2025, "31.00", 3)]), 2)  # a correction that moves the entry to another year
+    assert sorted((r["entry_id"], r["fiscal_year"]) for r in up.current().collect()) == [(1, 2024), (2, 2025), (3, 2025)]
+    tot = {(r["fiscal_year"]): (str(r["amount"]), r["n_entries"]) for r in up.totals().collect()}
+    assert tot == {2024: ("1.00", 1), 2025: ("33.00", 2)}
+
+
+def test_replay_after_a_stop_before_commit(spark, scratch):
+    up = LedgerUpsert(spark, f"{scratch}/cur")
+    up.merge(_entries(spark, [(1, 2026, "1.00", 1)]), 0)
+    # A stopped attempt of batch 1: data written, no commit record. Made up by writing a folder directly.
+    _entries(spark, [(1, 2026, "5.00", 2)]).write.parquet(f"{scratch}/cur/ledger/data/version=000000000000001-dead")
+    up.merge(_entries(spark, [(1, 2026, "5.00", 2)]), 1)
+    up.merge(_entries(spark, [(1, 2026, "5.00", 2)]), 1)  # replayed again after the commit: skipped
+    assert [str(r["amount"]) for r in up.current().collect()] == ["5.00"]
+    assert [(str(r["amount"]), r["n_entries"]) for r in up.totals().collect()] == [("5.00", 1)]
