@@ -51,8 +51,3 @@ def whole_number(c: Column) -> Column:
 def si_no(c: Column) -> Column:
     """'SI' is true, 'NO' false, anything else NULL."""
     return F.when(c == "SI", F.lit(True)).when(c == "NO", F.lit(False)).otherwise(F.lit(None).cast("boolean"))
-
-
-def blank_to_null(c: Column) -> Column:
-    """Empty text counts as NULL."""
-    return F.when(c == "", F.lit(None).cast("string")).otherwise(c)

@@ -35,7 +35,3 @@ def scenario_is(scenario: str, col: str = "scenario") -> Column:
 def slice_predicate(year: int, view: str, scenario: str) -> Column:
     """One fiscal year, one view plus fixed, one scenario plus fixed. NULL in any of the three drops the row."""
     return (F.col("fiscal_year") == F.lit(year)) & view_is(view) & scenario_is(scenario)
-
-
-def is_direction(direction: str) -> Column:
-    return F.col("direction") == F.lit(direction)

@@ -45,8 +45,3 @@ def _int_div(x: Column, y: Column) -> Column:
 def percent(num: Column, den: Column, places: int) -> Column:
     """100 * num / den rounded half away from zero to ``places``; NULL when den is NULL or 0."""
     return ratio_rounded(num, den, places, scale=100)
-
-
-def round_cents(c: Column) -> Column:
-    """Round an exact decimal half away from zero to cents (Spark's round is HALF_UP on decimals)."""
-    return F.round(c, 2).cast(MONEY)

@@ -27,18 +27,27 @@ def identifier_edges(employees: DataFrame) -> DataFrame:
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, over a bipartite node-attribute edge list.
 
-    ``nodes`` has ``employee_id``; ``edges`` has ``employee_id`` and ``attr``. Runs until no label changes; labels
-    only decrease, so it always ends, after at most the component diameter rounds.
+    ``nodes`` has ``employee_id``; ``edges`` has ``employee_id`` and ``attr``. Each round propagates the smallest
+    label across identifiers, then jumps pointers (an id takes the label of its label, which lies in the same
+    component), so a long chain of linked records converges in about log(diameter) rounds instead of diameter.
+    Runs until no label changes; labels only decrease, so it always ends.
     """
     labels = nodes.select("employee_id", F.col("employee_id").alias("label")).checkpoint()
     while True:
         attr_label = edges.join(labels, "employee_id").groupBy("attr").agg(F.min("label").alias("label"))
         cand = edges.join(attr_label, "attr").groupBy("employee_id").agg(F.min("label").alias("cand"))
-        nxt = labels.join(cand, "employee_id", "left").select(
+        step = labels.join(cand, "employee_id", "left").select(
             "employee_id",
             F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_moved"),
-        ).checkpoint()
+            F.col("label").alias("_old"),
+        )
+        hop = step.select(F.col("employee_id").alias("label"), F.col("label").alias("_hop"))
+        nxt = step.join(hop, "label", "left").select(
+            "employee_id",
+            F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
+            "_old",
+        )
+        nxt = nxt.withColumn("_moved", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         moved = nxt.where(F.col("_moved")).limit(1).count()
         labels = nxt.drop("_moved")
         if moved == 0:
