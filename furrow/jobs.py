@@ -400,4 +400,5 @@ def cash_flow_forecast(spark, root, cutoff=AS_OF):
 
 
 def payment_delay_model(spark, root):
-    return payment_model.payment_delay_model(Tables(spark, root).invoice_lines)
+    t = Tables(spark, root)
+    return payment_model.payment_delay_model(t.invoice_lines, t.crop_cycles)

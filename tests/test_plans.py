@@ -50,10 +50,14 @@ def test_payment_model_beats_global_mean(spark):
                          status="pagada" if paid else "pendiente", record_status="registrada", paid_on=paid,
                          updated_at=dt.datetime(2026, 1, 1)))
     lines = table(spark, "invoice_lines", rows)
-    ev = payment_model.evaluate(lines).first()
+    cycles = table(spark, "crop_cycles", [dict(cycle_id="C", farm_id="F1", crop="arroz", season="A", fiscal_year=2026,
+                                               product="p", planned_sowing=dt.date(2026, 1, 1),
+                                               created_at=dt.datetime(2026, 1, 1))])
+    ev = payment_model.evaluate(lines, cycles).first()
     assert ev["n_test"] > 300 and ev["model_mae"] < 0.5 * ev["baseline_mae"]
-    pred = payment_model.payment_delay_model(lines)
+    pred = payment_model.payment_delay_model(lines, cycles)
     assert pred.count() == sum(1 for r in rows if r["paid_on"] is None)
+    assert pred.where("farm_id = 'F1'").count() == pred.count()
 
 
 def test_lot_costs_add_up_to_cycle_cost(spark, data_dir):
