@@ -276,3 +276,29 @@ CONSTRAINT_VIOLATIONS_SQL = (
     + "\nunion all\n".join([_CV_TYPE, _CV_PK, _CV_NN, _CV_FK])
     + "\n) where n_rows > 0"
 )
+
+
+def _schema_audit_sql() -> str:
+    from furrow.sources.tables import FARM_TABLES
+
+    names = ", ".join(f"'{t}'" for t in FARM_TABLES)
+    bad = "\nunion all\n".join(
+        f"select '{t}' as table_name, '{c}' as column_name, cast(count(*) filter (where {_bad_sql(k, c)}) as bigint)"
+        f" as n_bad from {t}"
+        for t, c, k in TEXT_TYPES
+    )
+    return f"""
+with cols as (
+  select table_name, cast(ordinal_position as int) as ordinal, column_name,
+    case when data_type = 'VARCHAR' then 'string' when data_type = 'BIGINT' then 'bigint'
+         when data_type = 'INTEGER' then 'int' when data_type = 'DATE' then 'date'
+         when data_type = 'TIMESTAMP' then 'timestamp_ntz' else lower(data_type) end as data_type,
+    is_nullable = 'YES' as is_nullable
+  from information_schema.columns where table_name in ({names})),
+bad as ({bad})
+select cols.table_name, ordinal, cols.column_name, data_type, is_nullable, bad.n_bad
+from cols left join bad on bad.table_name = cols.table_name and bad.column_name = cols.column_name
+"""
+
+
+SCHEMA_AUDIT_SQL = _schema_audit_sql()

@@ -252,7 +252,8 @@ def loan_effective_rate(loans: DataFrame, instalments: DataFrame) -> DataFrame:
             F.col("cash_out").cast("double").alias("amt"),
         ).alias("f"),
     )
-    grouped = flows.groupBy("loan_id").agg(F.collect_list("f").alias("flows"))
+    # Flows sorted by time, so the floating-point sums do not depend on the order rows arrive in.
+    grouped = flows.groupBy("loan_id").agg(F.array_sort(F.collect_list("f")).alias("flows"))
     d = disbursed.join(grouped, "loan_id", "left").withColumn("disbursed", F.col("disbursed_amount").cast("double"))
     npv_lo = _NPV.format(i="-0.99d")
     npv_hi = _NPV.format(i="100d")
