@@ -28,80 +28,103 @@ AS_OF = dt.date(2026, 7, 1)
 FIELD_AS_OF = dt.date(2026, 7, 8)
 
 
-def ledger_slice(spark, root):
-    return ledger.ledger_slice(Tables(spark, root).ledger_entries, YEAR, "actual", "high")
+def _ledger(spark, root):
+    return Tables(spark, root).ledger_entries
 
 
-def monthly_cash_flow(spark, root):
-    return ledger.monthly_cash_flow(Tables(spark, root).ledger_entries, YEAR, "planned", "base")
+def ledger_slice(spark, root, year=YEAR, view="actual", scenario="high"):
+    """Rows of one year, view and scenario; fixed rows always included, planned and actual never mixed."""
+    return ledger.ledger_slice(_ledger(spark, root), year, view, scenario)
 
 
-def liquidity_summary(spark, root):
-    return ledger.liquidity_summary(Tables(spark, root).ledger_entries, YEAR, "planned", "base")
+def monthly_cash_flow(spark, root, year=YEAR, view="planned", scenario="base"):
+    """Income, expense, net flow and running balance per farm and month."""
+    return ledger.monthly_cash_flow(_ledger(spark, root), year, view, scenario)
 
 
-def cash_board(spark, root):
-    return ledger.cash_board(Tables(spark, root).ledger_entries, YEAR, "base")
+def liquidity_summary(spark, root, year=YEAR, view="planned", scenario="base"):
+    """Lowest balance and its month, negative-flow months, December balance and peak balance per farm."""
+    return ledger.liquidity_summary(_ledger(spark, root), year, view, scenario)
 
 
-def profitability(spark, root):
-    return ledger.profitability(Tables(spark, root).ledger_entries, YEAR, "actual", "base")
+def cash_board(spark, root, year=YEAR, scenario="base"):
+    """Planned and actual monthly cash side by side per farm, with the balance deviation."""
+    return ledger.cash_board(_ledger(spark, root), year, scenario)
 
 
-def budget_execution(spark, root):
-    return ledger.budget_execution(Tables(spark, root).ledger_entries, YEAR, "base")
+def profitability(spark, root, year=YEAR, view="actual", scenario="base"):
+    """Cash income, expense, profit and margin per farm."""
+    return ledger.profitability(_ledger(spark, root), year, view, scenario)
 
 
-def cost_structure(spark, root):
-    return ledger.cost_structure(Tables(spark, root).ledger_entries, YEAR, "planned", "base")
+def budget_execution(spark, root, year=YEAR, scenario="base"):
+    """Actual against planned income and expense per farm, as percentages."""
+    return ledger.budget_execution(_ledger(spark, root), year, scenario)
 
 
-def cost_structure_grouped(spark, root):
-    return ledger.cost_structure_grouped(Tables(spark, root).ledger_entries, YEAR, "planned", "base")
+def cost_structure(spark, root, year=YEAR, view="planned", scenario="base"):
+    """Expense per category and its share of the farm's expense."""
+    return ledger.cost_structure(_ledger(spark, root), year, view, scenario)
 
 
-def financing_windows(spark, root):
-    return ledger.financing_windows(Tables(spark, root).ledger_entries, YEAR, "planned", "base")
+def cost_structure_grouped(spark, root, year=YEAR, view="planned", scenario="base"):
+    """Cost structure with categories under one percent merged into one bucket."""
+    return ledger.cost_structure_grouped(_ledger(spark, root), year, view, scenario)
 
 
-def calendar_rollup(spark, root):
-    return ledger.quarterly_rollup(Tables(spark, root).ledger_entries, YEAR, "planned", "base")
+def financing_windows(spark, root, year=YEAR, view="planned", scenario="base"):
+    """Runs of months with a negative balance and the bridge finance each needs."""
+    return ledger.financing_windows(_ledger(spark, root), year, view, scenario)
 
 
-def kpi_matrix(spark, root):
-    return ledger.kpi_matrix(Tables(spark, root).ledger_entries, YEAR)
+def calendar_rollup(spark, root, year=YEAR, view="planned", scenario="base"):
+    """Quarterly income, expense and net flow per farm, empty quarters as zero."""
+    return ledger.quarterly_rollup(_ledger(spark, root), year, view, scenario)
 
 
-def plan_vs_actual_by_category(spark, root):
-    return ledger.plan_vs_actual_by_category(Tables(spark, root).ledger_entries, YEAR, "base")
+def kpi_matrix(spark, root, year=YEAR):
+    """Liquidity and profit figures per farm for every view and scenario combination."""
+    return ledger.kpi_matrix(_ledger(spark, root), year)
+
+
+def plan_vs_actual_by_category(spark, root, year=YEAR, scenario="base"):
+    """Planned against actual expense per farm and category."""
+    return ledger.plan_vs_actual_by_category(_ledger(spark, root), year, scenario)
 
 
 def ledger_label_audit(spark, root):
-    return ledger.ledger_label_audit(Tables(spark, root).ledger_entries)
+    """Every invalid direction, view or scenario value with its row count and amount."""
+    return ledger.ledger_label_audit(_ledger(spark, root))
 
 
-def debt_service(spark, root):
-    return debt.debt_service(Tables(spark, root).instalments, YEAR)
+def debt_service(spark, root, year=YEAR):
+    """The year's debt cash out, interest, principal and largest instalment."""
+    return debt.debt_service(Tables(spark, root).instalments, year)
 
 
-def peak_instalment(spark, root):
-    return debt.peak_instalment(Tables(spark, root).instalments, YEAR)
+def peak_instalment(spark, root, year=YEAR):
+    """The year's single largest instalment and its month."""
+    return debt.peak_instalment(Tables(spark, root).instalments, year)
 
 
-def outstanding_debt(spark, root):
-    return debt.outstanding_debt(Tables(spark, root).instalments, AS_OF)
+def outstanding_debt(spark, root, as_of=AS_OF):
+    """Principal due on or after a date and the number of instalments behind it."""
+    return debt.outstanding_debt(Tables(spark, root).instalments, as_of)
 
 
-def debt_maturity(spark, root):
-    return debt.debt_maturity(Tables(spark, root).instalments, AS_OF)
+def debt_maturity(spark, root, as_of=AS_OF):
+    """Outstanding principal and instalments by year of maturity."""
+    return debt.debt_maturity(Tables(spark, root).instalments, as_of)
 
 
-def debt_coverage(spark, root):
+def debt_coverage(spark, root, year=YEAR, view="planned", scenario="base"):
+    """How many times the slice's income covers the year's debt service."""
     t = Tables(spark, root)
-    return debt.debt_coverage(t.ledger_entries, t.instalments, YEAR, "planned", "base")
+    return debt.debt_coverage(t.ledger_entries, t.instalments, year, view, scenario)
 
 
 def instalment_enrich(spark, root):
+    """Each instalment with the farm and holder of its loan."""
     t = Tables(spark, root)
     return debt.instalment_enrich(t.instalments, t.loans).select(
         "loan_id", "due_date", "bank", "memo", "interest", "principal", "fees", "cash_out", "farm_id", "holder"
@@ -109,26 +132,30 @@ def instalment_enrich(spark, root):
 
 
 def amortization_schedule(spark, root):
+    """Dated instalments of interest and principal projected from requested loans' terms."""
     return debt.amortization_schedule(Tables(spark, root).loans)
 
 
-def farm_debt_service(spark, root):
+def farm_debt_service(spark, root, year=YEAR, view="planned", scenario="base"):
+    """Debt service per farm and its coverage by the farm's income."""
     t = Tables(spark, root)
-    return debt.farm_debt_service(t.instalments, t.loans, t.ledger_entries, YEAR, "planned", "base")
+    return debt.farm_debt_service(t.instalments, t.loans, t.ledger_entries, year, view, scenario)
 
 
-def debt_projection(spark, root):
+def debt_projection(spark, root, as_of=AS_OF):
+    """Monthly debt cash out per farm: stored schedules plus projected schedules of requested loans."""
     t = Tables(spark, root)
-    return debt.debt_projection(t.instalments, t.loans, AS_OF)
+    return debt.debt_projection(t.instalments, t.loans, as_of)
 
 
 def loan_effective_rate(spark, root):
+    """Effective annual cost of each disbursed loan from its stored cash outs."""
     t = Tables(spark, root)
     return debt.loan_effective_rate(t.loans, t.instalments)
 
 
 def invoice_upsert_view(spark, root):
-    """Current version of every invoice line, computed without writing (see ``plans.upserts`` for the table)."""
+    """Current version of every invoice line, computed without writing (``invoice_upsert`` keeps it as a table)."""
     return invoices.current_lines(Tables(spark, root).invoice_lines)
 
 
@@ -273,9 +300,10 @@ def person_clusters(spark, root):
     return people.person_clusters(Tables(spark, root).employees)
 
 
-def farm_scorecard(spark, root, year=YEAR):
+def farm_scorecard(spark, root, year=YEAR, view="planned", scenario="base"):
+    """One line per farm: cash, profit, debt service, coverage and largest cost category."""
     t = Tables(spark, root)
-    return scorecard.farm_scorecard(t.ledger_entries, t.instalments, t.loans, year, "planned", "base")
+    return scorecard.farm_scorecard(t.ledger_entries, t.instalments, t.loans, year, view, scenario)
 
 
 SECRET_ENV = "FURROW_PSEUDONYM_SECRET"
