@@ -50,13 +50,6 @@ NULL_CHECKS = [
 ]
 
 
-def _group(pairs):
-    out: dict[str, list[str]] = {}
-    for t, c in pairs:
-        out.setdefault(t, []).append(c)
-    return out
-
-
 def schema_audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's type and nullability by table and position, with the count of values failing a text type."""
     bad_counts = {}
@@ -120,17 +113,24 @@ def integrity_audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     """
     listing = {(t, f.name): f.dataType.simpleString() for t, df in tables.items() for f in df.schema.fields}
     parts = []
-    for t, cols in _group([(t, c) for t, c, _ in TEXT_TYPES]).items():
-        kinds = dict(text_types_of(t))
-        cols = [c for c in cols if listing.get((t, c)) == "string"]
-        if not cols:
-            continue
-        row = tables[t].agg(*[F.count_if(type_failure(kinds[c], F.col(c))).cast("bigint").alias(c) for c in cols])
-        m = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c) for c in cols]))
+    # Type and NULL counts of one table come from a single aggregate over it.
+    checks: dict[str, list[tuple[str, str, object]]] = {}
+    for t, c, kind in TEXT_TYPES:
+        if t in tables and listing.get((t, c)) == "string":
+            checks.setdefault(t, []).append(("type", c, F.count_if(type_failure(kind, F.col(c)))))
+    for t, c in NULL_CHECKS:
+        if t in tables:
+            checks.setdefault(t, []).append(("null", c, F.count_if(F.col(c).isNull())))
+    for t, cs in checks.items():
+        row = tables[t].agg(*[e.cast("bigint").alias(f"{i}") for i, (_, _, e) in enumerate(cs)])
+        items = F.array(*[
+            F.struct(F.lit(layer).alias("layer"), F.lit(c).alias("column_name"), F.col(f"{i}").alias("n_rows"))
+            for i, (layer, c, _) in enumerate(cs)
+        ])
         parts.append(
-            row.select(F.explode(m).alias("column_name", "n_rows")).select(
-                F.lit("type").alias("layer"), F.lit(t).alias("table_name"), "column_name",
-                F.lit(None).cast("string").alias("item"), "n_rows",
+            row.select(F.explode(items).alias("x")).select(
+                "x.layer", F.lit(t).alias("table_name"), "x.column_name", F.lit(None).cast("string").alias("item"),
+                "x.n_rows",
             )
         )
     for child, key, parent, pkey in ORPHAN_CHECKS:
@@ -141,10 +141,6 @@ def integrity_audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
         d = duplicate_keys(tables[t], key)
         parts.append(d.select(F.lit("duplicate").alias("layer"), F.lit(t).alias("table_name"),
                               F.lit(key).alias("column_name"), F.col("item").cast("string"), "n_rows"))
-    for t, cols in _group(NULL_CHECKS).items():
-        n = null_counts(tables[t], cols)
-        parts.append(n.select(F.lit("null").alias("layer"), F.lit(t).alias("table_name"), "column_name",
-                              F.lit(None).cast("string").alias("item"), "n_rows"))
     return _union(parts).select(
         "layer", "table_name", "column_name", "item", F.col("n_rows").cast("bigint").alias("n_rows")
     )
@@ -157,14 +153,22 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     has no parent. Only rules with violations are listed.
     """
     parts = []
-    for t, cols in _group([(t, c) for t, c, _ in TEXT_TYPES]).items():
-        if t not in tables:
-            continue
-        kinds = dict(text_types_of(t))
-        row = tables[t].agg(*[F.count_if(type_failure(kinds[c], F.col(c))).cast("bigint").alias(c) for c in cols])
-        m = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c) for c in cols]))
-        parts.append(row.select(F.lit(t).alias("table_name"), F.lit("type").alias("rule"),
-                                F.explode(m).alias("column_name", "n_rows")))
+    # Type and not-null counts of one table come from a single aggregate over it.
+    checks: dict[str, list[tuple[str, str, object]]] = {}
+    for t, c, kind in TEXT_TYPES:
+        if t in tables:
+            checks.setdefault(t, []).append(("type", c, F.count_if(type_failure(kind, F.col(c)))))
+    for t, c in sorted(set(REQUIRED)):
+        if t in tables:
+            checks.setdefault(t, []).append(("not_null", c, F.count_if(F.col(c).isNull())))
+    for t, cs in checks.items():
+        row = tables[t].agg(*[e.cast("bigint").alias(f"{i}") for i, (_, _, e) in enumerate(cs)])
+        items = F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(f"{i}").alias("n_rows"))
+            for i, (rule, c, _) in enumerate(cs)
+        ])
+        parts.append(row.select(F.explode(items).alias("x")).select(
+            F.lit(t).alias("table_name"), "x.rule", "x.column_name", "x.n_rows"))
     for t, key in PRIMARY_KEYS.items():
         if t not in tables:
             continue
@@ -172,9 +176,6 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(dup.agg(F.sum("n_rows").cast("bigint").alias("n_rows")).select(
             F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name"),
             F.coalesce(F.col("n_rows"), F.lit(0).cast("bigint")).alias("n_rows")))
-    for t, cols in _group([p for p in REQUIRED if p[0] in tables]).items():
-        row = null_counts(tables[t], sorted(set(cols)))
-        parts.append(row.select(F.lit(t).alias("table_name"), F.lit("not_null").alias("rule"), "column_name", "n_rows"))
     for child, key, parent, pkey in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
