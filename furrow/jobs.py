@@ -173,6 +173,12 @@ def supplier_spend_top(spark, root, year=YEAR):
     return invoices.supplier_spend_top(t.invoice_lines, t.crop_cycles, year)
 
 
+def supplier_concentration(spark, root, year=YEAR):
+    """Each farm's dependence on its suppliers: top supplier's share of spend and the Herfindahl index."""
+    t = Tables(spark, root)
+    return invoices.supplier_concentration(t.invoice_lines, t.crop_cycles, year)
+
+
 def payment_delay_by_supplier(spark, root):
     return invoices.payment_delay_by_supplier(Tables(spark, root).invoice_lines)
 

@@ -100,16 +100,51 @@ def payables_aging(lines: DataFrame, cycles: DataFrame, as_of: dt.date) -> DataF
 
 def supplier_spend_top(lines: DataFrame, cycles: DataFrame, year: int, top: int = 5) -> DataFrame:
     """The ``top`` suppliers by spend per farm in ``year``, supplier names unified by ``name_key``."""
+    spend = supplier_spend(lines, cycles, year)
+    w = Window.partitionBy("farm_id").orderBy(F.col("spend").desc_nulls_last(), F.col("supplier_key").asc())
+    ranked = spend.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return ranked.select("farm_id", "rank", "supplier_key", "spend")
+
+
+def supplier_spend(lines: DataFrame, cycles: DataFrame, year: int) -> DataFrame:
+    """Current, non-void invoice spend of ``year`` per farm and unified supplier name."""
     start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
     rows = live_lines(lines, ["cycle_id", "invoice_date", "supplier", "amount"])
     rows = rows.where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
     rows = rows.join(cycle_farms(cycles), "cycle_id")
-    spend = rows.groupBy("farm_id", name_key(F.col("supplier")).alias("supplier_key")).agg(
+    return rows.groupBy("farm_id", name_key(F.col("supplier")).alias("supplier_key")).agg(
         money(F.sum("amount")).alias("spend")
     )
-    w = Window.partitionBy("farm_id").orderBy(F.col("spend").desc_nulls_last(), F.col("supplier_key").asc())
-    ranked = spend.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
-    return ranked.select("farm_id", "rank", "supplier_key", "spend")
+
+
+def supplier_concentration(lines: DataFrame, cycles: DataFrame, year: int) -> DataFrame:
+    """How dependent each farm is on its suppliers: spend, supplier count, the top supplier and its share, and the
+    Herfindahl index (sum of squared shares; 1 means a single supplier).
+
+    One more aggregate over the per-(farm, supplier) spend, a small table. Only suppliers with a positive spend
+    count. Shares come from exact decimal sums (sum of squared spends over the squared total), so the result does
+    not depend on the order rows are added in.
+    """
+    sp = supplier_spend(lines, cycles, year).where(F.col("spend") > 0)
+    spend = F.col("spend").cast("decimal(20,2)")
+    agg = sp.groupBy("farm_id").agg(
+        money(F.sum("spend")).alias("total_spend"),
+        F.count("*").alias("n_suppliers"),
+        F.min_by("supplier_key", F.struct(-F.col("spend"), F.col("supplier_key"))).alias("top_supplier_key"),
+        F.max("spend").alias("_top"),
+        F.sum(spend * spend).alias("_sq"),
+    )
+    total = F.col("total_spend").cast("double")
+    return agg.select(
+        "farm_id",
+        "total_spend",
+        "n_suppliers",
+        "top_supplier_key",
+        (F.col("_top").cast("double") / total).alias("top_share"),
+        (F.col("_sq").cast("double") / (total * total)).alias("hhi"),
+    )
+
+
 
 
 def payment_delay_by_supplier(lines: DataFrame) -> DataFrame:
@@ -220,3 +255,20 @@ select coalesce(i.farm_id, g.farm_id) as farm_id, coalesce(i.period, g.period) a
        cast(coalesce(g.a, 0) - coalesce(i.a, 0) as decimal(38,2)) as difference
 from i full join g on i.farm_id is not distinct from g.farm_id and i.period is not distinct from g.period
 """
+
+SUPPLIER_CONCENTRATION_SQL = _LATEST_CTE + """,
+s as (
+  select c.farm_id, lower(regexp_replace(trim(l.supplier), '\\s+', ' ', 'g')) as supplier_key, sum(l.amount) as spend
+  from live l join crop_cycles c using (cycle_id)
+  where l.invoice_date >= date '2026-01-01' and l.invoice_date < date '2027-01-01'
+  group by all),
+a as (
+  select farm_id, sum(spend) as total_spend, count(*) as n_suppliers,
+         arg_min(supplier_key, (-spend, supplier_key)) as top_supplier_key, max(spend) as top,
+         sum(cast(spend as decimal(20,2)) * cast(spend as decimal(20,2))) as sq
+  from s where spend > 0 group by farm_id)
+select farm_id, cast(total_spend as decimal(38,2)) as total_spend, cast(n_suppliers as bigint) as n_suppliers,
+       top_supplier_key, cast(top as double) / cast(total_spend as double) as top_share,
+       cast(sq as double) / (cast(total_spend as double) * cast(total_spend as double)) as hhi
+from a
+"""

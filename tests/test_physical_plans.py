@@ -14,7 +14,7 @@ LAZY = [
     "plan_vs_actual_by_category", "ledger_label_audit", "debt_service", "peak_instalment", "outstanding_debt",
     "debt_maturity", "debt_coverage", "instalment_enrich", "amortization_schedule", "farm_debt_service",
     "debt_projection", "loan_effective_rate", "invoice_normalize", "payables_aging", "supplier_spend_top",
-    "payment_delay_by_supplier", "invoice_ledger_reconciliation", "budget_costing", "cycle_cost", "cost_per_hectare",
+    "payment_delay_by_supplier", "supplier_concentration", "invoice_ledger_reconciliation", "budget_costing", "cycle_cost", "cost_per_hectare",
     "cost_per_ha_percentiles", "scenario_income", "break_even_price", "input_use_vs_budget", "task_schedule",
     "task_status", "lot_profitability", "conform_timesheets", "payroll_run", "provision_balances",
     "payroll_cost_by_farm", "integrity_audit", "constraint_violations", "misc_entry_rejects", "audit_sample",
