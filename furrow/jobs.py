@@ -433,6 +433,11 @@ def cash_flow_forecast(spark, root, cutoff=AS_OF):
     return forecast.cash_flow_forecast(Tables(spark, root).ledger_entries, cutoff)
 
 
+def forecast_backtest(spark, root, cutoff=AS_OF):
+    """Held-out error of the cash-flow forecast per farm, view and scenario over the twelve months before a date."""
+    return forecast.forecast_backtest(Tables(spark, root).ledger_entries, cutoff)
+
+
 def payment_delay_model(spark, root):
     t = Tables(spark, root)
     return payment_model.payment_delay_model(t.invoice_lines, t.crop_cycles)

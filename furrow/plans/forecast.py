@@ -74,3 +74,32 @@ def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, sh
 def _add_months(d: dt.date, n: int) -> dt.date:
     y, m = divmod(d.month - 1 + n, 12)
     return dt.date(d.year + y, m + 1, 1)
+
+
+def forecast_backtest(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, shrink: float = 0.0) -> DataFrame:
+    """Held-out error of the forecast per farm, view and scenario.
+
+    The ``horizon`` months before ``cutoff`` are forecast from the history before them and compared with the
+    series' own net flows (a month without rows counts as 0). Reports the mean absolute error, the bias, the error
+    of the naive forecast "same month one year earlier", and skill = 1 - mae / naive_mae (positive when the
+    forecast beats the naive one).
+    """
+    start = dt.date(cutoff.year, cutoff.month, 1)
+    test_start = _add_months(start, -horizon)
+    fc = cash_flow_forecast(ledger, test_start, horizon, shrink)
+    series = monthly_net_series(ledger).select(*SERIES, "period", F.col("net_flow").cast("double").alias("actual"))
+    j = fc.join(series, [*SERIES, "period"], "left").withColumn("actual", F.coalesce(F.col("actual"), F.lit(0.0)))
+    last_year = series.select(
+        *SERIES,
+        F.date_format(F.add_months(F.to_date(F.concat("period", F.lit("-01"))), 12), "yyyy-MM").alias("period"),
+        F.col("actual").alias("naive"),
+    )
+    j = j.join(last_year, [*SERIES, "period"], "left").withColumn("naive", F.coalesce(F.col("naive"), F.lit(0.0)))
+    err = F.col("forecast_net_flow") - F.col("actual")
+    out = j.groupBy(*SERIES).agg(
+        F.count("*").alias("n_months"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+    )
+    return out.withColumn("skill", F.when(F.col("naive_mae") > 0, 1 - F.col("mae") / F.col("naive_mae")))

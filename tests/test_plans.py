@@ -36,6 +36,23 @@ def test_forecast_beats_naive_on_seasonal_history(spark):
     assert err["mae"] < 0.2 * float(err["zero_mae"])
 
 
+def test_backtest_reports_skill_on_seasonal_history(spark):
+    rnd = random.Random(4)
+    rows, eid = [], 0
+    for y in (2022, 2023, 2024, 2025, 2026):
+        for m in range(1, 13):
+            amt = 1000 * math.sin(m / 12 * 2 * math.pi) + 300 + rnd.gauss(0, 60)
+            eid += 1
+            rows.append(dict(entry_id=eid, farm_id="A", fiscal_year=y, period=f"{y}-{m:02d}",
+                             direction="income" if amt >= 0 else "expense", amount=D(f"{abs(amt):.2f}"),
+                             view_name="fixed", scenario="fixed", source_sheet="x", recorded_at=dt.datetime(y, m, 1)))
+    led = table(spark, "ledger_entries", rows)
+    bt = {(r["view_name"], r["scenario"]): r for r in forecast.forecast_backtest(led, dt.date(2027, 1, 1)).collect()}
+    assert len(bt) == 6 and all(r["n_months"] == 12 for r in bt.values())
+    r = bt[("planned", "base")]
+    assert r["mae"] < 120 and r["skill"] > 0
+
+
 def test_payment_model_beats_global_mean(spark):
     rnd = random.Random(2)
     rows = []
