@@ -60,7 +60,8 @@ def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, sh
     steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(_add_months(start, i)).alias("d")) for i in range(horizon)])
     grid = overall.withColumn("f", F.explode(steps)).select("*", "f.step", "f.d").drop("f")
     g = grid.withColumn("m", F.month("d")).join(seasonal, [*SERIES, "m"], "left")
-    w = F.coalesce(F.col("n"), F.lit(0)) / (F.coalesce(F.col("n"), F.lit(0)) + F.lit(shrink))
+    n = F.coalesce(F.col("n"), F.lit(0))
+    w = F.when(n > 0, n / (n + F.lit(shrink))).otherwise(F.lit(0.0))
     pred = w * F.coalesce(F.col("season"), F.lit(0.0)) + (1 - w) * F.col("overall")
     return g.select(
         *SERIES,

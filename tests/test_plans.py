@@ -51,6 +51,8 @@ def test_backtest_reports_skill_on_seasonal_history(spark):
     assert len(bt) == 6 and all(r["n_months"] == 12 for r in bt.values())
     r = bt[("planned", "base")]
     assert r["mae"] < 120 and r["skill"] > 0
+    short = forecast.cash_flow_forecast(led.where("period >= '2026-09'"), dt.date(2027, 1, 1))
+    assert short.where("forecast_net_flow is null").count() == 0  # months never seen fall back to the mean
 
 
 def test_payment_model_beats_global_mean(spark):
