@@ -429,6 +429,18 @@ def consolidate_ledger(spark, root, target=None):
     return consolidate.write_consolidated(led, target or work_dir(spark, "consolidated_ledger"))
 
 
+def consolidated_cash_board(spark, root, year=YEAR, scenario="base"):
+    """Cash board over the ledger rebuilt from the sub-ledgers plus expected harvest income, to compare with the
+    cash-flow sheet's own board."""
+    t = Tables(spark, root)
+    led = consolidate.consolidate_ledger(
+        t.budget_lines, t.crop_cycles, t.invoice_lines, t.instalments, t.loans, t.timesheets, t.employees,
+        t.misc_entries,
+    )
+    rows = consolidate.with_harvest_income(led, crops.scenario_income(t.crop_cycles, t.price_scenarios))
+    return ledger.cash_board(rows, year, scenario)
+
+
 def cash_flow_forecast(spark, root, cutoff=AS_OF):
     return forecast.cash_flow_forecast(Tables(spark, root).ledger_entries, cutoff)
 

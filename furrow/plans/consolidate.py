@@ -136,3 +136,40 @@ from u where farm_id is not null and period is not null and amount is not null
 
 
 CONSOLIDATE_LEDGER_SQL = _consolidate_sql()
+
+
+def with_harvest_income(consolidated: DataFrame, harvest: DataFrame) -> DataFrame:
+    """The consolidated ledger plus expected harvest income rows (fixed view, one row per income scenario)."""
+    h = harvest.select(
+        "farm_id",
+        F.substring("period", 1, 4).cast("int").alias("fiscal_year"),
+        "period",
+        "direction",
+        F.lit("Cosecha").alias("category"),
+        F.col("amount").cast("decimal(38,2)").alias("amount"),
+        "view_name",
+        "scenario",
+        F.lit("harvest").alias("source"),
+    )
+    return consolidated.unionByName(h)
+
+
+def _consolidated_board_sql() -> str:
+    from furrow.operators.crops import SCENARIO_INCOME_SQL
+    from furrow.operators.ledger import CASH_BOARD_SQL
+
+    board = CASH_BOARD_SQL.strip()
+    if not board.startswith("with s as ("):
+        raise ValueError("the cash board statement must start with its first CTE")
+    return f"""
+with cl as ({CONSOLIDATE_LEDGER_SQL}),
+si as ({SCENARIO_INCOME_SQL}),
+ledger_entries as (
+  select farm_id, fiscal_year, period, direction, amount, view_name, scenario from cl
+  union all
+  select farm_id, cast(substr(period, 1, 4) as int), period, direction, amount, view_name, scenario from si),
+{board[len("with "):]}
+"""
+
+
+CONSOLIDATED_CASH_BOARD_SQL = _consolidated_board_sql()

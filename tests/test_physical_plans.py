@@ -19,7 +19,7 @@ LAZY = [
     "task_status", "lot_profitability", "conform_timesheets", "payroll_run", "provision_balances",
     "payroll_cost_by_farm", "integrity_audit", "constraint_violations", "misc_entry_rejects", "audit_sample",
     "expense_amount_quantiles", "distinct_counterparties_approx", "late_entry_report", "farm_scorecard",
-    "surrogate_loan_keys", "rewrite_sheet_names", "cash_flow_forecast",
+    "surrogate_loan_keys", "rewrite_sheet_names", "cash_flow_forecast", "consolidated_cash_board",
 ]
 LEDGER_REPORTS = [
     "monthly_cash_flow", "liquidity_summary", "cash_board", "profitability", "budget_execution", "cost_structure",
