@@ -147,17 +147,28 @@ def surrogate_loan_keys(loans: DataFrame, instalments: DataFrame, start: int = 1
     return keyed.select("loan_id", F.col("_n").cast("string").alias("new_id"))
 
 
-def rewrite_sheet_names(loans: DataFrame, key_map: DataFrame, prefix: str = "Amort_Banco_", unknown: str = "0000") -> DataFrame:
-    """Sheet names ending in '_<number>' rewritten to carry the pseudonymous loan id; others unchanged."""
-    tail = F.substring_index(F.col("sheet_name"), "_", -1)
-    numeric = tail.rlike(r"^[0-9]+$") & ~is_blank(F.col("sheet_name"))
-    stripped = F.regexp_replace(tail, r"^0+(?=[0-9])", "")
-    m = key_map.select(F.col("loan_id").alias("_num"), "new_id")
-    j = loans.withColumn("_num", F.when(numeric, stripped)).join(m, "_num", "left")
-    new = F.when(numeric, F.concat(F.lit(prefix), F.coalesce(F.col("new_id"), F.lit(unknown)))).otherwise(
-        F.col("sheet_name")
+def rewrite_sheet_column(
+    df: DataFrame, column: str, key_map: DataFrame, prefix: str = "Amort_Banco_", unknown: str = "0000"
+) -> DataFrame:
+    """``df`` with sheet names in ``column`` that end in '_<number>' rewritten to carry the pseudonymous loan id.
+
+    The number, written without leading zeros, is looked up as an original loan id in ``key_map`` (loan_id,
+    new_id); a number no loan has becomes ``unknown``. Names not ending in a whole number, blank or NULL, stay.
+    """
+    tail = F.substring_index(F.col(column), "_", -1)
+    numeric = tail.rlike(r"^[0-9]+$") & ~is_blank(F.col(column))
+    m = key_map.select(F.col("loan_id").alias("_num"), F.col("new_id").alias("_sheet_id"))
+    j = df.withColumn("_num", F.when(numeric, F.regexp_replace(tail, r"^0+(?=[0-9])", ""))).join(m, "_num", "left")
+    new = F.when(numeric, F.concat(F.lit(prefix), F.coalesce(F.col("_sheet_id"), F.lit(unknown)))).otherwise(
+        F.col(column)
     )
-    return j.select("loan_id", "sheet_name", new.alias("new_sheet_name"))
+    return j.withColumn(column, new).drop("_num", "_sheet_id")
+
+
+def rewrite_sheet_names(loans: DataFrame, key_map: DataFrame) -> DataFrame:
+    """Each loans row: loan id and sheet name as stored, and the rewritten sheet name."""
+    out = rewrite_sheet_column(loans.withColumn("new_sheet_name", F.col("sheet_name")), "new_sheet_name", key_map)
+    return out.select("loan_id", "sheet_name", "new_sheet_name")
 
 
 SURROGATE_LOAN_KEYS_SQL = """

@@ -89,15 +89,7 @@ def anonymize_tables(
                     c, F.coalesce(F.col("_label"), F.col(c))
                 ).drop("_bank", "_label")
             elif rule == "sheet_name":
-                tail = F.substring_index(F.col(c), "_", -1)
-                numeric = tail.rlike(r"^[0-9]+$")
-                m = keys.select(F.col("loan_id").alias("_num"), F.col("new_id").alias("_sheet_id"))
-                df = df.withColumn("_num", F.when(numeric, F.regexp_replace(tail, r"^0+(?=[0-9])", "")))
-                df = df.join(m, "_num", "left").withColumn(
-                    c,
-                    F.when(numeric, F.concat(F.lit("Amort_Banco_"), F.coalesce(F.col("_sheet_id"), F.lit("0000"))))
-                    .otherwise(F.col(c)),
-                ).drop("_num", "_sheet_id")
+                df = privacy.rewrite_sheet_column(df, c, keys)
         # Loan ids last: sheet names are rewritten from the original ids.
         for tt, c, rule in policy:
             if tt == t and rule == "loan_id":
