@@ -160,15 +160,18 @@ def invoice_upsert_view(spark, root):
 
 
 def invoice_normalize(spark, root):
+    """Invoice quantities in base units (kg or l) and each line's due date."""
     return invoices.invoice_normalize(Tables(spark, root).invoice_lines)
 
 
 def payables_aging(spark, root, as_of=AS_OF):
+    """Unpaid invoice lines per farm on a date, by days past due."""
     t = Tables(spark, root)
     return invoices.payables_aging(t.invoice_lines, t.crop_cycles, as_of)
 
 
 def supplier_spend_top(spark, root, year=YEAR):
+    """The five suppliers each farm spent most with in a year, names unified."""
     t = Tables(spark, root)
     return invoices.supplier_spend_top(t.invoice_lines, t.crop_cycles, year)
 
@@ -180,77 +183,93 @@ def supplier_concentration(spark, root, year=YEAR):
 
 
 def payment_delay_by_supplier(spark, root):
+    """Paid lines, mean days paid after the due date and share paid late, per supplier."""
     return invoices.payment_delay_by_supplier(Tables(spark, root).invoice_lines)
 
 
 def invoice_ledger_reconciliation(spark, root):
+    """Invoice spend against the ledger's invoice rows per farm and month."""
     t = Tables(spark, root)
     return invoices.invoice_ledger_reconciliation(t.invoice_lines, t.crop_cycles, t.ledger_entries)
 
 
 def budget_costing(spark, root):
+    """Cost per hectare and total of each budget line, honouring manual overrides."""
     t = Tables(spark, root)
     return crops.budget_costing(t.budget_lines, t.crop_cycles)
 
 
 def cycle_cost(spark, root):
+    """Budgeted against invoiced cost per crop cycle and category."""
     t = Tables(spark, root)
     return crops.cycle_cost(t.budget_lines, t.crop_cycles, t.invoice_lines)
 
 
 def cost_per_hectare(spark, root):
+    """Budgeted and invoiced cost per hectare of every crop cycle."""
     t = Tables(spark, root)
     return crops.cost_per_hectare(t.budget_lines, t.crop_cycles, t.invoice_lines)
 
 
 def cost_per_ha_percentiles(spark, root):
+    """Approximate quartiles of invoiced cost per hectare per crop and year."""
     t = Tables(spark, root)
     return crops.cost_per_ha_percentiles(t.budget_lines, t.crop_cycles, t.invoice_lines)
 
 
 def scenario_income(spark, root):
+    """Expected harvest income per cycle under each price scenario, as fixed ledger rows."""
     t = Tables(spark, root)
     return crops.scenario_income(t.crop_cycles, t.price_scenarios)
 
 
 def break_even_price(spark, root):
+    """Sale price per tonne at which each cycle's harvest pays its budget, against the base price."""
     t = Tables(spark, root)
     return crops.break_even_price(t.budget_lines, t.crop_cycles, t.price_scenarios)
 
 
 def input_use_vs_budget(spark, root):
+    """Inputs applied in the field against the budgeted quantities per cycle."""
     t = Tables(spark, root)
     return crops.input_use_vs_budget(t.budget_lines, t.crop_cycles, t.field_log)
 
 
 def task_schedule(spark, root):
+    """The twelve planned field tasks of every sown lot."""
     return fieldwork.task_schedule(Tables(spark, root).field_log)
 
 
 def task_status(spark, root, as_of=FIELD_AS_OF):
+    """Status, delay and crop age of every planned field task on a date."""
     return fieldwork.task_status(Tables(spark, root).field_log, as_of)
 
 
 def lot_profitability(spark, root):
+    """Cycle cost allocated to lots by area, against each lot's expected income."""
     t = Tables(spark, root)
     return fieldwork.lot_profitability(t.field_log, t.budget_lines, t.crop_cycles, t.invoice_lines, t.price_scenarios)
 
 
 def conform_timesheets(spark, root):
+    """Typed timesheet rows: month, day count and SI/NO flags parsed."""
     return payroll.conform_timesheets(Tables(spark, root).timesheets)
 
 
 def payroll_run(spark, root):
+    """Gross pay, contributions, accruals, deductions, net pay and employer cost per timesheet row."""
     t = Tables(spark, root)
     return payroll.payroll_run(t.timesheets, t.employees)
 
 
 def provision_balances(spark, root):
+    """Accrued, paid and owed amounts of four employee benefits per employee."""
     t = Tables(spark, root)
     return payroll.provision_balances(t.timesheets, t.employees, t.benefit_payments)
 
 
 def payroll_cost_by_farm(spark, root):
+    """Employer payroll cost and headcount per farm, month and view."""
     t = Tables(spark, root)
     return payroll.payroll_cost_by_farm(t.timesheets, t.employees)
 
@@ -261,6 +280,7 @@ def _farm_tables(spark, root, names=FARM_TABLES):
 
 
 def schema_audit(spark, root):
+    """Every column's type and nullability per table, with unparseable value counts."""
     return audit.schema_audit(spark, _farm_tables(spark, root))
 
 
@@ -275,34 +295,42 @@ CONSTRAINT_TABLES = (
 
 
 def integrity_audit(spark, root):
+    """Unparseable values, orphan keys, repeated keys and critical NULLs as one findings table."""
     return audit.integrity_audit(spark, _farm_tables(spark, root, INTEGRITY_TABLES))
 
 
 def constraint_violations(spark, root):
+    """Type, key, not-null and foreign-key violations of the landing tables."""
     return audit.constraint_violations(_farm_tables(spark, root, CONSTRAINT_TABLES))
 
 
 def misc_entry_rejects(spark, root):
+    """Hand-entered movements that cannot be loaded, with the reason for each."""
     return audit.misc_entry_rejects(Tables(spark, root).misc_entries)
 
 
 def audit_sample(spark, root, rate=0.05, seed=2026):
+    """A reproducible random sample of each farm's hand-entered expenses for receipt review."""
     return sampling.audit_sample(Tables(spark, root).misc_entries, rate, seed)
 
 
 def expense_amount_quantiles(spark, root, year=YEAR):
+    """Approximate median and 90th percentile of single expense amounts per category."""
     return sampling.expense_amount_quantiles(Tables(spark, root).ledger_entries, year)
 
 
 def distinct_counterparties_approx(spark, root):
+    """Approximate number of distinct counterparties each farm pays by hand."""
     return sampling.distinct_counterparties_approx(Tables(spark, root).misc_entries)
 
 
 def late_entry_report(spark, root):
+    """Ledger rows entered after the month following their period, per farm and period."""
     return timeliness.late_entry_report(Tables(spark, root).ledger_entries)
 
 
 def person_clusters(spark, root):
+    """Employee records linked into one person through shared identity numbers or accounts."""
     return people.person_clusters(Tables(spark, root).employees)
 
 
@@ -344,32 +372,38 @@ PRIVACY_TABLES = ("employees", "misc_entries", "invoice_lines", "loans", "instal
 
 
 def anonymize_dataset(spark, root, target=None, secret=None):
+    """Write all farm tables pseudonymised under a new folder; returns the policy report."""
     tables = _farm_tables(spark, root, PRIVACY_TABLES)
     return anonymize.anonymize_dataset(spark, tables, target or work_dir(spark, "anonymized"), _secret(secret))
 
 
 def pseudonymize_names(spark, root, secret=None):
+    """Invented names for every person and company name, stable for a secret."""
     tables = _farm_tables(spark, root, PRIVACY_TABLES)
     cols = [(t, c, r) for t, c, r in anonymize.POLICY if r in ("person", "company")]
     return privacy.pseudonymize_names(tables, cols, _secret(secret))
 
 
 def pseudonymize_banks(spark, root):
+    """Fictitious labels for bank names, dealt round-robin in order of first appearance."""
     t = Tables(spark, root)
     return privacy.bank_labels([(t[name], order) for name, order in anonymize.BANK_ORDER])
 
 
 def surrogate_loan_keys(spark, root):
+    """Consecutive replacement loan ids, register first, so joins and orphans survive."""
     t = Tables(spark, root)
     return privacy.surrogate_loan_keys(t.loans, t.instalments)
 
 
 def rewrite_sheet_names(spark, root):
+    """Schedule sheet names rewritten to carry the replacement loan id."""
     t = Tables(spark, root)
     return privacy.rewrite_sheet_names(t.loans, privacy.surrogate_loan_keys(t.loans, t.instalments))
 
 
 def mask_digits(spark, root, secret=None):
+    """Identity and account numbers replaced with invented digits of the same length."""
     return privacy.mask_digits(Tables(spark, root).employees, _secret(secret))
 
 
@@ -400,6 +434,7 @@ def invoice_upsert(spark, root, target=None, checkpoint=None):
 
 
 def streaming_cash_board(spark, root, year=YEAR, scenario="base", target=None, checkpoint=None):
+    """The cash board kept current from a stream of ledger exports, late rows included."""
     return boards.streaming_cash_board(
         spark, export_stream(spark, root, "ledger_entries"), year, scenario,
         target or work_dir(spark, "cash_board"), checkpoint or work_dir(spark, "cash_board_checkpoint"),
@@ -407,6 +442,7 @@ def streaming_cash_board(spark, root, year=YEAR, scenario="base", target=None, c
 
 
 def streaming_invoice_status(spark, root, target=None, checkpoint=None):
+    """Current payment status of every invoice line from a stream of line versions."""
     return boards.streaming_invoice_status(
         spark, export_stream(spark, root, "invoice_lines"),
         target or work_dir(spark, "invoice_status"), checkpoint or work_dir(spark, "invoice_status_checkpoint"),
@@ -414,6 +450,7 @@ def streaming_invoice_status(spark, root, target=None, checkpoint=None):
 
 
 def late_entry_alerts(spark, root, target=None, checkpoint=None):
+    """One alert per late ledger row from a stream of exports, emitted once."""
     return boards.late_entry_alerts(
         spark, export_stream(spark, root, "ledger_entries"),
         target or work_dir(spark, "late_alerts"), checkpoint or work_dir(spark, "late_alerts_checkpoint"),
@@ -421,6 +458,7 @@ def late_entry_alerts(spark, root, target=None, checkpoint=None):
 
 
 def consolidate_ledger(spark, root, target=None):
+    """One cash ledger built from the sub-ledgers, written partitioned by fiscal year."""
     t = Tables(spark, root)
     led = consolidate.consolidate_ledger(
         t.budget_lines, t.crop_cycles, t.invoice_lines, t.instalments, t.loans, t.timesheets, t.employees,
@@ -442,6 +480,7 @@ def consolidated_cash_board(spark, root, year=YEAR, scenario="base"):
 
 
 def cash_flow_forecast(spark, root, cutoff=AS_OF):
+    """Monthly net cash-flow forecast for the next twelve months per farm, view and scenario."""
     return forecast.cash_flow_forecast(Tables(spark, root).ledger_entries, cutoff)
 
 
@@ -451,5 +490,6 @@ def forecast_backtest(spark, root, cutoff=AS_OF):
 
 
 def payment_delay_model(spark, root):
+    """Predicted days late and payment date of every unpaid invoice line."""
     t = Tables(spark, root)
     return payment_model.payment_delay_model(t.invoice_lines, t.crop_cycles)
