@@ -31,7 +31,9 @@ def _value(text: str):
 def available() -> list[str]:
     return sorted(
         n for n, f in vars(jobs).items()
-        if inspect.isfunction(f) and not n.startswith("_") and list(inspect.signature(f).parameters)[:2] == ["spark", "root"]
+        if inspect.isfunction(f)
+        and not n.startswith("_")
+        and list(inspect.signature(f).parameters)[:2] == ["spark", "root"]
     )
 
 

@@ -62,7 +62,9 @@ def schema_audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     for t, df in tables.items():
         for i, f in enumerate(df.schema.fields, start=1):
             rows.append((t, i, f.name, f.dataType.simpleString(), f.nullable))
-    listing = spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string, is_nullable boolean")
+    listing = spark.createDataFrame(
+        rows, "table_name string, ordinal int, column_name string, data_type string, is_nullable boolean"
+    )
     parts = [
         row.select(F.lit(t).alias("table_name"), F.explode(F.map_from_arrays(
             F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(c) for c in cols]))).alias("column_name", "n_bad"))

@@ -63,7 +63,8 @@ def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFra
     the scan reads just them and long text such as notes never moves.
     """
     if columns:
-        keep = ["line_id", "updated_at", "record_status"] + [c for c in columns if c not in ("line_id", "updated_at", "record_status")]
+        base = ["line_id", "updated_at", "record_status"]
+        keep = base + [c for c in columns if c not in base]
         lines = lines.select(*keep)
     return latest_versions(lines, "line_id", "updated_at")
 

@@ -296,7 +296,9 @@ def calendar_rollup(
     hit = F.try_element_at(F.col("_m"), F.col("period_start"))
     inc = money(F.coalesce(hit["income"], F.lit(0)))
     exp = money(F.coalesce(hit["expense"], F.lit(0)))
-    return out.select(*by, "period_start", inc.alias("income"), exp.alias("expense"), money(inc - exp).alias("net_flow"))
+    return out.select(
+        *by, "period_start", inc.alias("income"), exp.alias("expense"), money(inc - exp).alias("net_flow")
+    )
 
 
 def quarterly_rollup(ledger: DataFrame, year: int, view: str, scenario: str, by: Sequence[str] = BY) -> DataFrame:
@@ -575,7 +577,10 @@ select farm_id, min(period) as start_period, max(period) as end_period, cast(cou
 from n group by farm_id, run
 """
 
-_KPI_AXIS = "(values ('planned','low'),('planned','base'),('planned','high'),('actual','low'),('actual','base'),('actual','high')) as a(v, s)"
+_KPI_AXIS = (
+    "(values ('planned','low'),('planned','base'),('planned','high'),"
+    "('actual','low'),('actual','base'),('actual','high')) as a(v, s)"
+)
 
 KPI_MATRIX_SQL = f"""
 with r as (

@@ -98,7 +98,9 @@ def name_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, st
     return u.distinct()
 
 
-def pseudonymize_names(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str, str]], secret: str) -> DataFrame:
+def pseudonymize_names(
+    tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str, str]], secret: str
+) -> DataFrame:
     """The (kind, original, pseudonym) mapping over all person and company columns."""
     v = name_values(tables, columns)
     p = F.when(F.col("kind") == "person", pseudonym("person", F.col("original"), secret)).otherwise(
@@ -132,7 +134,8 @@ def bank_labels(sources: Sequence[tuple[DataFrame, Sequence[str]]], labels: Sequ
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    lab = F.element_at(F.array(*[F.lit(x) for x in labels]), (F.pmod(F.col("k") - 1, F.lit(len(labels))) + 1).cast("int"))
+    slot = (F.pmod(F.col("k") - 1, F.lit(len(labels))) + 1).cast("int")
+    lab = F.element_at(F.array(*[F.lit(x) for x in labels]), slot)
     return out.select("bank", "k", lab.alias("label"))
 
 
@@ -236,11 +239,14 @@ def pseudonymize_names_sql(secret: str, columns: Sequence[tuple[str, str, str]])
         return f"{arr}[({h(domain)} % {len(words)}) + 1]"
 
     code = f"upper(substr(sha256(concat_ws(chr(31), '{secret}', kind, original)), 1, 20))"
-    person = f"concat_ws(' ', {pick(GIVEN_NAMES, chr(39) + 'person:1' + chr(39))}, {pick(FAMILY_NAMES, chr(39) + 'person:2' + chr(39))}, {code})"
-    company = (f"concat_ws(' ', {pick(COMPANY_WORDS, chr(39) + 'company:1' + chr(39))}, "
-               f"{pick(COMPANY_WORDS, chr(39) + 'company:2' + chr(39))}, {pick(COMPANY_FORMS, chr(39) + 'company:1' + chr(39))}, {code})")
+    person = f"concat_ws(' ', {pick(GIVEN_NAMES, "'person:1'")}, {pick(FAMILY_NAMES, "'person:2'")}, {code})"
+    company = (
+        f"concat_ws(' ', {pick(COMPANY_WORDS, "'company:1'")}, {pick(COMPANY_WORDS, "'company:2'")}, "
+        f"{pick(COMPANY_FORMS, "'company:1'")}, {code})"
+    )
     values = "\nunion\n".join(
-        f"select '{k}' as kind, {c} as original from {t} where {c} is not null and trim({c}) <> ''" for t, c, k in columns
+        f"select '{k}' as kind, {c} as original from {t} where {c} is not null and trim({c}) <> ''"
+        for t, c, k in columns
     )
     return (f"with v as ({values})\nselect kind, original, "
             f"case when kind = 'person' then {person} else {company} end as pseudonym from v")

@@ -52,9 +52,8 @@ def consolidate_ledger(
 ) -> DataFrame:
     farms = cycles.select("cycle_id", "farm_id")
     bud = budget_costing(budget, cycles).join(farms, "cycle_id").withColumnRenamed("total", "amount")
-    inv = with_due_on(live_lines(lines, ["cycle_id", "invoice_date", "due_date", "category", "amount"])).join(farms, "cycle_id").withColumn(
-        "period", F.date_format("due_on", "yyyy-MM")
-    )
+    current = live_lines(lines, ["cycle_id", "invoice_date", "due_date", "category", "amount"])
+    inv = with_due_on(current).join(farms, "cycle_id").withColumn("period", F.date_format("due_on", "yyyy-MM"))
     owners = loan_owners(loans).select("loan_id", "farm_id")
     debt = instalments.join(owners, "loan_id").select(
         "farm_id", F.date_format("due_date", "yyyy-MM").alias("period"), F.col("cash_out").alias("amount")
@@ -62,10 +61,15 @@ def consolidate_ledger(
     disb = (
         loans.where(F.col("disbursed_amount") > 0)
         .groupBy("loan_id")
-        .agg(F.min("farm_id").alias("farm_id"), F.min("disbursed_on").alias("d"), F.min("disbursed_amount").alias("amount"))
+        .agg(
+            F.min("farm_id").alias("farm_id"),
+            F.min("disbursed_on").alias("d"),
+            F.min("disbursed_amount").alias("amount"),
+        )
         .withColumn("period", F.date_format("d", "yyyy-MM"))
     )
-    pay = payroll_run(timesheets, employees).join(employee_pay_types(employees).select("employee_id", "farm_id"), "employee_id")
+    farms_of = employee_pay_types(employees).select("employee_id", "farm_id")
+    pay = payroll_run(timesheets, employees).join(farms_of, "employee_id")
     pay = pay.select("farm_id", F.col("pay_period").alias("period"), F.col("employer_cost").alias("amount"))
     m = misc.withColumn("_d", slash_date(F.col("entry_date"))).where(F.col("_d").isNotNull())
     m = m.withColumn("period", F.date_format("_d", "yyyy-MM"))

@@ -50,14 +50,19 @@ def cash_flow_forecast(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, sh
     hist = series.where(F.col("d") < F.lit(start)).checkpoint()
     span = hist.groupBy(*SERIES).agg(F.min("d").alias("first"))
     months = span.select(
-        *SERIES, F.explode(F.sequence("first", F.lit(start - dt.timedelta(days=1)), F.expr("interval 1 month"))).alias("d")
+        *SERIES,
+        F.explode(F.sequence("first", F.lit(start - dt.timedelta(days=1)), F.expr("interval 1 month"))).alias("d"),
     )
     full = months.join(hist.select(*SERIES, "d", "net_flow"), [*SERIES, "d"], "left").withColumn(
         "net_flow", F.coalesce(F.col("net_flow"), F.lit(0)).cast("double")
     )
     overall = full.groupBy(*SERIES).agg(F.avg("net_flow").alias("overall"), F.count("*").alias("n_months"))
-    seasonal = full.groupBy(*SERIES, F.month("d").alias("m")).agg(F.avg("net_flow").alias("season"), F.count("*").alias("n"))
-    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(_add_months(start, i)).alias("d")) for i in range(horizon)])
+    seasonal = full.groupBy(*SERIES, F.month("d").alias("m")).agg(
+        F.avg("net_flow").alias("season"), F.count("*").alias("n")
+    )
+    steps = F.array(
+        *[F.struct(F.lit(i).alias("step"), F.lit(_add_months(start, i)).alias("d")) for i in range(horizon)]
+    )
     grid = overall.withColumn("f", F.explode(steps)).select("*", "f.step", "f.d").drop("f")
     g = grid.withColumn("m", F.month("d")).join(seasonal, [*SERIES, "m"], "left")
     n = F.coalesce(F.col("n"), F.lit(0))

@@ -2,8 +2,9 @@
 
 The model is additive with empirical-Bayes shrinkage: prediction = global mean + supplier effect + category effect
 + farm effect (the farm of the line's crop cycle), each fitted in turn on the residual of the previous ones as the
-group's mean residual scaled by n / (n + k), so groups with few paid lines stay near the global mean. Training is two grouped aggregates over paid lines; scoring is joins to the (small) effect
-tables. ``evaluate`` reports held-out mean absolute error against the global-mean baseline.
+group's mean residual scaled by n / (n + k), so groups with few paid lines stay near the global mean. Training is
+grouped aggregates over paid lines; scoring is joins to the (small) effect tables. ``evaluate`` reports the
+held-out mean absolute error against the global-mean baseline.
 """
 
 from __future__ import annotations

@@ -35,7 +35,8 @@ def farm_scorecard(
     # The rollup is small (farms x months x directions x categories) and feeds three branches; a reliable
     # checkpoint in the session's checkpoint folder computes it once instead of scanning the ledger per branch.
     roll = ledger.slice_rollup(ledger_df, year, view, scenario).checkpoint()
-    liq = ledger.summarize_liquidity(ledger.monthly_flows(roll), year).select("farm_id", "december_balance", "min_balance")
+    liq = ledger.summarize_liquidity(ledger.monthly_flows(roll), year)
+    liq = liq.select("farm_id", "december_balance", "min_balance")
     prof = ledger.profit_figures(roll)
     ds = debt.farm_debt_totals(instalments, loans, year).select("farm_id", "debt_service")
     ds = ds.join(prof.select("farm_id", "income"), "farm_id", "left").select(

@@ -74,7 +74,9 @@ def merge_totals(totals: DataFrame | None, changed: DataFrame, replaced: DataFra
             (F.coalesce(F.col("t._n"), F.lit(0)) + F.coalesce(F.col("d._n"), F.lit(0))).alias("_n"),
         )
     merged = merged.where(F.col("_n") > 0)
-    return merged.select(*TOTAL_KEYS, money(F.col("_amt")).alias("_amt"), F.col("_nn").cast("bigint"), F.col("_n").cast("bigint"))
+    return merged.select(
+        *TOTAL_KEYS, money(F.col("_amt")).alias("_amt"), F.col("_nn").cast("bigint"), F.col("_n").cast("bigint")
+    )
 
 
 def totals_view(stored: DataFrame) -> DataFrame:
@@ -98,7 +100,9 @@ class LedgerUpsert:
     def __init__(self, spark: SparkSession, target_root: str):
         self.spark = spark
         self.root = target_root.rstrip("/")
-        self.ledger = PartitionedLatestTable(spark, f"{self.root}/ledger", "entry_id", "recorded_at", F.col("fiscal_year"))
+        self.ledger = PartitionedLatestTable(
+            spark, f"{self.root}/ledger", "entry_id", "recorded_at", F.col("fiscal_year")
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if _done_table(self.ledger, batch_id):
