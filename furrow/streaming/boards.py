@@ -67,7 +67,10 @@ def late_entry_alerts(spark: SparkSession, stream: DataFrame, target: str, check
 
 def streaming_invoice_status(spark: SparkSession, stream: DataFrame, target_root: str, checkpoint: str) -> DataFrame:
     """Current status, payment date and version time of every invoice line from out-of-order line versions."""
-    table = LatestVersionTable(spark, target_root, "line_id", "updated_at", "invoice_status")
+    # Stored by the year of the version time: a batch of recent updates rewrites only the recent years.
+    table = LatestVersionTable(
+        spark, target_root, "line_id", "updated_at", "invoice_status", part=F.year("updated_at")
+    )
     table.run(stream.select("line_id", "status", "paid_on", "updated_at"), checkpoint)
     return table.current()
 
