@@ -9,7 +9,7 @@ from furrow.functions.labels import scenario_is
 from furrow.operators.ledger import board_sums, board_from_sums
 from furrow.operators.timeliness import days_late, is_late
 from furrow.sources.store import VersionedStore, batch_version
-from furrow.streaming.upserts import LatestVersionTable, _done
+from furrow.streaming.upserts import LatestVersionTable, batch_committed
 
 
 def streaming_cash_board(
@@ -26,7 +26,7 @@ def streaming_cash_board(
     sums = rows.groupBy("farm_id", "period").agg(*board_sums())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if _done(store, batch_id):
+        if batch_committed(store, batch_id):
             return
         v = batch_version(batch_id)
         store.write("cash_board", board_from_sums(batch), v)

@@ -28,13 +28,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _done_table(table: PartitionedLatestTable, batch_id: int) -> bool:
+def table_batch_committed(table: PartitionedLatestTable, batch_id: int) -> bool:
     """True when this batch (or a later one) is already committed to ``table``."""
     v = table.current()[0]
     return v is not None and batch_of(v) >= batch_id
 
 
-def _done(store: VersionedStore, batch_id: int) -> bool:
+def batch_committed(store: VersionedStore, batch_id: int) -> bool:
     """True when this batch (or a later one) is already committed, as after a replay following a stop."""
     cur = store.current()
     return cur is not None and batch_of(cur) >= batch_id
@@ -105,7 +105,7 @@ class LedgerUpsert:
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if _done_table(self.ledger, batch_id):
+        if table_batch_committed(self.ledger, batch_id):
             return
         v = batch_version(batch_id)
 
@@ -141,7 +141,7 @@ class LatestVersionTable:
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if _done_table(self.table, batch_id):
+        if table_batch_committed(self.table, batch_id):
             return
         self.table.merge(batch, batch_version(batch_id))
 
