@@ -224,7 +224,7 @@ _WHOLE_OK = "regexp_full_match({c}, '-?[0-9]{{1,9}}(\\.0)?')"
 _FLAG_OK = "{c} in ('SI', 'NO')"
 
 
-def _bad_sql(kind: str, c: str) -> str:
+def type_failure_sql(kind: str, c: str) -> str:
     if kind == "date":
         return _DATE_BAD.format(c=c)
     ok = {"month": _MONTH_OK, "whole": _WHOLE_OK, "flag": _FLAG_OK}[kind].format(c=c)
@@ -233,7 +233,7 @@ def _bad_sql(kind: str, c: str) -> str:
 
 _TYPE_SQL = "\nunion all\n".join(
     f"select 'type' as layer, '{t}' as table_name, '{c}' as column_name, null::varchar as item, "
-    f"count(*) filter (where {_bad_sql(k, c)}) as n_rows from {t}"
+    f"count(*) filter (where {type_failure_sql(k, c)}) as n_rows from {t}"
     for t, c, k in TEXT_TYPES
 )
 _ORPHAN_SQL = "\nunion all\n".join(
@@ -257,7 +257,7 @@ INTEGRITY_AUDIT_SQL = (
 
 _CV_TYPE = "\nunion all\n".join(
     f"select '{t}' as table_name, 'type' as rule, '{c}' as column_name, "
-    f"count(*) filter (where {_bad_sql(k, c)}) as n_rows from {t}"
+    f"count(*) filter (where {type_failure_sql(k, c)}) as n_rows from {t}"
     for t, c, k in TEXT_TYPES
 )
 _CV_PK = "\nunion all\n".join(
@@ -286,7 +286,7 @@ def _schema_audit_sql() -> str:
 
     names = ", ".join(f"'{t}'" for t in FARM_TABLES)
     bad = "\nunion all\n".join(
-        f"select '{t}' as table_name, '{c}' as column_name, cast(count(*) filter (where {_bad_sql(k, c)}) as bigint)"
+        f"select '{t}' as table_name, '{c}' as column_name, cast(count(*) filter (where {type_failure_sql(k, c)}) as bigint)"
         f" as n_bad from {t}"
         for t, c, k in TEXT_TYPES
     )
