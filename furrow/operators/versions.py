@@ -1,8 +1,9 @@
 """Latest-version selection for tables exported repeatedly (ledger entries, invoice lines).
 
-``latest_versions`` keeps, per key, the row with the greatest version timestamp. It is one hash aggregate with
-``max_by`` over a struct of all columns: partial aggregation collapses repeats map-side, there is no sort, and the
-result does not depend on partitioning because rows equal in (key, timestamp) are equal in every column.
+``latest_versions`` keeps, per key, the row with the greatest version timestamp. It is one aggregate with ``max_by``
+over a struct of all columns: partial aggregation collapses repeats map-side before the shuffle, Spark runs it
+sort-based (so it spills rather than failing on wide rows), and the result does not depend on partitioning because
+rows equal in (key, timestamp) are equal in every column.
 """
 
 from __future__ import annotations
