@@ -198,11 +198,11 @@ from loans l left join k
 
 PSEUDONYMIZE_BANKS_SQL = """
 with f as (
-  select bank, 0 as src, row_number() over (order by loan_id, bank) as pos from loans where trim(bank) <> ''
+  select bank, 0 as src, row_number() over (order by loan_id nulls first, bank) as pos from loans where trim(bank) <> ''
   union all
-  select bank, 1, row_number() over (order by loan_id, due_date, bank) from instalments where trim(bank) <> ''
+  select bank, 1, row_number() over (order by loan_id nulls first, due_date nulls first, bank) from instalments where trim(bank) <> ''
   union all
-  select bank, 2, row_number() over (order by employee_id, bank) from employees where trim(bank) <> ''),
+  select bank, 2, row_number() over (order by employee_id nulls first, bank) from employees where trim(bank) <> ''),
 b as (select bank, min((src, pos)) as first_seen from f group by bank),
 k as (select bank, row_number() over (order by first_seen) as k from b)
 select bank, cast(k as bigint) as k,

@@ -113,3 +113,17 @@ def test_anonymize_dataset_writes_all_tables_and_fails_on_missing_column(spark,
         assert "employees.bank_account" in str(e)
     else:
         raise AssertionError("a missing policy column must fail")
+
+
+def test_bank_order_with_missing_dates_matches_sql(spark):
+    from tests.support import collect, duck
+
+    loans = table(spark, "loans", [dict(loan_id="L1", bank="B2")])
+    inst = table(spark, "instalments", [dict(loan_id="L1", due_date=dt.date(2026, 1, 1), bank="B4"),
+                                        dict(loan_id="L1", due_date=None, bank="B3")])
+    emp = table(spark, "employees", [dict(employee_id=None, bank="B5"), dict(employee_id="E1", bank="B1")])
+    got = privacy.bank_labels([(loans, ["loan_id", "bank"]), (inst, ["loan_id", "due_date", "bank"]),
+                               (emp, ["employee_id", "bank"])])
+    exp = duck(privacy.PSEUDONYMIZE_BANKS_SQL, {"loans": loans, "instalments": inst, "employees": emp})
+    assert collect(got) == exp
+    assert [r["bank"] for r in got.orderBy("k").collect()] == ["B2", "B3", "B4", "B5", "B1"]
