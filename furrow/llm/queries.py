@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import substrings
+from furrow.llm import simhash, substrings
 from furrow.sources.tables import read_table
 
 
@@ -13,3 +13,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words left in each document once passages of 20 words seen earlier are cut out; the text as a SHA-256."""
     out = substrings.remove_repeated_passages(read_table(spark, root, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates that it belongs to."""
+    out = simhash.near_duplicates(read_table(spark, root, "documents"))
+    return out.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
