@@ -29,13 +29,15 @@ _CHUNK = 1 << 20
 class Words:
     """Words of a batch of texts, each followed by one space in ``blob``.
 
-    Word w is ``blob[starts[w]:ends[w]]``; text d has the words ``first[d]`` to ``first[d + 1]``.
+    Word w is ``blob[starts[w]:ends[w]]``; text d has the words ``first[d]`` to ``first[d + 1]``. ``origin`` is the byte
+    at which a word starts in its text.
     """
 
     blob: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    origin: np.ndarray
 
     def joined(self, a: int, b: int) -> tuple[int, int]:
         """Where in ``blob`` the words a to b (exclusive) stand, joined by single spaces."""
@@ -68,7 +70,8 @@ def split_words(column: pa.Array, kind: np.ndarray, lower: bool) -> Words:
     blob[np.arange(len(word)) + word] = data[inside]
     lengths = np.bincount(word, minlength=len(starts))
     ends = np.cumsum(lengths + 1) - 1
-    return Words(blob, ends - lengths, ends, np.searchsorted(starts, offsets))
+    first = np.searchsorted(starts, offsets)
+    return Words(blob, ends - lengths, ends, first, starts - np.repeat(offsets[:-1], np.diff(first)))
 
 
 @lru_cache(maxsize=2)
