@@ -7,7 +7,7 @@ benchmark items, and matches are mapped back to the bytes of its own text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.text import PLAIN, slices, split_words, word_hashes
+from furrow.llm.text import PLAIN, slices, split_words, texts_of, word_hashes
 
 WINDOW = 13
 # Text of one automaton. A larger benchmark is split, and each part reads the documents in turn.
@@ -62,8 +62,8 @@ def _scan(items, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _Automaton(items.value, window)
         for whole in batches:
-            for batch in slices(whole, "text"):
-                words = split_words(batch.column("text"), PLAIN, lower=True)
+            for batch in slices(whole, "row.text"):
+                words = split_words(texts_of(batch, "row.text"), PLAIN, lower=True)
                 spans, found = batch.column("words").to_pylist(), batch.column("items").to_pylist()
                 matched: dict[int, list[tuple[int, int]]] = {}
                 for a, b, names in automaton.matches(word_hashes(words), words.first):
@@ -87,15 +87,15 @@ def _scan(items, window: int):
                 span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
                 found = [[x for x in names if x is not None] for names in found]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(words.first)), pa.array(spans, span), pa.array(passages, span), pa.array(found, pa.list_(pa.string()))],
-                    ["doc_id", "text", "n_words", "words", "passages", "items"],
+                    [batch.column("row"), pa.array(np.diff(words.first)), pa.array(spans, span), pa.array(passages, span), pa.array(found, pa.list_(pa.string()))],
+                    ["row", "n_words", "words", "passages", "items"],
                 )
 
     return run
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_automaton_bytes: int = MAX_AUTOMATON_BYTES) -> DataFrame:
-    """(doc_id, text, n_words, n_hit, items, passages, contaminated), one row per document.
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_automaton_bytes: int = MAX_AUTOMATON_BYTES, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """The columns ``keep`` (``text`` among them), n_words, n_hit, items, passages and contaminated, for each document.
 
     ``n_hit`` words lie in ``window`` consecutive words of a benchmark item (the whole item, if it is shorter).
     ``items`` lists the item_ids as sorted strings, and ``passages`` the matched stretches as UTF-8 byte offsets into
@@ -107,7 +107,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_automaton_bytes
     span = "array<struct<start: bigint, stop: bigint>>"
     out = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text"), F.lit(0).cast("long").alias("n_words"),
+        F.struct(*keep).alias("row"), F.lit(0).cast("long").alias("n_words"),
         F.array().cast(span).alias("words"), F.array().cast(span).alias("passages"), F.array().cast("array<string>").alias("items"),
     )
     for part in range(parts):
@@ -116,4 +116,4 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         out = out.mapInArrow(_scan(sent, window), out.schema)
     hit = F.aggregate("words", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     out = out.withColumn("n_hit", hit).withColumn("items", F.array_sort("items"))
-    return out.select("doc_id", "text", "n_words", "n_hit", "items", "passages", ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+    return out.select("row.*", "n_words", "n_hit", "items", "passages", ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))

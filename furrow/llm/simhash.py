@@ -44,18 +44,19 @@ def _fingerprints(shingle: int, seed: int = 42):
                     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
                     out[full] = np.add.reduceat(bits, (np.cumsum(count) - count)[full], axis=0, dtype=np.int64)
                 prints = np.packbits(2 * out > count[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints)], ["doc_id", "print"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(prints)], ["doc_id", "text_hash", "print"])
 
     return run
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, print): the SimHash of each text's ``shingle``-word pieces as a signed 64-bit number.
+    """(doc_id, text_hash, print): the SimHash of each text's ``shingle``-word pieces as a signed 64-bit number.
 
     Words are split at ASCII white space after lower-casing A-Z. A text with fewer words is one piece; without words
     (null, empty) its fingerprint is 0.
     """
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_fingerprints(shingle), "doc_id long, print long")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return texts.mapInArrow(_fingerprints(shingle), "doc_id long, text_hash long, print long")
 
 
 def _flips(radius: int, width: int) -> dict[int, np.ndarray]:
@@ -138,11 +139,11 @@ def link_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, print, component_id): each document's fingerprint and the smallest doc_id that links lead to.
+    """(doc_id, print, component_id, text_hash): a document's fingerprint and the smallest doc_id that links lead to.
 
     Documents link if their fingerprints differ in at most ``max_bits`` bits (an even number); texts without words have
     fingerprint 0 and link like any other. Equal fingerprints are compared once, whatever their number. Each input row
-    gives one row. A row without doc_id gets a component like the others but never names one; a component of such rows
+    gives one row; rows that share a doc_id are one document, which links all its texts. A row without doc_id gets a component like the others but never names one; a component of such rows
     alone is null.
     """
     prints = fingerprints(documents, shingle).checkpoint()
@@ -154,4 +155,4 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
     parts = smallest_reachable(links)
     found = nodes.join(parts, "node", "left").select("print", "named", "node", F.coalesce("component", "node").alias("part"))
     names = found.where("named").groupBy("part").agg(F.min("node").alias("component_id"))
-    return prints.join(found.join(names, "part", "left").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    return prints.join(found.join(names, "part", "left").select("print", "component_id"), "print").select("doc_id", "print", "component_id", "text_hash")

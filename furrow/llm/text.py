@@ -116,9 +116,15 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
+    """A column, or the field of a struct column as in ``row.text``."""
+    name, _, field = column.partition(".")
+    return pc.struct_field(batch.column(name), field) if field else batch.column(name)
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20):
     """Parts of a batch with about ``most_bytes`` of text each, so that work arrays stay small beside long texts."""
-    _, offsets = text_bytes(batch.column(column))
+    _, offsets = text_bytes(texts_of(batch, column))
     i = 0
     while i < len(batch):
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + most_bytes, "right")) - 1)

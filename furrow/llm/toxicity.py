@@ -7,13 +7,14 @@ voters repeat each other. Its posterior labels train a linear classifier, which
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from furrow.llm.text import PLAIN, Words, slices, split_words, word_hashes
 
@@ -129,8 +130,8 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, text, score) for whole texts; a null or empty text has only the bias as evidence."""
+    def score(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """The columns ``keep`` and ``score``, for whole texts; a null or empty text has only the bias as evidence."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
@@ -140,9 +141,10 @@ class ToxicityModel:
                     doc, at = pairs // max(len(self.terms), 1), pairs % max(len(self.terms), 1)
                     odds = self.bias + np.bincount(doc, self.weights[at], minlength=len(batch))
                     score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(score)], ["doc_id", "text", "score"])
+                    yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score)], ["row", "score"])
 
-        return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, text string, score double")
+        rows = documents.select(F.struct(*keep).alias("row"), "text")
+        return rows.mapInArrow(run, StructType([rows.schema["row"], StructField("score", DoubleType())])).select("row.*", "score")
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_terms: int = MAX_TERMS) -> ToxicityModel:

@@ -42,7 +42,7 @@ def test_matches_brute_force(spark):
     prints = {i: fingerprint(t) for i, t in rows}
     part = components(prints, 4)
     want = sorted((i, signed(prints[i]), part[i]) for i in [*prints, 40])
-    assert sorted(map(tuple, near_duplicates(df).collect())) == want
+    assert sorted(tuple(r)[:3] for r in near_duplicates(df).collect()) == want
     assert len(set(part.values())) < len(part) - 5
 
 
