@@ -13,6 +13,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Every rule's match holds one of these, so most texts are done after a few plain searches.
+GATES = ("licen", "copyright", "rights reserved", "cc", "creative", "permission", "bsd", "public domain", "confidential", "unauthori", "redistribution")
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 # Phrases that always count, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -89,14 +93,6 @@ def rules() -> list[tuple[str, str, str, int]]:
     return out
 
 
-def plain_words(text: str) -> Column:
-    """The text as `` word word ... `` with one space around each word; no words: one space."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    spaced = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++", " ")
-    words = F.trim(F.translate(spaced, upper, upper.lower()))
-    return F.when(words == "", " ").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
-
-
 def _spaces(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
@@ -124,12 +120,16 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = BASE_PHRASES)
     rule = "struct<regex: string, label: string, priority: int>"
     found = F.filter(F.flatten(F.transform(F.filter(by_keyword, lambda k: F.contains(text, k["keyword"])), lambda k: k["rules"])), lambda r: F.regexp_like(text, r["regex"]))
 
-    out = documents.select(F.col("doc_id").cast("long").alias("doc_id"), plain_words("text").alias("words"))
-    out = out.withColumn("n_words", F.greatest(_spaces(text) - 1, F.lit(0).cast("long")))
+    plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++", " "))
+    out = documents.select(F.col("doc_id").cast("long").alias("doc_id"), plain.alias("plain"))
+    out = out.withColumn("n_words", F.when(F.col("plain") == "", F.lit(0).cast("long")).otherwise(_spaces(F.col("plain")) + 1))
+    out = out.withColumn("lower", F.lower("plain"))  # also changes letters beyond A-Z, which can only open the gate wider
     gate = F.lit(False)
-    for k in keywords:
-        gate = gate | F.contains(text, F.lit(k))
-    out = out.withColumn("found", F.when(gate, found).otherwise(F.array().cast(f"array<{rule}>")))
+    for k in (*GATES, *phrases):
+        gate = gate | F.contains(F.col("lower"), F.lit(k))
+    words = F.concat(F.lit(" "), F.translate("plain", _UPPER, _UPPER.lower()), F.lit(" "))
+    out = out.withColumn("gate", gate).select("doc_id", "n_words", "gate", F.when(F.col("gate"), words).otherwise(" ").alias("words"))
+    out = out.withColumn("found", F.when(F.col("gate"), found).otherwise(F.array().cast(f"array<{rule}>")))
 
     # Marks around each match cut the text into pieces; every second piece is a match, and lengths add up to places.
     spans = F.expr(

@@ -1,8 +1,8 @@
-"""Toxicity scores from many weak voters and no hand labels in the final fit.
+"""Toxicity scores from many weak voters.
 
 Voters look for words: some lexicons are written by hand, others are mined from a bounded sample of labelled rows. A
-generative model then estimates, from how the voters agree on the sample, how often each is right and how strongly
-voters repeat each other. Its posterior labels train a linear classifier, which scores whole texts.
+generative model then estimates, from how voters and labels agree on the sample, how often each is right and how
+strongly they repeat each other. Its posterior labels train a linear classifier, which scores whole texts.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.nd
     """Posterior probability of label 1 for each row of 0/1 ``votes``, from a first guess ``start``.
 
     Expectation-maximisation over each voter's hit rate in both classes. A voter that repeats others within a class
-    counts for less: its evidence is divided by one plus the sum of its squared correlations with them.
+    counts for less, by the sum of its squared correlations with them.
     """
     p = start.astype(float)
     for _ in range(rounds):
@@ -111,17 +111,22 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.nd
     return p
 
 
-def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels by accelerated gradient steps."""
+def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels by accelerated gradient steps.
+
+    Terms are first scaled by their log ratio between the classes, so that rare but telling ones keep their weight.
+    """
+    ratio = np.log((x.T @ y + 0.5) / (y.sum() + 1)) - np.log((x.T @ (1 - y) + 0.5) / ((1 - y).sum() + 1))
+    x = x * ratio.astype(np.float32)
     w, b = np.zeros(x.shape[1], np.float32), np.float32(0)
     v, vb = w, b
-    rate = 4 / (float((x.sum(1) + 1).max()) + 4 * penalty)
+    rate = 4 / (float((x * x).sum(1).mean()) + 1 + 4 * penalty)
     for k in range(steps):
         off = (1 / (1 + np.exp(-(x @ v + vb))) - y).astype(np.float32)
         new, new_b = v - rate * (x.T @ off / len(y) + penalty * v), vb - rate * off.mean()
         v, vb = new + k / (k + 3) * (new - w), new_b + k / (k + 3) * (new_b - b)
         w, b = new, new_b
-    return w, float(b)
+    return w * ratio, float(b)
 
 
 @dataclass
@@ -177,7 +182,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
         x[i, r.held] = 1
     groups = [np.isin(terms, own) for own in written]
     groups += [np.isin(terms, mined) & (terms % np.uint64(_MINED_VOTERS) == np.uint64(k)) for k in range(_MINED_VOTERS)]
-    votes = np.stack([x[:, g].any(1) for g in groups], 1).astype(float)
+    # Whoever set the labels is one more voter.
+    votes = np.stack([*[x[:, g].any(1) for g in groups], toxic > 0], 1).astype(float)
     p = label_model(votes, 0.1 + 0.8 * toxic)
     weights, bias = _fit_linear(x, p.astype(np.float32))
     return ToxicityModel(terms, weights.astype(float), bias)

@@ -1,7 +1,7 @@
 import random
 import re
 
-from furrow.llm.licenses import BASE_PHRASES, rules, scan_licenses
+from furrow.llm.licenses import BASE_PHRASES, GATES, rules, scan_licenses
 
 
 def brute(text):
@@ -38,4 +38,5 @@ def test_matches_brute_force(spark):
 
 def test_rules_and_empty_table(spark):
     assert len(rules()) > 200 and all(re.compile(e) for _, _, e, _ in rules())
+    assert all(any(g in e.replace("(?:", "") for g in GATES) for _, _, e, _ in rules())
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
