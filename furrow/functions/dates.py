@@ -44,8 +44,8 @@ def period_start(c: Column) -> Column:
 
 
 def whole_number(c: Column) -> Column:
-    """An integer written as digits, optionally followed by '.0'; anything else is NULL."""
-    return F.when(c.rlike(r"^-?[0-9]{1,9}(\.0)?$"), F.regexp_replace(c, r"\.0$", "").cast("int"))
+    """An integer written as digits, optionally followed by '.0'; anything else, or one too large for int, is NULL."""
+    return F.when(c.rlike(r"^-?[0-9]+(\.0)?$"), F.regexp_replace(c, r"\.0$", "").try_cast("int"))
 
 
 def si_no(c: Column) -> Column:

@@ -17,7 +17,7 @@ from furrow.operators import (
 )
 from furrow.plans import anonymize, consolidate, forecast, payment_model, scorecard
 from furrow.session import work_dir
-from furrow.sources import csv_io, jdbc, landing
+from furrow.sources import csv_io, jdbc, landing, sheets
 from furrow.streaming import boards
 from furrow.streaming.sources import export_stream
 from furrow.streaming.upserts import LatestVersionTable, LedgerUpsert
@@ -360,6 +360,18 @@ def full_refresh_load(spark, root, target=None):
     return landing.full_refresh_load(spark, root, target or work_dir(spark, "published"))
 
 
+def import_movement_sheet(spark, root, target=None):
+    """Hand-entered movements from the spreadsheet's own export; rows that cannot be read go to a quarantine."""
+    sheet = Tables(spark, root).sheet_movements
+    return sheets.import_sheet(sheet, sheets.MOVEMENTS, target or work_dir(spark, "movement_sheet"), "sheet_movements")
+
+
+def import_task_sheet(spark, root, target=None):
+    """Field tasks from the spreadsheet's own export, exact repeats once."""
+    sheet = Tables(spark, root).sheet_tasks.distinct()
+    return sheets.import_sheet(sheet, sheets.TASKS, target or work_dir(spark, "task_sheet"), "sheet_tasks")
+
+
 def database_append(spark, root):
     """Append the validated farm tables to the database named by the FURROW_JDBC_* environment settings."""
     url, props, prefix = jdbc.settings_from_env()
@@ -372,8 +384,8 @@ PRIVACY_TABLES = ("employees", "misc_entries", "invoice_lines", "loans", "instal
 
 
 def anonymize_dataset(spark, root, target=None, secret=None):
-    """Write all farm tables pseudonymised under a new folder; returns the policy report."""
-    tables = _farm_tables(spark, root, PRIVACY_TABLES)
+    """Write all farm tables, masked or not, under a new folder; returns the policy report."""
+    tables = _farm_tables(spark, root)
     return anonymize.anonymize_dataset(spark, tables, target or work_dir(spark, "anonymized"), _secret(secret))
 
 
@@ -408,8 +420,9 @@ def mask_digits(spark, root, secret=None):
 
 
 def _ledger_upsert(spark, root, target, checkpoint):
-    up = LedgerUpsert(spark, target or work_dir(spark, "current_ledger"))
-    up.run(export_stream(spark, root, "ledger_entries"), checkpoint or work_dir(spark, "current_ledger_checkpoint"))
+    target = target or work_dir(spark, "current_ledger")
+    up = LedgerUpsert(spark, target)
+    up.run(export_stream(spark, root, "ledger_entries"), checkpoint or f"{target}/_checkpoint")
     return up
 
 
@@ -425,35 +438,39 @@ def monthly_totals_upsert(spark, root, target=None, checkpoint=None):
 
 def invoice_upsert(spark, root, target=None, checkpoint=None):
     """Merge invoice-line exports into the current invoice table (latest version per line)."""
+    target = target or work_dir(spark, "current_invoices")
     table = LatestVersionTable(
-        spark, target or work_dir(spark, "current_invoices"), "line_id", "updated_at", "invoice_lines",
+        spark, target, "line_id", "updated_at", "invoice_lines",
         part=F.year("invoice_date"),
     )
-    table.run(export_stream(spark, root, "invoice_lines"), checkpoint or work_dir(spark, "current_invoices_checkpoint"))
+    table.run(export_stream(spark, root, "invoice_lines"), checkpoint or f"{target}/_checkpoint")
     return table.current()
 
 
 def streaming_cash_board(spark, root, year=YEAR, scenario="base", target=None, checkpoint=None):
     """The cash board kept current from a stream of ledger exports, late rows included."""
+    target = target or work_dir(spark, "cash_board")
     return boards.streaming_cash_board(
         spark, export_stream(spark, root, "ledger_entries"), year, scenario,
-        target or work_dir(spark, "cash_board"), checkpoint or work_dir(spark, "cash_board_checkpoint"),
+        target, checkpoint or f"{target}/_checkpoint",
     )
 
 
 def streaming_invoice_status(spark, root, target=None, checkpoint=None):
     """Current payment status of every invoice line from a stream of line versions."""
+    target = target or work_dir(spark, "invoice_status")
     return boards.streaming_invoice_status(
         spark, export_stream(spark, root, "invoice_lines"),
-        target or work_dir(spark, "invoice_status"), checkpoint or work_dir(spark, "invoice_status_checkpoint"),
+        target, checkpoint or f"{target}/_checkpoint",
     )
 
 
 def late_entry_alerts(spark, root, target=None, checkpoint=None):
     """One alert per late ledger row from a stream of exports, emitted once."""
+    target = target or work_dir(spark, "late_alerts")
     return boards.late_entry_alerts(
         spark, export_stream(spark, root, "ledger_entries"),
-        target or work_dir(spark, "late_alerts"), checkpoint or work_dir(spark, "late_alerts_checkpoint"),
+        target, checkpoint or f"{target}/_checkpoint",
     )
 
 

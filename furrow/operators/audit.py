@@ -220,7 +220,7 @@ _DATE_BAD = ("({c} is not null and {c} <> '' and not (regexp_full_match({c}, '[0
 _MONTH_OK = ("((regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}') and substr({c}, 6, 2)::int between 1 and 12) "
              "or (regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{4}}') and substr({c}, 1, 2)::int between 1 and 12) "
              "or (regexp_full_match({c}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') and try_strptime({c}, '%Y/%m/%d') is not null))")
-_WHOLE_OK = "regexp_full_match({c}, '-?[0-9]{{1,9}}(\\.0)?')"
+_WHOLE_OK = "regexp_full_match({c}, '-?[0-9]+(\\.0)?')"
 _FLAG_OK = "{c} in ('SI', 'NO')"
 
 

@@ -149,7 +149,11 @@ aggregate(
         'principal', cast({prin} as decimal(18,2)))))),
   acc -> acc.rows)
 """
-_INTEREST = "cast(round(acc.bal * annual_rate_pct * months_between / 1200, 2) as decimal(18,2))"
+# Cents x thousandths of a percent x months, divided once: a decimal quotient would be rounded twice.
+_INTEREST = (
+    "cast(((2 * cast(acc.bal * 100 as decimal(20,0)) * cast(annual_rate_pct * 1000 as decimal(9,0)) * months_between"
+    " + 1200000) div 2400000) * 0.01BD as decimal(18,2))"
+)
 _PRINCIPAL = """(case
   when j = n_instalments then acc.bal
   when schedule_shape = 'equal_principal' then
@@ -218,11 +222,13 @@ def debt_projection(instalments: DataFrame, loans: DataFrame, as_of: dt.date) ->
 
 # Present value of a loan's flows at annual rate i: disbursement at t = 0 plus each cash out, discounted by
 # (1 + i)^(days / 365). Bisection on (-0.99, 100) runs inside the JVM over the loan's own flow array; 100 halvings
-# shrink the interval below double precision.
+# shrink the interval below double precision. If the ends have no change of sign between them, as with cash outs before
+# the disbursement, the search starts from the lowest of 400 steps in 1 + i (2.3% each) that has one.
+_STEP = "(0.01d * pow(10100d, {k} / 400d) - 1)"
 _NPV = "(disbursed - aggregate(flows, 0d, (s, f) -> s + f.amt / pow(1 + {i}, f.t)))"
 _IRR_SQL = """
-aggregate(sequence(1, 100), named_struct('lo', -0.99d, 'hi', 100d),
-  (acc, k) -> case when {npv_mid} > 0
+aggregate(sequence(1, 100), named_struct('lo', from_rate, 'hi', to_rate),
+  (acc, k) -> case when {npv_mid} * rising > 0
                    then named_struct('lo', acc.lo, 'hi', (acc.lo + acc.hi) / 2)
                    else named_struct('lo', (acc.lo + acc.hi) / 2, 'hi', acc.hi) end,
   acc -> (acc.lo + acc.hi) / 2)
@@ -233,7 +239,8 @@ def loan_effective_rate(loans: DataFrame, instalments: DataFrame) -> DataFrame:
     """Effective annual cost of each disbursed loan from its disbursement and stored cash outs (an IRR).
 
     Present value increases with the rate when every cash out is positive, so a bisection over (-0.99, 100) finds
-    the root; NULL when there is no sign change there or no usable instalment. Exact repeated rows count once.
+    the root. With several roots and no sign change between the ends, the lowest one found is returned; NULL when
+    there is none or no usable instalment. Exact repeated rows count once.
     """
     disbursed = (
         loans.where(
@@ -258,7 +265,14 @@ def loan_effective_rate(loans: DataFrame, instalments: DataFrame) -> DataFrame:
     npv_lo = _NPV.format(i="-0.99d")
     npv_hi = _NPV.format(i="100d")
     npv_mid = _NPV.format(i="((acc.lo + acc.hi) / 2)")
-    has_root = F.expr(f"flows is not null and size(flows) > 0 and {npv_lo} < 0 and {npv_hi} > 0")
+    plain = f"{npv_lo} < 0 and {npv_hi} > 0"
+    at = lambda k: _NPV.format(i=_STEP.format(k=k))
+    change = f"element_at(filter(sequence(0, 399), k -> signum({at('k')}) * signum({at('(k + 1)')}) < 0), 1)"
+    d = d.withColumn("step", F.expr(f"case when flows is null or size(flows) = 0 then null when {plain} then -1 else try_{change} end"))
+    d = d.withColumn("from_rate", F.expr(f"case when step < 0 then -0.99d else {_STEP.format(k='step')} end"))
+    d = d.withColumn("to_rate", F.expr(f"case when step < 0 then 100d else {_STEP.format(k='(step + 1)')} end"))
+    d = d.withColumn("rising", F.expr(f"signum({_NPV.format(i='to_rate')})"))
+    has_root = F.col("step").isNotNull()
     irr = F.expr(_IRR_SQL.format(npv_mid=npv_mid))
     return d.select(
         "loan_id",

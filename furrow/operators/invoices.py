@@ -123,11 +123,10 @@ def supplier_concentration(lines: DataFrame, cycles: DataFrame, year: int) -> Da
     Herfindahl index (sum of squared shares; 1 means a single supplier).
 
     One more aggregate over the per-(farm, supplier) spend, a small table. Only suppliers with a positive spend
-    count. Shares come from exact decimal sums (sum of squared spends over the squared total), so the result does
-    not depend on the order rows are added in.
+    count. The index is the sum of squared spends over the squared total.
     """
     sp = supplier_spend(lines, cycles, year).where(F.col("spend") > 0)
-    spend = F.col("spend").cast("decimal(20,2)")
+    spend = F.col("spend").cast("double")
     agg = sp.groupBy("farm_id").agg(
         money(F.sum("spend")).alias("total_spend"),
         F.count("*").alias("n_suppliers"),

@@ -20,6 +20,7 @@ from furrow.operators.versions import latest_versions
 
 PART = "store_part"
 NULL_PART = "__null__"
+STREAM = "stream"  # entry of ``extra`` that names the stream whose batches the table takes
 
 
 class PartitionedLatestTable:
@@ -63,7 +64,7 @@ class PartitionedLatestTable:
         rec = self.spark.createDataFrame([(version, parts, extra or {})], self._SCHEMA)
         rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version}")
 
-    def merge(self, batch: DataFrame, version: str, derive=None) -> tuple[DataFrame, DataFrame | None]:
+    def merge(self, batch: DataFrame, version: str, derive=None, stream: str | None = None) -> tuple[DataFrame, DataFrame | None]:
         """Merge ``batch`` as ``version``; returns (rows that changed, rows they replaced).
 
         ``derive(changed, replaced, extra) -> extra`` may write derived tables (given the previous extra folders)
@@ -101,5 +102,7 @@ class PartitionedLatestTable:
         for r in written:
             new_parts[str(r[PART])] = f"{out}/{PART}={r[PART]}"
         new_extra = derive(changed, replaced, extra) if derive else extra
+        if stream or STREAM in extra:
+            new_extra = {**new_extra, STREAM: stream or extra[STREAM]}
         self.commit(version, new_parts, new_extra)
         return changed, replaced

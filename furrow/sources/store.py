@@ -58,6 +58,12 @@ class VersionedStore:
             return None
         return row[0] if row else None
 
+    def note(self, version: str | None) -> str | None:
+        """The note that a version was committed with."""
+        if version is None:
+            return None
+        return self.spark.read.schema("version string, note string").json(f"{self.root}/_commits/{version}").first()["note"]
+
     def read(self, table: str, version: str | None = None, leaf: str | None = None) -> DataFrame | None:
         """The table at ``version`` (default: current); ``leaf`` names a partition folder to read alone."""
         v = version or self.current()

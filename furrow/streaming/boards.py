@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from furrow.functions.labels import scenario_is
 from furrow.operators.ledger import board_sums, board_from_sums
 from furrow.operators.timeliness import days_late, is_late
 from furrow.sources.store import VersionedStore, batch_version
-from furrow.streaming.upserts import LatestVersionTable, batch_committed
+from furrow.streaming.upserts import ForeignStream, LatestVersionTable, batch_committed, stream_id
 
 
 def streaming_cash_board(
@@ -26,11 +27,12 @@ def streaming_cash_board(
     sums = rows.groupBy("farm_id", "period").agg(*board_sums())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(store, batch_id):
+        own = stream_id(spark, checkpoint)
+        if batch_committed(store, batch_id, own):
             return
         v = batch_version(batch_id)
         store.write("cash_board", board_from_sums(batch), v)
-        store.commit(v, "cash_board")
+        store.commit(v, own)
 
     q = (
         sums.writeStream.outputMode("complete")
@@ -43,11 +45,21 @@ def streaming_cash_board(
     return store.read("cash_board")
 
 
+def _exists(read, path: str) -> bool:
+    try:
+        read(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def late_entry_alerts(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """One alert per distinct late ledger row, emitted once even across restarts (exactly-once file sink).
 
     Late rows are filtered first, so the de-duplication state holds only late (entry_id, recorded_at) keys.
     """
+    if _exists(spark.read.parquet, target) and not _exists(spark.read.text, f"{checkpoint}/metadata"):
+        raise ForeignStream("alerts were written here from another checkpoint; resume with that one")
     alerts = (
         stream.where(is_late())
         .select("entry_id", "farm_id", "period", "recorded_at", "amount", days_late().cast("int").alias("days_late"))

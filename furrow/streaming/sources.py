@@ -17,10 +17,10 @@ def export_stream(
 ) -> DataFrame:
     """A stream of rows from Parquet files of ``table`` arriving in ``folder`` (declared schema, no inference).
 
-    ``pattern`` filters file names (default ``<table>.parquet`` plus any ``<table>-*.parquet`` batches).
+    ``pattern`` names files or folders of part files in ``folder`` (default ``<table>*.parquet``: the table itself and
+    any ``<table>-*.parquet`` batches).
     """
     reader = spark.readStream.schema(StructType.fromDDL(DECLARED[table]))
-    reader = reader.option("pathGlobFilter", pattern or f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or f'{table}*.parquet'}")

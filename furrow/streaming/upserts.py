@@ -2,7 +2,8 @@
 
 Each micro-batch is merged into a versioned store (``furrow.sources.store``) and committed under the batch number.
 The stream's checkpoint records which batches are done; a batch replayed after a stop finds its own commit and is
-skipped, and one that stopped before committing is simply rewritten. Merging keeps the greatest version per key,
+skipped, and one that stopped before committing is simply rewritten. Every commit also names its stream, since batch
+numbers start again in a new checkpoint: a table refuses batches of any other stream than its own. Merging keeps the greatest version per key,
 which is order-free and idempotent, so any split of the input into batches gives the same tables.
 """
 
@@ -12,13 +13,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.money import money
-from furrow.sources.partitioned import PART, PartitionedLatestTable
+from furrow.sources.partitioned import PART, STREAM, PartitionedLatestTable
 from furrow.sources.store import VersionedStore, batch_of, batch_version
 
 TOTAL_KEYS = ["farm_id", "fiscal_year", "period", "direction", "view_name", "scenario"]
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+class ForeignStream(RuntimeError):
+    """The checkpoint does not belong to the table's stream, so its batch numbers mean nothing here."""
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that Structured Streaming keeps in a checkpoint folder."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+
+
+def same_stream(known: str | None, own: str | None) -> None:
+    if known and own and known != own:
+        raise ForeignStream("this table was filled from another checkpoint; resume with that one")
+
+
+def _run(stream: DataFrame, merge, checkpoint: str) -> None:
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id, stream_id(batch.sparkSession, checkpoint))
+
     q = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -28,15 +46,17 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def table_batch_committed(table: PartitionedLatestTable, batch_id: int) -> bool:
+def table_batch_committed(table: PartitionedLatestTable, batch_id: int, stream: str | None = None) -> bool:
     """True when this batch (or a later one) is already committed to ``table``."""
-    v = table.current()[0]
+    v, _, extra = table.state()
+    same_stream(extra.get(STREAM), stream)
     return v is not None and batch_of(v) >= batch_id
 
 
-def batch_committed(store: VersionedStore, batch_id: int) -> bool:
+def batch_committed(store: VersionedStore, batch_id: int, stream: str | None = None) -> bool:
     """True when this batch (or a later one) is already committed, as after a replay following a stop."""
     cur = store.current()
+    same_stream(store.note(cur), stream)
     return cur is not None and batch_of(cur) >= batch_id
 
 
@@ -104,8 +124,8 @@ class LedgerUpsert:
             spark, f"{self.root}/ledger", "entry_id", "recorded_at", F.col("fiscal_year")
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if table_batch_committed(self.ledger, batch_id):
+    def merge(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
+        if table_batch_committed(self.ledger, batch_id, stream):
             return
         v = batch_version(batch_id)
 
@@ -115,7 +135,7 @@ class LedgerUpsert:
             merge_totals(prev, changed, replaced).write.mode("errorifexists").parquet(path)
             return {"monthly_totals": path}
 
-        self.ledger.merge(batch, v, derive)
+        self.ledger.merge(batch, v, derive, stream)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
@@ -140,10 +160,10 @@ class LatestVersionTable:
             spark, f"{target_root.rstrip('/')}/{name}", key, version_col, part if part is not None else F.lit(None)
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if table_batch_committed(self.table, batch_id):
+    def merge(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
+        if table_batch_committed(self.table, batch_id, stream):
             return
-        self.table.merge(batch, batch_version(batch_id))
+        self.table.merge(batch, batch_version(batch_id), stream=stream)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
