@@ -139,9 +139,13 @@ def fit_languages(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> L
     Rows without text or language are ignored. If none are left, every text is ``und``.
     """
     known = documents.where("lang is not null and text is not null").select(F.col("doc_id").alias("id"), "lang", "text")
-    languages = max(1, known.select("lang").distinct().count())
+    ids = known.select("id", "lang").where("id is not null")
+    counts = ids.groupBy("lang").agg(F.count("*").alias("n"))
+    most = max(1, max_documents // max(1, counts.count()))
+    # A hash lets about twice as many through as are wanted, so the exact choice sorts few rows of any language.
+    near = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1_000_000)) * F.col("n") < 2_000_000 * (most + 10)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    picked = known.select("id", "lang").where("id is not null").withColumn("turn", turn).where(F.col("turn") <= max(1, max_documents // languages)).select("id", "lang").distinct()
+    picked = ids.join(counts, "lang").where(near).withColumn("turn", turn).where(F.col("turn") <= most).select("id", "lang").distinct()
     # ``picked`` has max_documents small rows at most; repeated rows of one document count once.
     sample = known.join(F.broadcast(picked), ["id", "lang"]).groupBy("id", "lang").agg(F.min("text").alias("text"))
     rows = sample.select("lang", "text").mapInArrow(_frequencies, "lang string, counts binary").collect()
