@@ -506,7 +506,7 @@ def forecast_backtest(spark, root, cutoff=AS_OF):
     return forecast.forecast_backtest(Tables(spark, root).ledger_entries, cutoff)
 
 
-def payment_delay_model(spark, root):
-    """Predicted days late and payment date of every unpaid invoice line."""
+def payment_delay_model(spark, root, as_of=AS_OF):
+    """Predicted days late and payment date of every invoice line unpaid on a date."""
     t = Tables(spark, root)
-    return payment_model.payment_delay_model(t.invoice_lines, t.crop_cycles)
+    return payment_model.payment_delay_model(t.invoice_lines, t.crop_cycles, as_of)

@@ -57,7 +57,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def person_clusters(employees: DataFrame) -> DataFrame:
     """Each employee id with its cluster (smallest id in the cluster) and the cluster's size."""
     nodes = employees.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
-    labels = connected_labels(nodes, identifier_edges(employees))
+    labels = connected_labels(nodes, identifier_edges(employees).checkpoint())
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "employee_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")

@@ -123,13 +123,17 @@ def anonymize_dataset(
     store.write("_unmasked_free_text", spark.createDataFrame(free, "table_name string, column_name string"), version)
     store.commit(version, "anonymize")
     parts = []
-    for t, c, rule in policy:
-        if t in tables and c in tables[t].columns:
-            parts.append(
-                tables[t].agg(F.count(F.col(c)).alias("n_values")).select(
-                    F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), "n_values"
+    for t, df in tables.items():
+        own = [(c, rule) for name, c, rule in policy if name == t and c in df.columns]
+        if own:  # one pass over each table counts all its columns
+            counts = df.agg(*[F.count(c).alias(c) for c, _ in own])
+            lines = [
+                F.struct(
+                    F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(c).alias("n_values")
                 )
-            )
+                for c, rule in own
+            ]
+            parts.append(counts.select(F.inline(F.array(*lines))))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -87,8 +87,8 @@ def forecast_backtest(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, shr
 
     The ``horizon`` months before ``cutoff`` are forecast from the history before them and compared with the
     series' own net flows (a month without rows counts as 0). Reports the mean absolute error, the bias, the error
-    of the naive forecast "same month one year earlier", and skill = 1 - mae / naive_mae (positive when the
-    forecast beats the naive one).
+    of the naive forecast "same month one year earlier", and skill (positive when the forecast beats the naive one).
+    ``naive_mae`` and ``skill`` use only months that have a value one year earlier, and are NULL without any.
     """
     start = dt.date(cutoff.year, cutoff.month, 1)
     test_start = _add_months(start, -horizon)
@@ -100,12 +100,13 @@ def forecast_backtest(ledger: DataFrame, cutoff: dt.date, horizon: int = 12, shr
         F.date_format(F.add_months(F.to_date(F.concat("period", F.lit("-01"))), 12), "yyyy-MM").alias("period"),
         F.col("actual").alias("naive"),
     )
-    j = j.join(last_year, [*SERIES, "period"], "left").withColumn("naive", F.coalesce(F.col("naive"), F.lit(0.0)))
+    j = j.join(last_year, [*SERIES, "period"], "left")
     err = F.col("forecast_net_flow") - F.col("actual")
     out = j.groupBy(*SERIES).agg(
         F.count("*").alias("n_months"),
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err).alias("bias"),
         F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+        F.avg(F.when(F.col("naive").isNotNull(), F.abs(err))).alias("_same"),
     )
-    return out.withColumn("skill", F.when(F.col("naive_mae") > 0, 1 - F.col("mae") / F.col("naive_mae")))
+    return out.withColumn("skill", F.when(F.col("naive_mae") > 0, 1 - F.col("_same") / F.col("naive_mae"))).drop("_same")

@@ -9,6 +9,8 @@ held-out mean absolute error against the global-mean baseline.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +62,16 @@ def predict(model: dict, rows: DataFrame) -> DataFrame:
     return p.withColumn("predicted_days_late", est)
 
 
-def payment_delay_model(lines: DataFrame, cycles: DataFrame | None = None, k: float = 5.0) -> DataFrame:
-    """Predicted days late and payment date of every current, unpaid, non-void line."""
-    model = fit(labelled(lines, cycles), k)
-    open_lines = _features(lines, cycles).where(F.col("paid_on").isNull())
-    p = predict(model, open_lines)
+def payment_delay_model(lines: DataFrame, cycles: DataFrame | None, as_of: dt.date, k: float = 5.0) -> DataFrame:
+    """Predicted days late and payment date of every current, unpaid, non-void line, as seen on ``as_of``.
+
+    Only payments before that day are learned from. A line still open then cannot have been paid earlier, so no
+    prediction lies before it.
+    """
+    known = _features(lines, cycles).checkpoint()
+    paid = known.where(F.col("paid_on") < F.lit(as_of)).withColumn("days_late", F.datediff("paid_on", "due_on").cast("double"))
+    p = predict(fit(paid, k), known.where(F.col("paid_on").isNull()))
+    p = p.withColumn("predicted_days_late", F.greatest("predicted_days_late", F.datediff(F.lit(as_of), "due_on").cast("double")))
     days = F.round(F.col("predicted_days_late"), 1)
     return p.select(
         "line_id",
