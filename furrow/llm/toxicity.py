@@ -32,6 +32,7 @@ LEXICONS = {
 }
 _MINED_VOTERS = 12
 _STEMS = (4, 5)
+_CHANCE = 1e-5  # that a word unrelated to toxicity is mined
 
 
 def _terms(words: Words) -> list[np.ndarray]:
@@ -167,7 +168,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     counts = sample.mapInArrow(_count_terms, "term long, seen long, hits long").groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("hits").alias("hits"))
     # Mostly toxic, even if two more documents without the label held it.
     strength = F.col("hits") * F.col("hits") / (F.col("seen") + 2)
-    mined = counts.where("term <> 0 and hits >= 3 and hits >= 0.7 * (seen + 1)").orderBy(strength.desc(), "term").limit(max_terms)
+    # Among very many rare words some stand in toxic documents only by chance: ask for more hits than chance would give.
+    share = picked.agg(F.avg("toxic")).first()[0] or 0
+    least = max(3, np.ceil(np.log(_CHANCE) / np.log(share))) if 0 < share < 1 else 3
+    mined = counts.where("term <> 0 and hits >= 0.7 * (seen + 1)").where(F.col("hits") >= int(least)).orderBy(strength.desc(), "term").limit(max_terms)
     mined = np.array([r.term for r in mined.collect()], np.int64).view(np.uint64)
     written = [word_hashes(split_words(pa.array([line]), PLAIN, lower=True)) for line in LEXICONS.values()]
     terms = np.unique(np.concatenate([mined, *written]))
