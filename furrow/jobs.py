@@ -13,9 +13,10 @@ import os
 from pyspark.sql import functions as F
 
 from furrow.operators import (
-    audit, crops, debt, fieldwork, invoices, ledger, payroll, people, privacy, sampling, timeliness,
+    audit, corrections, crops, debt, fieldwork, harvest, inherited_debt, invoices, ledger, loan_terms, payroll, people, privacy,
+    sampling, timeliness,
 )
-from furrow.plans import anonymize, consolidate, forecast, payment_model, scorecard
+from furrow.plans import anonymize, consolidate, deferral, forecast, payment_model, scorecard
 from furrow.session import work_dir
 from furrow.sources import csv_io, jdbc, landing, sheets
 from furrow.streaming import boards
@@ -510,3 +511,43 @@ def payment_delay_model(spark, root, as_of=AS_OF):
     """Predicted days late and payment date of every invoice line unpaid on a date."""
     t = Tables(spark, root)
     return payment_model.payment_delay_model(t.invoice_lines, t.crop_cycles, as_of)
+
+
+def ledger_change_log(spark, root):
+    """Every later correction of a ledger entry, with the amount before and after and the columns that changed."""
+    return corrections.ledger_change_log(_ledger(spark, root))
+
+
+def harvest_income_variance(spark, root):
+    """Why each lot's harvest brought more or less than planned: tonnes or price."""
+    t = Tables(spark, root)
+    return harvest.harvest_income_variance(t.lot_sales, t.field_log, t.crop_cycles, t.price_scenarios)
+
+
+def price_scenario_signal(spark, root):
+    """The price scenario that the harvest sales of each product and month follow."""
+    t = Tables(spark, root)
+    return harvest.price_scenario_signal(t.lot_sales, t.price_scenarios)
+
+
+def inherited_debt_release(spark, root, as_of=AS_OF):
+    """Weight of the inherited-debt agreement in each farm's costs, its end and the cash that frees."""
+    return inherited_debt.inherited_debt_release(_ledger(spark, root), as_of)
+
+
+def loan_charge_audit(spark, root):
+    """Interest charged on each loan against its agreed terms, and money taken that no column explains."""
+    t = Tables(spark, root)
+    return loan_terms.loan_charge_audit(t.instalments, t.loan_terms)
+
+
+def early_repayment_plan(spark, root, as_of=AS_OF):
+    """Extra income of the high-price scenario spent on each farm's dearest loans."""
+    t = Tables(spark, root)
+    return loan_terms.early_repayment_plan(t.ledger_entries, t.loans, t.loan_terms, t.instalments, as_of)
+
+
+def supplier_deferral_plan(spark, root, as_of=AS_OF):
+    """Open supplier invoices spread over up to three years, so that cash stays positive under low prices."""
+    t = Tables(spark, root)
+    return deferral.supplier_deferral_plan(t.invoice_lines, t.crop_cycles, t.ledger_entries, as_of)

@@ -20,6 +20,8 @@ LAZY = [
     "payroll_cost_by_farm", "integrity_audit", "constraint_violations", "misc_entry_rejects", "audit_sample",
     "expense_amount_quantiles", "distinct_counterparties_approx", "late_entry_report", "farm_scorecard",
     "surrogate_loan_keys", "rewrite_sheet_names", "cash_flow_forecast", "consolidated_cash_board",
+    "ledger_change_log", "harvest_income_variance", "price_scenario_signal", "inherited_debt_release", "loan_charge_audit",
+    "early_repayment_plan", "supplier_deferral_plan",
 ]
 LEDGER_REPORTS = [
     "monthly_cash_flow", "liquidity_summary", "cash_board", "profitability", "budget_execution", "cost_structure",
