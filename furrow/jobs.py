@@ -440,10 +440,7 @@ def monthly_totals_upsert(spark, root, target=None, checkpoint=None):
 def invoice_upsert(spark, root, target=None, checkpoint=None):
     """Merge invoice-line exports into the current invoice table (latest version per line)."""
     target = target or work_dir(spark, "current_invoices")
-    table = LatestVersionTable(
-        spark, target, "line_id", "updated_at", "invoice_lines",
-        part=F.year("invoice_date"),
-    )
+    table = LatestVersionTable(spark, target, "line_id", "updated_at", "invoice_lines")
     table.run(export_stream(spark, root, "invoice_lines"), checkpoint or f"{target}/_checkpoint")
     return table.current()
 

@@ -1,0 +1,73 @@
+"""Tables kept as small additions and reduced to their current rows when they are read.
+
+Each batch appends one folder to every table it changes and commits once, so a correction writes as much as it holds,
+however large the table is. Once a table has many additions, a commit also writes it anew as a single one. A commit record
+names the folders of all tables and is written last: readers see a whole batch or nothing of it. Nothing is overwritten or
+deleted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMPACT_AFTER = 24
+
+
+class DeltaTables:
+    """``reduce`` gives, for each table, the function from all of its additions to its current rows.
+
+    Reducing rows that were reduced before, together with later additions, must give the same as reducing all at once.
+    """
+
+    _RECORD = "version string, stream string, folders map<string, array<string>>"
+
+    def __init__(self, spark: SparkSession, root: str, reduce: Mapping[str, Callable[[DataFrame], DataFrame]], compact_after: int = COMPACT_AFTER):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.reduce = reduce
+        self.compact_after = compact_after
+
+    def state(self) -> tuple[str | None, str | None, dict[str, list[str]]]:
+        """(version, stream, folders of each table) of the latest commit."""
+        try:
+            records = self.spark.read.schema(self._RECORD).json(f"{self.root}/_commits/*")
+            row = records.agg(F.max_by(F.struct("*"), "version").alias("r")).first()["r"]
+        except AnalysisException:
+            row = None
+        return (row["version"], row["stream"], dict(row["folders"])) if row else (None, None, {})
+
+    def additions(self, table: str) -> DataFrame | None:
+        """All stored rows of ``table``, superseded ones too; None before the first commit."""
+        folders = self.state()[2].get(table)
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def read(self, table: str) -> DataFrame | None:
+        """The current rows of ``table``."""
+        return self._current(table, self.state()[2].get(table, []))
+
+    def _current(self, table: str, folders: list[str]) -> DataFrame | None:
+        if not folders:
+            return None
+        rows = self.spark.read.parquet(*folders)
+        return rows if len(folders) == 1 else self.reduce[table](rows)
+
+    def write(self, table: str, rows: DataFrame, version: str) -> str:
+        """Store an addition of reduced rows, invisible until ``commit``; returns its folder."""
+        folder = f"{self.root}/{table}/version={version}"
+        rows.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def commit(self, version: str, added: Mapping[str, str], stream: str | None = None) -> None:
+        """Publish the added folder of each table, after compacting tables with many of them."""
+        _, known, folders = self.state()
+        for table, folder in added.items():
+            own = [*folders.get(table, []), folder]
+            if len(own) > self.compact_after:
+                own = [self.write(table, self._current(table, own), f"{version}-compact")]
+            folders[table] = own
+        record = self.spark.createDataFrame([(version, stream or known, folders)], self._RECORD)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version}")

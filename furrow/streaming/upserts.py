@@ -1,19 +1,21 @@
 """Incremental upserts driven by a stream of exports: current ledger, monthly totals and invoice status.
 
-Each micro-batch is merged into a versioned store (``furrow.sources.store``) and committed under the batch number.
+Each micro-batch is added to stored tables (``furrow.sources.deltas``) and committed under the batch number.
 The stream's checkpoint records which batches are done; a batch replayed after a stop finds its own commit and is
 skipped, and one that stopped before committing is simply rewritten. Every commit also names its stream, since batch
 numbers start again in a new checkpoint: a table refuses batches of any other stream than its own. Merging keeps the greatest version per key,
-which is order-free and idempotent, so any split of the input into batches gives the same tables.
+which is order-free and idempotent, so any split of the input into batches gives the same tables. Rows of one key and
+version must be copies of each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.money import money
-from furrow.sources.partitioned import PART, STREAM, PartitionedLatestTable
+from furrow.operators.versions import latest_versions
+from furrow.sources.deltas import COMPACT_AFTER, DeltaTables
 from furrow.sources.store import VersionedStore, batch_of, batch_version
 
 TOTAL_KEYS = ["farm_id", "fiscal_year", "period", "direction", "view_name", "scenario"]
@@ -46,11 +48,11 @@ def _run(stream: DataFrame, merge, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def table_batch_committed(table: PartitionedLatestTable, batch_id: int, stream: str | None = None) -> bool:
-    """True when this batch (or a later one) is already committed to ``table``."""
-    v, _, extra = table.state()
-    same_stream(extra.get(STREAM), stream)
-    return v is not None and batch_of(v) >= batch_id
+def table_batch_committed(tables: DeltaTables, batch_id: int, stream: str | None = None) -> bool:
+    """True when this batch (or a later one) is already committed to ``tables``."""
+    version, known, _ = tables.state()
+    same_stream(known, stream)
+    return version is not None and batch_of(version) >= batch_id
 
 
 def batch_committed(store: VersionedStore, batch_id: int, stream: str | None = None) -> bool:
@@ -60,48 +62,23 @@ def batch_committed(store: VersionedStore, batch_id: int, stream: str | None = N
     return cur is not None and batch_of(cur) >= batch_id
 
 
-def _delta(rows: DataFrame, sign: int) -> DataFrame:
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.select(
         *TOTAL_KEYS,
-        (F.coalesce(F.col("amount"), F.lit(0)) * F.lit(sign)).alias("_amt"),
-        F.when(F.col("amount").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("_nn"),
-        F.lit(sign).alias("_n"),
+        money(F.coalesce(F.col("amount"), F.lit(0)) * F.lit(sign)).alias("_amt"),
+        F.when(F.col("amount").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("_nn"),
+        F.lit(sign).cast("bigint").alias("_n"),
     )
 
 
-def merge_totals(totals: DataFrame | None, changed: DataFrame, replaced: DataFrame | None) -> DataFrame:
-    """Apply +changed and -replaced entries to stored totals; only the touched groups are recomputed."""
-    d = _delta(changed, 1)
-    if replaced is not None:
-        d = d.unionByName(_delta(replaced, -1))
-    d = d.groupBy(*TOTAL_KEYS).agg(
-        F.sum("_amt").alias("_amt"), F.sum("_nn").alias("_nn"), F.sum("_n").alias("_n")
-    )
-    if totals is None:
-        merged = d
-    else:
-        t = totals.select(*TOTAL_KEYS, "_amt", "_nn", "_n").alias("t")
-        dd = d.alias("d")
-        cond = None
-        for k in TOTAL_KEYS:
-            c = F.col(f"t.{k}").eqNullSafe(F.col(f"d.{k}"))
-            cond = c if cond is None else cond & c
-        j = t.join(dd, cond, "full")
-        merged = j.select(
-            *[F.coalesce(F.col(f"t.{k}"), F.col(f"d.{k}")).alias(k) for k in TOTAL_KEYS],
-            (F.coalesce(F.col("t._amt"), F.lit(0)) + F.coalesce(F.col("d._amt"), F.lit(0))).alias("_amt"),
-            (F.coalesce(F.col("t._nn"), F.lit(0)) + F.coalesce(F.col("d._nn"), F.lit(0))).alias("_nn"),
-            (F.coalesce(F.col("t._n"), F.lit(0)) + F.coalesce(F.col("d._n"), F.lit(0))).alias("_n"),
-        )
-    merged = merged.where(F.col("_n") > 0)
-    return merged.select(
-        *TOTAL_KEYS, money(F.col("_amt")).alias("_amt"), F.col("_nn").cast("bigint"), F.col("_n").cast("bigint")
-    )
+def sum_totals(parts: DataFrame) -> DataFrame:
+    """Partial totals added up per group; groups that nothing is left of stay, as a later part may refer to them."""
+    return parts.groupBy(*TOTAL_KEYS).agg(money(F.sum("_amt")).alias("_amt"), F.sum("_nn").alias("_nn"), F.sum("_n").alias("_n"))
 
 
 def totals_view(stored: DataFrame) -> DataFrame:
     """Public shape of the totals table: amount NULL when no entry of the group has an amount."""
-    return stored.select(
+    return stored.where(F.col("_n") > 0).select(
         *TOTAL_KEYS,
         F.when(F.col("_nn") > 0, F.col("_amt")).cast("decimal(38,2)").alias("amount"),
         F.col("_n").alias("n_entries"),
@@ -111,65 +88,62 @@ def totals_view(stored: DataFrame) -> DataFrame:
 class LedgerUpsert:
     """Keeps the current ledger (latest recorded version per entry) and its monthly totals up to date.
 
-    The current ledger is stored by fiscal year (``PartitionedLatestTable``): a batch rewrites only the years its
-    new or corrected entries touch, so a correction of last month does not rewrite twenty years of history. The
-    totals table is an aggregate (groups, not rows): each batch applies the deltas of the changed entries and
-    publishes the new totals in the same commit as the ledger partitions.
+    A batch adds its own entries to the ledger and, to the totals, the difference that they make to the groups they enter or
+    leave. To find that difference, it reads the key, version and total columns of the entries stored before.
     """
 
-    def __init__(self, spark: SparkSession, target_root: str):
+    def __init__(self, spark: SparkSession, target_root: str, compact_after: int = COMPACT_AFTER):
         self.spark = spark
-        self.root = target_root.rstrip("/")
-        self.ledger = PartitionedLatestTable(
-            spark, f"{self.root}/ledger", "entry_id", "recorded_at", F.col("fiscal_year")
-        )
+        latest = lambda rows: latest_versions(rows, "entry_id", "recorded_at")
+        self.tables = DeltaTables(spark, target_root, {"ledger": latest, "totals": sum_totals}, compact_after)
 
     def merge(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
-        if table_batch_committed(self.ledger, batch_id, stream):
+        if table_batch_committed(self.tables, batch_id, stream):
             return
-        v = batch_version(batch_id)
-
-        def derive(changed: DataFrame, replaced: DataFrame | None, extra: dict[str, str]) -> dict[str, str]:
-            prev = self.spark.read.parquet(extra["monthly_totals"]) if "monthly_totals" in extra else None
-            path = f"{self.root}/totals/version={v}"
-            merge_totals(prev, changed, replaced).write.mode("errorifexists").parquet(path)
-            return {"monthly_totals": path}
-
-        self.ledger.merge(batch, v, derive, stream)
+        version = batch_version(batch_id)
+        ledger = self.tables.write("ledger", latest_versions(batch, "entry_id", "recorded_at"), version)
+        columns = ["entry_id", "recorded_at", "amount", *TOTAL_KEYS]
+        new, stored = self.spark.read.parquet(ledger).select(columns), self.tables.additions("ledger")
+        parts = _signed(new, 1)
+        if stored is not None:
+            before = stored.select(columns).join(new.select("entry_id"), "entry_id", "left_semi")
+            old = latest_versions(before, "entry_id", "recorded_at")
+            times = old.select("entry_id", F.col("recorded_at").alias("known_at"))
+            changed = new.join(times, "entry_id", "left").where("known_at is null or recorded_at > known_at")
+            replaced = old.join(new.select("entry_id", F.col("recorded_at").alias("new_at")), "entry_id").where("new_at > recorded_at")
+            parts = _signed(changed, 1).unionByName(_signed(replaced, -1))
+        totals = self.tables.write("totals", sum_totals(parts), version)
+        self.tables.commit(version, {"ledger": ledger, "totals": totals}, stream)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
 
     def current(self) -> DataFrame:
-        return self.ledger.read().drop(PART)
+        return self.tables.read("ledger")
 
     def totals(self) -> DataFrame:
-        _, _, extra = self.ledger.state()
-        return totals_view(self.spark.read.parquet(extra["monthly_totals"]))
+        return totals_view(self.tables.read("totals"))
 
 
 class LatestVersionTable:
-    """A table holding the latest version per key of a stream of row versions (e.g. invoice lines).
-
-    Stored by ``part`` (for invoice lines, the invoice year) so a batch rewrites only the partitions it touches.
-    """
+    """A table holding the latest version per key of a stream of row versions (e.g. invoice lines)."""
 
-    def __init__(self, spark: SparkSession, target_root: str, key: str, version_col: str, name: str,
-                 part: Column | None = None):
-        self.table = PartitionedLatestTable(
-            spark, f"{target_root.rstrip('/')}/{name}", key, version_col, part if part is not None else F.lit(None)
-        )
+    def __init__(self, spark: SparkSession, target_root: str, key: str, version_col: str, name: str):
+        self.name = name
+        self.latest = lambda rows: latest_versions(rows, key, version_col)
+        self.tables = DeltaTables(spark, target_root, {name: self.latest})
 
     def merge(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
-        if table_batch_committed(self.table, batch_id, stream):
+        if table_batch_committed(self.tables, batch_id, stream):
             return
-        self.table.merge(batch, batch_version(batch_id), stream=stream)
+        version = batch_version(batch_id)
+        self.tables.commit(version, {self.name: self.tables.write(self.name, self.latest(batch), version)}, stream)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
 
     def current(self) -> DataFrame:
-        return self.table.read().drop(PART)
+        return self.tables.read(self.name)
 
 
 # Plain-SQL statements of the tables these jobs maintain, over the full export tables.

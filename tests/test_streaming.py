@@ -105,25 +105,31 @@ def _entries(spark, rows):
     ])
 
 
-def test_correction_rewrites_only_its_year(spark, scratch):
-    up = LedgerUpsert(spark, f"{scratch}/cur")
-    up.merge(_entries(spark, [(1, 2024, "1.00", 1), (2, 2025, "2.00", 1), (3, 2026, "3.00", 1)]), 0)
-    before = up.ledger.current()[1]
-    up.merge(_entries(spark, [(3, 2026, "30.00", 2), (2, 2025, "9.00", 1)]), 1)  # 2025 row is not newer: ignored
-    after = up.ledger.current()[1]
-    assert after["2024"] == before["2024"] and after["2025"] == before["2025"] and after["2026"] != before["2026"]
-    assert sorted((r["entry_id"], str(r["amount"])) for r in up.current().collect()) == [(1, "1.00"), (2, "2.00"), (3, "30.00")]
-    up.merge(_entries(spark, [(3, 2025, "31.00", 3)]), 2)  # a correction that moves the entry to another year
-    assert sorted((r["entry_id"], r["fiscal_year"]) for r in up.current().collect()) == [(1, 2024), (2, 2025), (3, 2025)]
-    tot = {(r["fiscal_year"]): (str(r["amount"]), r["n_entries"]) for r in up.totals().collect()}
-    assert tot == {2024: ("1.00", 1), 2025: ("33.00", 2)}
+def test_small_correction_writes_little(spark, scratch):
+    up = LedgerUpsert(spark, f"{scratch}/cur", compact_after=3)
+    up.merge(_entries(spark, [(i, 2024 + i % 3, "1.00", 2) for i in range(3000)]), 0)
+    up.merge(_entries(spark, [(3, 2024, "30.00", 3), (2, 2026, "9.00", 1)]), 1)  # entry 2 is an older version: no effect
+    up.merge(_entries(spark, [(3, 2025, "31.00", 4)]), 2)  # a correction that moves the entry to another year
+    folders = up.tables.state()[2]
+    assert [spark.read.parquet(f).count() for f in folders["ledger"]] == [3000, 2, 1]
+    assert [spark.read.parquet(f).count() for f in folders["totals"]] == [3, 1, 2]
+
+    def check(last_year):
+        assert up.current().count() == 3000
+        assert {r["fiscal_year"]: (str(r["amount"]), r["n_entries"]) for r in up.totals().collect()} == {
+            2024: ("999.00", 999), 2025: ("1031.00", 1001), 2026: last_year}
+
+    check(("1000.00", 1000))
+    up.merge(_entries(spark, [(2, 2026, "5.00", 3)]), 3)  # the fourth addition: both tables are written anew
+    assert [len(f) for f in up.tables.state()[2].values()] == [1, 1]
+    check(("1004.00", 1000))
 
 
 def test_replay_after_a_stop_before_commit(spark, scratch):
     up = LedgerUpsert(spark, f"{scratch}/cur")
     up.merge(_entries(spark, [(1, 2026, "1.00", 1)]), 0)
     # A stopped attempt of batch 1: data written, no commit record. Made up by writing a folder directly.
-    _entries(spark, [(1, 2026, "5.00", 2)]).write.parquet(f"{scratch}/cur/ledger/data/version=000000000000001-dead")
+    _entries(spark, [(1, 2026, "5.00", 2)]).write.parquet(f"{scratch}/cur/ledger/version=000000000000001-dead")
     up.merge(_entries(spark, [(1, 2026, "5.00", 2)]), 1)
     up.merge(_entries(spark, [(1, 2026, "5.00", 2)]), 1)  # replayed again after the commit: skipped
     assert [str(r["amount"]) for r in up.current().collect()] == ["5.00"]
