@@ -373,12 +373,15 @@ def import_task_sheet(spark, root, target=None):
     return sheets.import_sheet(sheet, sheets.TASKS, target or work_dir(spark, "task_sheet"), "sheet_tasks")
 
 
-def database_append(spark, root):
-    """Append the validated farm tables to the database named by the FURROW_JDBC_* environment settings."""
+def database_append(spark, root, run_id=None):
+    """Append the validated farm tables to the database named by the FURROW_JDBC_* environment settings.
+
+    A rerun with the same ``run_id`` skips the tables that were finished.
+    """
     url, props, prefix = jdbc.settings_from_env()
     tables = landing.manifest_check(spark, root)
     good = {t: g for t, (g, _) in landing.validate(tables).items()}
-    return jdbc.database_append(spark, good, url, props, prefix)
+    return jdbc.database_append(spark, good, url, props, prefix, run_id=run_id)
 
 
 PRIVACY_TABLES = ("employees", "misc_entries", "invoice_lines", "loans", "instalments", "field_log")
