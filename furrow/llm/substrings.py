@@ -7,7 +7,7 @@ Only suffixes that can repeat are sent to the trees:
 
 1. Every window is named by the smallest hash among the ``PREFIX``-word prefixes of the suffixes inside it. Equal
    windows have equal names, and neighbouring windows mostly share one, so a name stands for a run of windows. Names
-   that occur once cannot hold a repeat and are dropped.
+   whose prefix stands at one place of the corpus cannot hold a repeat and are dropped.
 2. The remaining runs travel as text, grouped by that short prefix. A prefix with more than ``GROUP_RUNS`` runs is
    lengthened to the whole window, so that a common phrase with many continuations spreads over many groups.
 3. Equal runs that meet in one batch are merged before the shuffle, so a passage that a third of the corpus holds
@@ -36,13 +36,17 @@ _NO_ID = -(1 << 63)
 
 
 def _runs(batch: pa.RecordBatch, window: int, prefix: int):
-    """(document, first word, windows, name) of each run of neighbouring windows with one name."""
+    """(document, first word, windows, name, places) of each run of neighbouring windows with one name.
+
+    ``places`` says how often the prefix behind the name stands in the run: a run can repeat itself from two on.
+    """
     words = split_words(batch.column("text"), SPACED, lower=False)
     n = len(words.starts)
     size = np.diff(words.first)
     if not (size >= window).any():
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    least, width, need = run_hashes(word_hashes(words), prefix), 1, window - prefix + 1
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    prefixes = run_hashes(word_hashes(words), prefix)
+    least, width, need = prefixes, 1, window - prefix + 1
     while width < need:
         step = min(width, need - width)
         least = np.minimum(least, np.roll(least, -step))
@@ -53,17 +57,23 @@ def _runs(batch: pa.RecordBatch, window: int, prefix: int):
     new = np.ones(len(at), bool)
     new[1:] = (name[1:] != name[:-1]) | (doc[1:] != doc[:-1])
     new = np.flatnonzero(new)
-    return doc[new], at[new] - words.first[doc[new]], np.diff(np.append(new, len(at))), name[new]
+    count = np.diff(np.append(new, len(at)))
+    places = np.add.reduceat(prefixes[at] == name, new, dtype=np.int64)
+    last = at[new] + count - 1
+    for step in range(1, need):  # prefixes that start after the first word of the last window
+        places += prefixes[last + step] == name[new]
+    return doc[new], at[new] - words.first[doc[new]], count, name[new], places
 
 
 def _name_runs(window: int, prefix: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                doc, start, count, name = _runs(batch, window, prefix)
+                doc, start, count, name, places = _runs(batch, window, prefix)
                 keys = [batch.column(c).take(pa.array(doc)) for c in ("doc", "digest")]
                 yield pa.RecordBatch.from_arrays(
-                    [*keys, pa.array(start << 31 | count), pa.array(name.view(np.int64))], ["doc", "digest", "run", "name"]
+                    [*keys, pa.array(start << 31 | count), pa.array(name.view(np.int64)), pa.array(places)],
+                    ["doc", "digest", "run", "name", "places"],
                 )
 
     return run
@@ -205,9 +215,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, prefix:
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("digest"), "text"
     )
-    runs = texts.mapInArrow(_name_runs(window, prefix), "doc long, digest long, run long, name long")
-    # A run with more windows than one prefix can name holds that prefix twice, so it may repeat itself.
-    weight = F.when(F.col("run").bitwiseAND((1 << 31) - 1) > window - prefix + 1, 2).otherwise(1)
+    runs = texts.mapInArrow(_name_runs(window, prefix), "doc long, digest long, run long, name long, places long")
+    weight = F.least("places", F.lit(2))
     names = runs.groupBy("name").agg(F.sum(weight).alias("n")).where("n > 1").select("name", (F.col("n") > group_runs).alias("common"))
     suspects = runs.join(names, "name").groupBy("doc", "digest").agg(F.collect_set(F.struct("run", "name", "common")).alias("runs"))
     sent = texts.join(suspects, ["doc", "digest"]).mapInArrow(_send_runs(window), _SENT)

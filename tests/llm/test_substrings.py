@@ -46,6 +46,13 @@ def test_common_prefixes_are_lengthened(spark):
     check(spark, corpus(2), window=8, prefix=3, group_runs=2)
 
 
+def test_short_periods_in_one_document(spark):
+    for times in range(21, 35):  # one document each, so that nothing else makes its windows repeat
+        check(spark, [(1, "word " * times)])
+    line = "the same short line comes again and "
+    check(spark, [(1, line * 4), (2, "before it " + "this one has eight words and comes thrice " * 3 + "after"), (3, " ".join(f"w{i}" for i in range(40)))])
+
+
 def test_empty_table_and_repeated_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(df).count() == 0
