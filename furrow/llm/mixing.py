@@ -1,7 +1,7 @@
 """Mix sources in given proportions, repeating small ones and thinning out large ones.
 
-Each source gets a target number of words. It is taken whole as often as fits, and the rest is drawn as blocks of its
-documents in random order. A splitting tree then says how many blocks of each source every output shard gets, as in one
+Each source gets a target number of words. It is taken whole as often as fits, and the rest is drawn from its documents
+in random order, by whole blocks where they fit. A splitting tree then says how many blocks of each source every output shard gets, as in one
 big shuffle of all blocks; shards take disjoint blocks and are shuffled on their own.
 """
 
@@ -20,7 +20,7 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SHARDS = 32
 DOCUMENTS_PER_BLOCK = 1_000
-_NEAR_CUT = 128
+_SINGLY = 1_000
 
 
 def word_count(text: str) -> Column:
@@ -51,6 +51,47 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
     return out.select("origin", "source_size", target.alias("target"))
 
 
+def _use_up(rests: DataFrame, blocks: DataFrame, documents: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks taken whole (origin, block) and the single documents (origin, block, key) that use up each ``rest``.
+
+    Documents are passed in random order, block by block, and each is taken if it still fits. Blocks that fit are taken
+    by their word sums. From the first that does not, about ``_SINGLY`` documents are looked at one by one; behind them
+    it goes on with what is left, until no later block holds a document that fits.
+    """
+    spark = blocks.sparkSession
+    source = Window.partitionBy("origin")
+    order = source.orderBy("place")
+    blocks = blocks.withColumn("place", F.row_number().over(source.orderBy(F.xxhash64(F.lit(seed), "block"), "block"))).checkpoint()
+    full = blocks.select("origin", "block").limit(0)
+    single = full.withColumn("key", F.lit(0).cast("long"))
+    left = [(r.origin, r.rest, 0) for r in rests.where("rest >= 1").collect()]
+    while left:
+        ahead = blocks.join(spark.createDataFrame(left, "origin string, left double, passed int"), "origin")
+        ahead = ahead.where("place > passed and shortest <= left").withColumn("upto", F.sum("words").over(order))
+        ahead = ahead.withColumn("fits", F.col("upto") <= F.col("left"))
+        singly = F.sum(F.when(~F.col("fits"), F.col("docs"))).over(order) - F.col("docs")
+        ahead = ahead.withColumn("singly", singly).where(F.col("fits") | (F.col("singly") < _SINGLY))
+        ahead = ahead.withColumn("left", F.col("left") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))).over(source), F.lit(0)))
+        ahead = ahead.select("origin", "block", "place", "fits", "left").checkpoint()
+        full = full.union(ahead.where("fits").select("origin", "block"))
+        tight = ahead.where("not fits")
+        stops = {r.origin: (r.left, r.place) for r in tight.groupBy("origin", "left").agg(F.max("place").alias("place")).collect()}
+        if not stops:
+            break
+        spots = documents.join(tight, ["origin", "block"]).groupBy("origin", "left", "place", "block", "key").agg(F.sum("size").alias("size"))
+        spot = F.struct("place", F.xxhash64(F.lit(seed), "key").alias("turn"), "block", "key", "size")
+        spots = spots.where("size <= left").groupBy("origin", "left").agg(F.array_sort(F.collect_list(spot)).alias("docs"))
+        taken = F.expr(
+            "aggregate(docs, struct(left, cast(array() as array<struct<block: bigint, key: bigint>>) as docs), (s, d) -> "
+            "if(d.size <= s.left, struct(s.left - d.size as left, concat(s.docs, array(struct(d.block, d.key))) as docs), s))"
+        )
+        spots = spots.select("origin", taken.alias("taken")).checkpoint()
+        single = single.union(spots.select("origin", F.inline("taken.docs")))
+        rest = {r.origin: r.left for r in spots.select("origin", "taken.left").collect()}
+        left = [(o, rest.get(o, before), place) for o, (before, place) in stops.items() if rest.get(o, before) >= 1]
+    return full, single
+
+
 def plan_mixture(documents: DataFrame, size: Column, shards: int = SHARDS, seed: int = 29, documents_per_block: int = DOCUMENTS_PER_BLOCK) -> DataFrame:
     """(row, size, source_size, target, shards): each document with the output shard of each copy that is taken.
 
@@ -65,33 +106,21 @@ def plan_mixture(documents: DataFrame, size: Column, shards: int = SHARDS, seed:
         F.struct("*").alias("row"), size.alias("size"), key.alias("key"), F.pmod(key, F.lit(1 + total // documents_per_block)).alias("block"),
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("origin"),
     )
-    blocks = rows.groupBy("origin", "block").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).checkpoint()
+    slim = rows.select("origin", "block", "key", "size").checkpoint()
+    shortest = F.min(F.when(F.col("size") > 0, F.col("size"))).alias("shortest")
+    blocks = slim.groupBy("origin", "block").agg(F.sum("size").alias("words"), F.count("*").alias("docs"), shortest).checkpoint()
     goals = targets(blocks.groupBy("origin").agg(F.sum("words").alias("source_size")))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     goals = goals.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")).checkpoint()
 
-    # Blocks in random order until the rest is used up; near the cut documents are picked one by one.
-    source = Window.partitionBy("origin")
-    order = source.orderBy(F.xxhash64(F.lit(seed), "block"), "block")
-    cut = blocks.join(goals, "origin").withColumn("words_before", F.sum("words").over(order) - F.col("words")).withColumn("docs_before", F.sum("docs").over(order) - F.col("docs"))
-    reached = F.col("words_before") <= F.col("rest")
-    cut = cut.withColumn("cut_from", F.max(F.when(reached, F.col("docs_before"))).over(source)).withColumn("cut_to", F.max(F.when(reached, F.col("docs_before") + F.col("docs"))).over(source))
-    near = (F.col("rest") > 0) & (F.col("docs_before") + F.col("docs") > F.col("cut_from") - _NEAR_CUT) & (F.col("docs_before") < F.col("cut_to") + _NEAR_CUT)
-    cut = cut.withColumn("near", near).withColumn("full", ~near & (F.col("docs_before") < F.col("cut_from")))
-    cut = cut.withColumn("left", F.col("rest") - F.sum(F.when(F.col("full"), F.col("words")).otherwise(0)).over(source))
-    cut = cut.select("origin", "block", "whole", "near", "full", "left").checkpoint()
-
-    spots = rows.join(cut.where("near").select("origin", "block", "left"), ["origin", "block"])
-    spots = spots.groupBy("origin", "left", "key").agg(F.sum("size").alias("size"))
-    spots = spots.groupBy("origin", "left").agg(F.array_sort(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "key").alias("turn"), "key", "size"))).alias("docs"))
-    picked = F.expr(
-        "aggregate(docs, struct(left, cast(array() as array<bigint>) as keys), (s, d) -> "
-        "if(d.size <= s.left, struct(s.left - d.size as left, concat(s.keys, array(d.key)) as keys), s)).keys"
-    )
-    picked = spots.select("origin", F.explode(picked).alias("key"), F.lit(True).alias("picked"))
+    full, single = _use_up(goals, blocks, slim, seed)
+    more = full.withColumn("full", F.lit(True)).union(single.select("origin", "block", F.lit(False)).distinct())
+    cut = blocks.join(goals, "origin").join(more, ["origin", "block"], "left").select("origin", "block", "whole", "full").checkpoint()
+    picked = single.select("origin", "key", F.lit(True).alias("picked"))
 
     # One number for each source comes to the driver, and one for each source and shard goes back.
-    units = cut.select("origin", "block", F.explode(F.sequence(F.lit(1), F.col("whole") + 1)).alias("copy"), (F.col("near") | F.col("full")).alias("more"), "whole")
+    source = Window.partitionBy("origin")
+    units = cut.select("origin", "block", F.explode(F.sequence(F.lit(1), F.col("whole") + 1)).alias("copy"), F.col("full").isNotNull().alias("more"), "whole")
     units = units.where("copy <= whole or more")
     quotas = sorted((r.origin, r["count"]) for r in units.groupBy("origin").count().collect())
     matrix = deal(random.Random(seed), [n for _, n in quotas], even(sum(n for _, n in quotas), shards))
@@ -102,7 +131,7 @@ def plan_mixture(documents: DataFrame, size: Column, shards: int = SHARDS, seed:
     plan = cut.join(goals, ["origin", "whole"]).join(units, ["origin", "block"], "left")
 
     out = rows.join(plan, ["origin", "block"]).join(picked, ["origin", "key"], "left")
-    times = F.col("whole") + (F.col("full") | (F.col("near") & F.coalesce("picked", F.lit(False)))).cast("int")
+    times = F.col("whole") + (F.coalesce("full", F.lit(False)) | F.coalesce("picked", F.lit(False))).cast("int")
     copies = F.coalesce(F.slice(F.col("copies.shard"), F.lit(1), times), F.array().cast("array<int>"))
     return out.select("row", "size", "source_size", "target", copies.alias("shards"))
 

@@ -44,6 +44,22 @@ def test_targets_and_what_is_taken(spark):
     assert mixed.total() > 0 and max(mixed.values()) <= 6
 
 
+def test_one_long_document_leaves_no_gap(spark):
+    # Source "a" gets half of its words; one of its documents holds a quarter of them and fits only if it comes early.
+    rng = random.Random(4)
+    sizes = [("a", rng.randrange(20, 60)) for _ in range(3000)]
+    sizes += [("a", sum(n for _, n in sizes) // 3), ("b", sum(n for _, n in sizes) // 3 * 2)]
+    sizes[-1:] = [("b", sizes[-1][1] // 2000)] * 2000
+    df = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes)], "doc_id long, source string, n long").repartition(4).cache()
+    skipped = 0
+    for seed in range(6):
+        out = plan_mixture(df, F.col("n"), seed=seed, documents_per_block=100).where("row.source = 'a'").select("size", "target", "shards").collect()
+        taken = sum(r.size * len(r.shards) for r in out)
+        assert out[0].target - 60 < taken <= out[0].target, (seed, taken, out[0].target)
+        skipped += not max(out, key=lambda r: r.size).shards
+    assert skipped
+
+
 def test_empty_and_wordless(spark):
     schema = "doc_id long, text string, source string"
     assert mix(spark.createDataFrame([], schema)).count() == 0
