@@ -26,15 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, once if its row is repeated.
+    """One document of each near-duplicate group: the one with the smallest doc_id, or any if none has one.
 
-    Documents without a doc_id stay if nothing with one is like them.
+    Rows that share this doc_id are told apart by hashes of their text and then of their other columns.
     """
-    key = F.coalesce("doc_id", F.lit(-1)).alias("key")
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id or component_id is null").select(key, "text_hash").distinct()
-    rows = docs.select(key, F.xxhash64("text").alias("text_hash"), *COLUMNS)
-    return rows.join(kept, ["key", "text_hash"]).distinct().select(COLUMNS)
+    key = [F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("key")]
+    groups = near_duplicates(docs).select("part", F.struct(*key, "text_hash").alias("first"))
+    kept = groups.groupBy("part").agg(F.min("first").alias("first")).select("first.*")
+    others = [c for c in COLUMNS if c not in ("doc_id", "text")]
+    other_hash = F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("other_hash")
+    rows = docs.select(*key, F.xxhash64("text").alias("text_hash"), other_hash, *COLUMNS)
+    same = ["nameless", "key", "text_hash"]
+    kept = rows.groupBy(same).agg(F.min("other_hash").alias("other_hash")).join(kept, same)
+    return rows.join(kept, [*same, "other_hash"]).distinct().select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -139,12 +139,12 @@ def link_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, print, component_id, text_hash): a document's fingerprint and the smallest doc_id that links lead to.
+    """(doc_id, print, component_id, text_hash, part): a document's fingerprint and the smallest doc_id that links lead to.
 
     Documents link if their fingerprints differ in at most ``max_bits`` bits (an even number); texts without words have
     fingerprint 0 and link like any other. Equal fingerprints are compared once, whatever their number. Each input row
     gives one row; rows that share a doc_id are one document, which links all its texts. A row without doc_id gets a component like the others but never names one; a component of such rows
-    alone is null.
+    alone is null. ``part`` is never null and differs between any two components.
     """
     prints = fingerprints(documents, shingle).checkpoint()
     # Fingerprints held only by rows without a doc_id still link others, under a negative number of their own.
@@ -155,4 +155,4 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
     parts = smallest_reachable(links)
     found = nodes.join(parts, "node", "left").select("print", "named", "node", F.coalesce("component", "node").alias("part"))
     names = found.where("named").groupBy("part").agg(F.min("node").alias("component_id"))
-    return prints.join(found.join(names, "part", "left").select("print", "component_id"), "print").select("doc_id", "print", "component_id", "text_hash")
+    return prints.join(found.join(names, "part", "left").select("print", "component_id", "part"), "print").select("doc_id", "print", "component_id", "text_hash", "part")

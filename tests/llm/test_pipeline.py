@@ -30,3 +30,13 @@ def test_stages_keep_what_they_should(spark, scratch):
     assert ids[2] == sorted(set(ids[1]) - {30})
     assert set(ids[3]) <= set(ids[2]) and ids[4] == ids[3]
     assert corpus_pipeline.run(spark, scratch).count() == len(ids[4])
+
+
+def test_one_document_of_each_group_without_or_with_repeated_ids(spark):
+    rng = random.Random(5)
+    a, b, c = (" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(3))
+    rows = [(None, a, "en", "x"), (None, a + " end", "en", "x"), (None, a, "en", None), (None, a, None, "en")]
+    rows += [(7, b, "en", "x"), (7, b + " end", "en", "x"), (7, b, "en", "y"), (9, b, "en", "x"), (None, b, "en", "x"), (None, c, "en", "x"), (-1, c, "en", "x")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert len(kept) == 3 and {(r.text[:20], r.doc_id) for r in kept} == {(a[:20], None), (b[:20], 7), (c[:20], -1)}
