@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontaminate, language, licenses, mixing, sharding, simhash, substrings, topk, toxicity, wordpieces
+from furrow.llm import decontaminate, language, licenses, mixing, quality, sharding, simhash, substrings, topk, toxicity, wordpieces
 from furrow.sources.tables import read_table
 
 SHARDS = 24
@@ -84,3 +84,16 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in each document."""
     return licenses.scan_licenses(read_table(spark, root, "documents")).drop("detections")
+
+
+def quality_model(spark: SparkSession, root: str) -> quality.QualityModel:
+    """Fitted on three quarters of the labels; the fold with remainder 2 stays for tests."""
+    labels = read_table(spark, root, "labels").where(fold("doc_id", 4) != 2)
+    return quality.fit_quality(read_table(spark, root, "documents"), labels, metadata=["n_chars"])
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document, and whether its label was held out."""
+    out = quality_model(spark, root).score(read_table(spark, root, "documents"))
+    held = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    return out.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
