@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import slash_date
+from furrow.sources.specs import DECLARED, TEXT_KINDS, text_types_of, type_failure
 from furrow.sources.store import VersionedStore, new_version
 
 # Cells that mean "no value", exactly as spreadsheets and their tools write them.
@@ -56,10 +57,16 @@ TASKS = (
 )
 
 
+def layout(table: str, headers: dict[str, str], labels: dict[str, dict[str, str]] | None = None) -> tuple[Cell, ...]:
+    """The columns of a sheet that fills a declared table, from its headers and their names there."""
+    types = dict(column.split(" ") for column in DECLARED[table].split(", ")) | dict(text_types_of(table))
+    return tuple(Cell(header, name, types[name], (labels or {}).get(name, {})) for header, name in headers.items())
+
+
 def _number(text: Column, kind: str) -> Column:
     """Plain digits with an optional sign and fraction, rounded half away from zero; NULL if it is no such number."""
-    if kind == "int":
-        return F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), F.regexp_replace(text, r"\..*$", "").try_cast("int"))
+    if kind in ("int", "bigint"):
+        return F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), F.regexp_replace(text, r"\..*$", "").try_cast(kind))
     scale = int(kind.rstrip(")").split(",")[1])
     # Digits beyond the first one that is cut off cannot change the rounding, however many there are.
     short = F.regexp_replace(text, rf"^(-?[0-9]+\.[0-9]{{{scale + 1}}})[0-9]+$", "$1")
@@ -74,8 +81,10 @@ def read_sheet(sheet: DataFrame, cells: tuple[Cell, ...]) -> DataFrame:
         text = F.col(f"`{headers[cell.header.lower()]}`").cast("string") if cell.header.lower() in headers else F.lit(None).cast("string")
         text = F.when(~text.isin(*MISSING), text)
         value = text
-        if cell.kind != "string":
-            value = slash_date(text) if cell.kind == "date" else _number(text, cell.kind)
+        if cell.kind in TEXT_KINDS:
+            faults.append(F.when(type_failure(cell.kind, text), F.lit(f"{cell.kind}:{cell.header}")))
+        elif cell.kind != "string":
+            value = slash_date(text) if cell.kind == "date" else text.try_cast(cell.kind) if cell.kind == "timestamp_ntz" else _number(text, cell.kind)
             faults.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"{cell.kind.split('(')[0]}:{cell.header}")))
         if cell.required:
             faults.append(F.when(text.isNull(), F.lit(f"missing:{cell.header}")))
@@ -83,16 +92,20 @@ def read_sheet(sheet: DataFrame, cells: tuple[Cell, ...]) -> DataFrame:
             value = F.when(text == label, F.lit(name)).otherwise(value)
         typed.append(value.alias(cell.name))
     original = F.to_json(F.struct(*[F.col(f"`{c}`") for c in sheet.columns]), {"ignoreNullFields": "false"})
-    return sheet.select(*typed, F.coalesce(*faults).alias("reject_reason"), original.alias("original"))
+    return sheet.select(*typed, F.coalesce(*faults, F.lit(None).cast("string")).alias("reject_reason"), original.alias("original"))
+
+
+def with_status(rows: DataFrame) -> DataFrame:
+    """``load_status`` from ``reject_reason``; only rejected rows keep their ``original`` cells."""
+    bad = F.col("reject_reason").isNotNull()
+    return rows.withColumn("original", F.when(bad, F.col("original"))).withColumn("load_status", F.when(bad, "rejected").otherwise("loaded"))
 
 
 def import_sheet(sheet: DataFrame, cells: tuple[Cell, ...], target: str, name: str) -> DataFrame:
     """Write the sheet's typed rows and its quarantine as one committed version under ``target``; return the former."""
     store, version = VersionedStore(sheet.sparkSession, target), new_version()
     rows = read_sheet(sheet, cells)
-    status = F.when(F.col("reject_reason").isNull(), "loaded").otherwise("rejected")
-    original = F.when(F.col("reject_reason").isNotNull(), F.col("original"))
-    store.write(name, rows.withColumn("original", original).withColumn("load_status", status), version, ["load_status"])
+    store.write(name, with_status(rows), version, ["load_status"])
     store.commit(version, "import_sheet")
     return store.read(name, version).where("load_status = 'loaded'").select(*[c.name for c in cells])
 

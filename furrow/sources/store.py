@@ -3,7 +3,8 @@
 A store is a folder. Each table version is written to ``<root>/<table>/version=<v>``; nothing there is visible to
 readers until a commit record ``<root>/_commits/<v>`` is written, last. The current version is the greatest
 committed one, so tables written in one run are published together or not at all, and a run that stops half-way
-leaves the previous version current. Version ids sort as text (UTC timestamps or zero-padded batch numbers) and end
+leaves the previous version current. A run may also commit group by group: such a record names its tables with their
+row counts, and holds for these only. Version ids sort as text (UTC timestamps or zero-padded batch numbers) and end
 in a random suffix, so every attempt writes new folders: nothing is ever overwritten or deleted, and a newer
 version supersedes older ones instead of replacing their files.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,27 +48,44 @@ class VersionedStore:
             w = w.partitionBy(*partition_by)
         w.parquet(self.table_path(table, version))
 
-    def commit(self, version: str, note: str = "") -> None:
-        rec = self.spark.createDataFrame([(version, note)], "version string, note string")
-        rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version}")
+    _RECORD = "version string, note string, rows map<string, bigint>"
 
-    def current(self) -> str | None:
+    def commit(self, version: str, note: str = "", rows: Mapping[str, int] | None = None) -> None:
+        """Make ``version`` current: for the tables of ``rows`` (table: row count), or for all that it holds."""
+        name = f"{version}.{min(rows)}" if rows else version
+        rec = self.spark.createDataFrame([(version, note, dict(rows) if rows else None)], self._RECORD)
+        rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{name}")
+
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.schema("version string, note string").json(f"{self.root}/_commits/*")
-            row = commits.agg(F.max("version")).first()
+            return self.spark.read.schema(self._RECORD).json(f"{self.root}/_commits/*")
         except AnalysisException:
             return None
-        return row[0] if row else None
+
+    def current(self, table: str | None = None) -> str | None:
+        """The latest version, of one table or of any."""
+        commits = self._commits()
+        if commits is not None and table:
+            commits = commits.where(F.col("rows").isNull() | F.map_contains_key("rows", F.lit(table)))
+        return None if commits is None else commits.agg(F.max("version")).first()[0]
+
+    def row_counts(self) -> dict[str, int]:
+        """Rows of each table that was committed with its count, at its current version."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        counts = commits.select("version", F.explode("rows").alias("t", "n")).groupBy("t").agg(F.max_by("n", "version").alias("n"))
+        return {r["t"]: r["n"] for r in counts.collect()}
 
     def note(self, version: str | None) -> str | None:
         """The note that a version was committed with."""
         if version is None:
             return None
-        return self.spark.read.schema("version string, note string").json(f"{self.root}/_commits/{version}").first()["note"]
+        return self.spark.read.schema(self._RECORD).json(f"{self.root}/_commits/{version}").first()["note"]
 
     def read(self, table: str, version: str | None = None, leaf: str | None = None) -> DataFrame | None:
         """The table at ``version`` (default: current); ``leaf`` names a partition folder to read alone."""
-        v = version or self.current()
+        v = version or self.current(table)
         if v is None:
             return None
         path = self.table_path(table, v) + (f"/{leaf}" if leaf else "")
