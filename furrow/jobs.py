@@ -13,10 +13,10 @@ import os
 from pyspark.sql import functions as F
 
 from furrow.operators import (
-    audit, corrections, crops, debt, fieldwork, harvest, inherited_debt, invoices, ledger, loan_terms, payroll, people, privacy,
-    sampling, timeliness,
+    audit, corrections, crops, debt, fieldwork, harvest, inherited_debt, inputs, invoices, ledger, loan_terms, payroll, people,
+    postings, privacy, sampling, schedule_terms, timeliness,
 )
-from furrow.plans import anonymize, consolidate, deferral, forecast, payment_model, scorecard
+from furrow.plans import anonymize, consolidate, deferral, forecast, payment_model, payments, scorecard
 from furrow.session import work_dir
 from furrow.sources import csv_io, jdbc, landing, sheets
 from furrow.streaming import boards
@@ -551,3 +551,38 @@ def supplier_deferral_plan(spark, root, as_of=AS_OF):
     """Open supplier invoices spread over up to three years, so that cash stays positive under low prices."""
     t = Tables(spark, root)
     return deferral.supplier_deferral_plan(t.invoice_lines, t.crop_cycles, t.ledger_entries, as_of)
+
+
+def lot_cost_postings(spark, root):
+    """Every supplier invoice line posted to the lots of its cycle, in whole cents."""
+    t = Tables(spark, root)
+    return postings.lot_cost_postings(t.invoice_lines, t.field_log)
+
+
+def recover_loan_terms(spark, root):
+    """Shape and yearly rate of every bank schedule, from its instalments alone."""
+    t = Tables(spark, root)
+    return schedule_terms.recover_loan_terms(t.instalments, t.loans)
+
+
+def payment_calendar(spark, root, as_of=AS_OF):
+    """What each farm must pay to banks and suppliers, week by week."""
+    t = Tables(spark, root)
+    return payments.payment_calendar(t.instalments, t.loans, t.invoice_lines, t.crop_cycles, as_of)
+
+
+def year_end_headroom(spark, root, year=YEAR):
+    """Cash left at the year's end once planned costs are paid, per farm and price scenario."""
+    return payments.year_end_headroom(_ledger(spark, root), year)
+
+
+def input_price_comparison(spark, root, year=YEAR):
+    """What each farm pays for an input against all farms, and the cheapest supplier."""
+    t = Tables(spark, root)
+    return inputs.input_price_comparison(t.invoice_lines, t.crop_cycles, year)
+
+
+def cost_yield_response(spark, root):
+    """Whether spending more per hectare brings a bigger harvest, per crop and year."""
+    t = Tables(spark, root)
+    return inputs.cost_yield_response(t.crop_cycles, t.invoice_lines, t.field_log, t.lot_sales)

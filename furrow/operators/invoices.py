@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,15 +79,19 @@ def cycle_farms(cycles: DataFrame) -> DataFrame:
     return cycles.select("cycle_id", "farm_id")
 
 
-def payables_aging(lines: DataFrame, cycles: DataFrame, as_of: dt.date) -> DataFrame:
-    """Unpaid lines on ``as_of`` per farm and days-past-due bucket (not_due, 1-30, 31-60, 61-90, over_90)."""
+def open_lines(lines: DataFrame, cycles: DataFrame, as_of: dt.date, columns: Sequence[str] = ()) -> DataFrame:
+    """Current lines invoiced by ``as_of`` and not paid by then, with their farm (if found) and due date."""
     d = F.lit(as_of)
-    cols = ["cycle_id", "invoice_date", "paid_on", "due_date", "amount"]
-    open_lines = with_due_on(live_lines(lines, cols)).where(
+    cols = ["cycle_id", "invoice_date", "paid_on", "due_date", "amount", *columns]
+    unpaid = with_due_on(live_lines(lines, cols)).where(
         (F.col("invoice_date") <= d) & (F.col("paid_on").isNull() | (F.col("paid_on") > d))
     )
-    open_lines = open_lines.join(cycle_farms(cycles), "cycle_id", "left")
-    days = F.datediff(d, F.col("due_on"))
+    return unpaid.join(cycle_farms(cycles), "cycle_id", "left")
+
+
+def payables_aging(lines: DataFrame, cycles: DataFrame, as_of: dt.date) -> DataFrame:
+    """Unpaid lines on ``as_of`` per farm and days-past-due bucket (not_due, 1-30, 31-60, 61-90, over_90)."""
+    days = F.datediff(F.lit(as_of), F.col("due_on"))
     bucket = (
         F.when(days <= 0, "not_due")
         .when(days <= 30, "1-30")
@@ -94,7 +99,7 @@ def payables_aging(lines: DataFrame, cycles: DataFrame, as_of: dt.date) -> DataF
         .when(days <= 90, "61-90")
         .otherwise("over_90")
     )
-    return open_lines.groupBy("farm_id", bucket.alias("bucket")).agg(
+    return open_lines(lines, cycles, as_of).groupBy("farm_id", bucket.alias("bucket")).agg(
         F.count("*").alias("n_lines"), money(F.coalesce(F.sum("amount"), F.lit(0))).alias("amount")
     )
 
