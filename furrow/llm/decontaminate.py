@@ -7,6 +7,7 @@ benchmark items, and matches are mapped back to the bytes of its own text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 import ahocorasick
@@ -58,9 +59,20 @@ class _Automaton:
                 yield a + last + 1 - size, a + last + 1, items
 
 
-def _scan(items, window: int):
+_built: dict[str, _Automaton] = {}
+
+
+def _automaton(name: str, items, window: int) -> _Automaton:
+    """Built once in each Python worker, which goes on to other tasks."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = _Automaton(items.value, window)
+    return _built[name]
+
+
+def _scan(name: str, items, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _Automaton(items.value, window)
+        automaton = _automaton(name, items, window)
         for whole in batches:
             for batch in slices(whole, "row.text"):
                 words = split_words(texts_of(batch, "row.text"), PLAIN, lower=True)
@@ -113,7 +125,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         sent = spark.sparkContext.broadcast([tuple(r) for r in rows])
-        out = out.mapInArrow(_scan(sent, window), out.schema)
+        out = out.mapInArrow(_scan(uuid.uuid4().hex, sent, window), out.schema)
     hit = F.aggregate("words", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     out = out.withColumn("n_hit", hit).withColumn("items", F.array_sort("items"))
     return out.select("row.*", "n_words", "n_hit", "items", "passages", ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))

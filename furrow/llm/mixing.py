@@ -21,6 +21,8 @@ MAX_REPEATS = 3
 SHARDS = 32
 DOCUMENTS_PER_BLOCK = 1_000
 _SINGLY = 1_000
+_CLOSE = 0.0005  # the share of a target that may stay open
+_ROWS_PER_TASK = 25_000
 
 
 def word_count(text: str) -> Column:
@@ -56,7 +58,8 @@ def _use_up(rests: DataFrame, blocks: DataFrame, documents: DataFrame, seed: int
 
     Documents are passed in random order, block by block, and each is taken if it still fits. Blocks that fit are taken
     by their word sums. From the first that does not, about ``_SINGLY`` documents are looked at one by one; behind them
-    it goes on with what is left, until no later block holds a document that fits.
+    it goes on with what is left, until that is a small share of the target or no later block holds a document that fits.
+    What is left is never more than one document, so large sources need few rounds.
     """
     spark = blocks.sparkSession
     source = Window.partitionBy("origin")
@@ -64,7 +67,9 @@ def _use_up(rests: DataFrame, blocks: DataFrame, documents: DataFrame, seed: int
     blocks = blocks.withColumn("place", F.row_number().over(source.orderBy(F.xxhash64(F.lit(seed), "block"), "block"))).checkpoint()
     full = blocks.select("origin", "block").limit(0)
     single = full.withColumn("key", F.lit(0).cast("long"))
-    left = [(r.origin, r.rest, 0) for r in rests.where("rest >= 1").collect()]
+    rests = rests.where("rest >= 1").collect()
+    close = {r.origin: max(1, _CLOSE * r.target) for r in rests}
+    left = [(r.origin, r.rest, 0) for r in rests]
     while left:
         ahead = blocks.join(spark.createDataFrame(left, "origin string, left double, passed int"), "origin")
         ahead = ahead.where("place > passed and shortest <= left").withColumn("upto", F.sum("words").over(order))
@@ -88,7 +93,7 @@ def _use_up(rests: DataFrame, blocks: DataFrame, documents: DataFrame, seed: int
         spots = spots.select("origin", taken.alias("taken")).checkpoint()
         single = single.union(spots.select("origin", F.inline("taken.docs")))
         rest = {r.origin: r.left for r in spots.select("origin", "taken.left").collect()}
-        left = [(o, rest.get(o, before), place) for o, (before, place) in stops.items() if rest.get(o, before) >= 1]
+        left = [(o, rest.get(o, before), place) for o, (before, place) in stops.items() if rest.get(o, before) >= close[o]]
     return full, single
 
 
@@ -138,6 +143,7 @@ def plan_mixture(documents: DataFrame, size: Column, shards: int = SHARDS, seed:
 
 def mix(documents: DataFrame, shards: int = SHARDS, seed: int = 29) -> DataFrame:
     """The mixture itself: the taken documents, repeats included, shard by shard and in random order within each."""
+    groups = max(8, documents.count() // (shards * _ROWS_PER_TASK))
     taken = plan_mixture(documents, word_count("text"), shards, seed).select("row", F.posexplode("shards").alias("copy", "shard"))
     turn = F.xxhash64(F.lit(seed + 2), "copy", *[f"row.`{c}`" for c in documents.columns])
-    return taken.repartition("shard", F.pmod(turn, F.lit(8))).sortWithinPartitions("shard", turn).select("row.*")
+    return taken.repartition("shard", F.pmod(turn, F.lit(groups))).sortWithinPartitions("shard", turn).select("row.*")

@@ -25,6 +25,7 @@ from furrow.llm.text import SPACED, slices, split_words
 SHINGLE = 4
 MAX_BITS = 4
 _GROUP_VARIANTS = 1 << 23
+_PIECES = 1 << 17
 
 
 def _fingerprints(shingle: int, seed: int = 42):
@@ -34,15 +35,18 @@ def _fingerprints(shingle: int, seed: int = 42):
                 words = split_words(batch.column("text"), SPACED, lower=True)
                 blob, size = words.blob.tobytes(), np.diff(words.first)
                 count = np.where(size, np.maximum(size - shingle + 1, 1), 0)
-                at = np.arange(count.sum()) + np.repeat(words.first[:-1] - (np.cumsum(count) - count), count)
-                last = np.minimum(at + shingle, np.repeat(words.first[1:], count)) - 1
-                spans = zip(words.starts[at].tolist(), words.ends[last].tolist(), strict=True)
-                digest = xxhash.xxh64_intdigest
-                hashes = np.array([digest(blob[a:b], seed) for a, b in spans], np.uint64)
-                out, full = np.zeros((len(size), 64), np.int64), np.flatnonzero(count)
-                if len(full):
+                end = np.cumsum(count)
+                out, digest = np.zeros((len(size), 64), np.int64), xxhash.xxh64_intdigest
+                for i in range(0, int(count.sum()), _PIECES):  # bits are added up part by part, so a long text needs little memory
+                    piece = np.arange(i, min(i + _PIECES, int(end[-1])))
+                    doc = np.searchsorted(end, piece, "right")
+                    at = words.first[doc] + piece - (end - count)[doc]
+                    last = np.minimum(at + shingle, words.first[doc + 1]) - 1
+                    spans = zip(words.starts[at].tolist(), words.ends[last].tolist(), strict=True)
+                    hashes = np.array([digest(blob[a:b], seed) for a, b in spans], np.uint64)
                     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-                    out[full] = np.add.reduceat(bits, (np.cumsum(count) - count)[full], axis=0, dtype=np.int64)
+                    new = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+                    out[doc[new]] += np.add.reduceat(bits, new, axis=0, dtype=np.int64)
                 prints = np.packbits(2 * out > count[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(prints)], ["doc_id", "text_hash", "print"])
 

@@ -65,3 +65,26 @@ def test_empty_and_wordless(spark):
     assert mix(spark.createDataFrame([], schema)).count() == 0
     out = plan_mixture(spark.createDataFrame([(1, None, None)], schema), F.lit(0).cast("long")).collect()
     assert [(r.target, r.shards) for r in out] == [(0.0, [])]
+
+
+def test_rounds_do_not_grow_with_the_source(spark, monkeypatch):
+    """Long documents leave a gap that only a few very short ones fit."""
+
+    def rounds_for(n):
+        rng, made = random.Random(1), []
+        real = spark.createDataFrame
+
+        def counted(data, schema, *more):
+            made.append(schema == "origin string, left double, passed int")
+            return real(data, schema, *more)
+
+        sizes = [("a", 1 if rng.random() < 0.02 else rng.randrange(9_000, 11_000)) for _ in range(n)] + [("b", 5_000)] * n
+        df = spark.createDataFrame([(i, s, w) for i, (s, w) in enumerate(sizes)], "doc_id long, source string, n long").repartition(4)
+        monkeypatch.setattr(type(spark), "createDataFrame", lambda self, *a: counted(*a))
+        out = plan_mixture(df, F.col("n"), documents_per_block=100).groupBy("row.source").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.first("target").alias("target")).collect()
+        monkeypatch.undo()
+        assert all(abs(r.taken - r.target) < 0.01 * r.target for r in out)
+        return sum(made)
+
+    rounds = [rounds_for(n) for n in (3_000, 12_000)]
+    assert 1 <= min(rounds) and rounds[1] <= rounds[0] + 1 and max(rounds) <= 6, rounds
