@@ -69,6 +69,12 @@ class VersionedStore:
             commits = commits.where(F.col("rows").isNull() | F.map_contains_key("rows", F.lit(table)))
         return None if commits is None else commits.agg(F.max("version")).first()[0]
 
+    def read_all(self, table: str) -> DataFrame | None:
+        """The rows of every committed version together, for a table that each version adds to."""
+        commits = self._commits()
+        paths = [] if commits is None else [self.table_path(table, r["version"]) for r in commits.select("version").distinct().collect()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def row_counts(self) -> dict[str, int]:
         """Rows of each table that was committed with its count, at its current version."""
         commits = self._commits()

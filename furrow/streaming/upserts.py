@@ -1,6 +1,7 @@
 """Incremental upserts driven by a stream of exports: current ledger, monthly totals and invoice status.
 
-Each micro-batch is added to stored tables (``furrow.sources.deltas``) and committed under the batch number.
+Each micro-batch is written as plain Parquet and committed under its batch number; readers take the latest version of every
+key over all committed batches, so a correction writes only itself.
 The stream's checkpoint records which batches are done; a batch replayed after a stop finds its own commit and is
 skipped, and one that stopped before committing is simply rewritten. Every commit also names its stream, since batch
 numbers start again in a new checkpoint: a table refuses batches of any other stream than its own. Merging keeps the greatest version per key,
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from furrow.functions.money import money
 from furrow.operators.versions import latest_versions
-from furrow.sources.deltas import COMPACT_AFTER, DeltaTables
 from furrow.sources.store import VersionedStore, batch_of, batch_version
 
 TOTAL_KEYS = ["farm_id", "fiscal_year", "period", "direction", "view_name", "scenario"]
@@ -48,13 +48,6 @@ def _run(stream: DataFrame, merge, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def table_batch_committed(tables: DeltaTables, batch_id: int, stream: str | None = None) -> bool:
-    """True when this batch (or a later one) is already committed to ``tables``."""
-    version, known, _ = tables.state()
-    same_stream(known, stream)
-    return version is not None and batch_of(version) >= batch_id
-
-
 def batch_committed(store: VersionedStore, batch_id: int, stream: str | None = None) -> bool:
     """True when this batch (or a later one) is already committed, as after a replay following a stop."""
     cur = store.current()
@@ -92,18 +85,16 @@ class LedgerUpsert:
     leave. To find that difference, it reads the key, version and total columns of the entries stored before.
     """
 
-    def __init__(self, spark: SparkSession, target_root: str, compact_after: int = COMPACT_AFTER):
-        self.spark = spark
-        latest = lambda rows: latest_versions(rows, "entry_id", "recorded_at")
-        self.tables = DeltaTables(spark, target_root, {"ledger": latest, "totals": sum_totals}, compact_after)
+    def __init__(self, spark: SparkSession, target_root: str):
+        self.store = VersionedStore(spark, target_root)
 
     def merge(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
-        if table_batch_committed(self.tables, batch_id, stream):
+        if batch_committed(self.store, batch_id, stream):
             return
         version = batch_version(batch_id)
-        ledger = self.tables.write("ledger", latest_versions(batch, "entry_id", "recorded_at"), version)
+        self.store.write("ledger", latest_versions(batch, "entry_id", "recorded_at"), version)
         columns = ["entry_id", "recorded_at", "amount", *TOTAL_KEYS]
-        new, stored = self.spark.read.parquet(ledger).select(columns), self.tables.additions("ledger")
+        new, stored = self.store.read("ledger", version).select(columns), self.store.read_all("ledger")
         parts = _signed(new, 1)
         if stored is not None:
             before = stored.select(columns).join(new.select("entry_id"), "entry_id", "left_semi")
@@ -112,38 +103,38 @@ class LedgerUpsert:
             changed = new.join(times, "entry_id", "left").where("known_at is null or recorded_at > known_at")
             replaced = old.join(new.select("entry_id", F.col("recorded_at").alias("new_at")), "entry_id").where("new_at > recorded_at")
             parts = _signed(changed, 1).unionByName(_signed(replaced, -1))
-        totals = self.tables.write("totals", sum_totals(parts), version)
-        self.tables.commit(version, {"ledger": ledger, "totals": totals}, stream)
+        self.store.write("totals", sum_totals(parts), version)
+        self.store.commit(version, stream or "")
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
 
     def current(self) -> DataFrame:
-        return self.tables.read("ledger")
+        return latest_versions(self.store.read_all("ledger"), "entry_id", "recorded_at")
 
     def totals(self) -> DataFrame:
-        return totals_view(self.tables.read("totals"))
+        return totals_view(sum_totals(self.store.read_all("totals")))
 
 
 class LatestVersionTable:
     """A table holding the latest version per key of a stream of row versions (e.g. invoice lines)."""
 
     def __init__(self, spark: SparkSession, target_root: str, key: str, version_col: str, name: str):
-        self.name = name
-        self.latest = lambda rows: latest_versions(rows, key, version_col)
-        self.tables = DeltaTables(spark, target_root, {name: self.latest})
+        self.name, self.key, self.version_col = name, key, version_col
+        self.store = VersionedStore(spark, target_root)
 
     def merge(self, batch: DataFrame, batch_id: int, stream: str | None = None) -> None:
-        if table_batch_committed(self.tables, batch_id, stream):
+        if batch_committed(self.store, batch_id, stream):
             return
         version = batch_version(batch_id)
-        self.tables.commit(version, {self.name: self.tables.write(self.name, self.latest(batch), version)}, stream)
+        self.store.write(self.name, latest_versions(batch, self.key, self.version_col), version)
+        self.store.commit(version, stream or "")
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         _run(stream, self.merge, checkpoint)
 
     def current(self) -> DataFrame:
-        return self.tables.read(self.name)
+        return latest_versions(self.store.read_all(self.name), self.key, self.version_col)
 
 
 # Plain-SQL statements of the tables these jobs maintain, over the full export tables.

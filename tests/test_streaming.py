@@ -106,13 +106,13 @@ def _entries(spark, rows):
 
 
 def test_small_correction_writes_little(spark, scratch):
-    up = LedgerUpsert(spark, f"{scratch}/cur", compact_after=3)
+    up = LedgerUpsert(spark, f"{scratch}/cur")
     up.merge(_entries(spark, [(i, 2024 + i % 3, "1.00", 2) for i in range(3000)]), 0)
     up.merge(_entries(spark, [(3, 2024, "30.00", 3), (2, 2026, "9.00", 1)]), 1)  # entry 2 is an older version: no effect
     up.merge(_entries(spark, [(3, 2025, "31.00", 4)]), 2)  # a correction that moves the entry to another year
-    folders = up.tables.state()[2]
-    assert [spark.read.parquet(f).count() for f in folders["ledger"]] == [3000, 2, 1]
-    assert [spark.read.parquet(f).count() for f in folders["totals"]] == [3, 1, 2]
+    for table, written in (("ledger", [3000, 2, 1]), ("totals", [3, 1, 2])):
+        folders = sorted(os.listdir(f"{scratch}/cur/{table}"))
+        assert [spark.read.parquet(f"{scratch}/cur/{table}/{f}").count() for f in folders] == written
 
     def check(last_year):
         assert up.current().count() == 3000
@@ -120,8 +120,7 @@ def test_small_correction_writes_little(spark, scratch):
             2024: ("999.00", 999), 2025: ("1031.00", 1001), 2026: last_year}
 
     check(("1000.00", 1000))
-    up.merge(_entries(spark, [(2, 2026, "5.00", 3)]), 3)  # the fourth addition: both tables are written anew
-    assert [len(f) for f in up.tables.state()[2].values()] == [1, 1]
+    up.merge(_entries(spark, [(2, 2026, "5.00", 3)]), 3)
     check(("1004.00", 1000))
 
 
