@@ -497,14 +497,18 @@ def consolidated_cash_board(spark, root, year=YEAR, scenario="base"):
     return ledger.cash_board(rows, year, scenario)
 
 
-def cash_flow_forecast(spark, root, cutoff=AS_OF):
+# With a single year of history a calendar month counts half, and the series' own monthly mean the other half.
+FORECAST_SHRINK = 1.0
+
+
+def cash_flow_forecast(spark, root, cutoff=AS_OF, shrink=FORECAST_SHRINK):
     """Monthly net cash-flow forecast for the next twelve months per farm, view and scenario."""
-    return forecast.cash_flow_forecast(Tables(spark, root).ledger_entries, cutoff)
+    return forecast.cash_flow_forecast(Tables(spark, root).ledger_entries, cutoff, shrink=shrink)
 
 
-def forecast_backtest(spark, root, cutoff=AS_OF):
+def forecast_backtest(spark, root, cutoff=AS_OF, shrink=FORECAST_SHRINK):
     """Held-out error of the cash-flow forecast per farm, view and scenario over the twelve months before a date."""
-    return forecast.forecast_backtest(Tables(spark, root).ledger_entries, cutoff)
+    return forecast.forecast_backtest(Tables(spark, root).ledger_entries, cutoff, shrink=shrink)
 
 
 def payment_delay_model(spark, root, as_of=AS_OF):

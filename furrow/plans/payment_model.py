@@ -63,14 +63,14 @@ def predict(model: dict, rows: DataFrame) -> DataFrame:
 
 
 def payment_delay_model(lines: DataFrame, cycles: DataFrame | None, as_of: dt.date, k: float = 5.0) -> DataFrame:
-    """Predicted days late and payment date of every current, unpaid, non-void line, as seen on ``as_of``.
+    """Predicted days late and payment date of every line that is open on ``as_of``: invoiced by then and not yet paid.
 
     Only payments before that day are learned from. A line still open then cannot have been paid earlier, so no
     prediction lies before it.
     """
     known = _features(lines, cycles).checkpoint()
     paid = known.where(F.col("paid_on") < F.lit(as_of)).withColumn("days_late", F.datediff("paid_on", "due_on").cast("double"))
-    p = predict(fit(paid, k), known.where(F.col("paid_on").isNull()))
+    p = predict(fit(paid, k), known.where(F.col("invoice_date") <= F.lit(as_of)).where(F.col("paid_on").isNull() | (F.col("paid_on") > F.lit(as_of))))
     p = p.withColumn("predicted_days_late", F.greatest("predicted_days_late", F.datediff(F.lit(as_of), "due_on").cast("double")))
     days = F.round(F.col("predicted_days_late"), 1)
     return p.select(

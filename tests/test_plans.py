@@ -74,9 +74,11 @@ def test_payment_model_beats_global_mean(spark):
                                                created_at=dt.datetime(2026, 1, 1))])
     ev = payment_model.evaluate(lines, cycles).first()
     assert ev["n_test"] > 300 and ev["model_mae"] < 0.5 * ev["baseline_mae"]
-    pred = payment_model.payment_delay_model(lines, cycles, dt.date(2026, 7, 1))
+    as_of = dt.date(2026, 7, 1)
+    pred = payment_model.payment_delay_model(lines, cycles, as_of)
     assert pred.where("predicted_paid_on < date '2026-07-01'").count() == 0
-    assert pred.count() == sum(1 for r in rows if r["paid_on"] is None)
+    still_open = {r["line_id"] for r in rows if r["invoice_date"] <= as_of and (r["paid_on"] is None or r["paid_on"] > as_of)}
+    assert {r.line_id for r in pred.collect()} == still_open
     assert pred.where("farm_id = 'F1'").count() == pred.count()
 
 
