@@ -1,7 +1,7 @@
 """Toxicity scores from many weak voters.
 
-Voters look for words: some lexicons are written by hand, others are mined from a bounded sample of labelled rows. A
-generative model then estimates, from how voters and labels agree on the sample, how often each is right and how
+Some voters look for words, by lexicons written by hand or mined from a bounded sample of labelled rows; others look for
+patterns: word sequences, spaced or masked spellings, repeated marks. A generative model then estimates, from how voters and labels agree on the sample, how often each is right and how
 strongly they repeat each other. Its posterior labels train a linear classifier, which scores whole texts.
 """
 
@@ -16,23 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from furrow.llm.text import PLAIN, Words, slices, split_words, word_hashes
+from furrow.llm.rudeness import LEXICONS, PATTERNS, find_patterns
+from furrow.llm.text import PLAIN, Words, mix, slices, split_words, word_hashes
 
 MAX_LABELLED = 20_000
 MAX_TERMS = 1_000
-# Hand-written lexicons, one voter each.
-LEXICONS = {
-    "insults to intelligence": "stupid idiot moron dumb fool imbecile dimwit brainless estúpido idiota tonto imbécil débile crétin dumm blöd trottel",
-    "insults to worth": "worthless pathetic loser useless failure nobody inútil fracasado minable nul wertlos versager",
-    "disgust": "disgusting filthy scum trash garbage vermin rat pig basura asqueroso ordure dégoûtant abschaum widerlich",
-    "ridicule": "clown joke freak weirdo creep payaso bouffon witzfigur",
-    "hatred": "hate despise loathe odio haine hass",
-    "threats": "kill hurt destroy die matar tuer töten",
-    "profanity": "damn hell crap bastard bitch shit fuck mierda merde scheiße",
-}
 _MINED_VOTERS = 12
 _STEMS = (4, 5)
 _CHANCE = 1e-5  # that a word unrelated to toxicity is mined
+_PATTERN_TERMS = mix(np.arange(1, 1 + len(PATTERNS), dtype=np.uint64))  # each pattern counts as one more term
 
 
 def _terms(words: Words) -> list[np.ndarray]:
@@ -63,26 +55,31 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(terms[begin].view(np.int64)), pa.array(seen), pa.array(hits)], ["term", "seen", "hits"])
 
 
-def _find(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(document, index in the sorted ``terms``) of every word or stem that is a term."""
+def _find(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, index in the sorted ``terms``) of every word, stem or pattern that is a term."""
+    words = split_words(column, PLAIN, lower=True)
     doc = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     seen = np.zeros(1 << 16, bool)
     seen[terms >> np.uint64(48)] = True
     docs, found = [], []
-    for hashes in _terms(words) if len(terms) else ():
+    kinds = _terms(words)
+    for hashes in kinds:
         maybe = np.flatnonzero(seen[hashes >> np.uint64(48)])
         at = np.minimum(np.searchsorted(terms, hashes[maybe]), len(terms) - 1)
         hit = terms[at] == hashes[maybe]
         docs.append(doc[maybe[hit]])
         found.append(at[hit])
-    return (np.concatenate(docs), np.concatenate(found)) if docs else (doc[:0], doc[:0])
+    for term, texts in zip(_PATTERN_TERMS, find_patterns(column, words, kinds[0]), strict=True):
+        docs.append(texts)
+        found.append(np.full(len(texts), np.searchsorted(terms, term)))
+    return np.concatenate(docs), np.concatenate(found)
 
 
 def _presence(terms: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                doc, at = _find(split_words(batch.column("text"), PLAIN, lower=True), terms)
+                doc, at = _find(batch.column("text"), terms)
                 held = [np.unique(x) for x in np.split(at[np.argsort(doc, kind="stable")], np.cumsum(np.bincount(doc, minlength=len(batch)))[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([x.tolist() for x in held], pa.list_(pa.int32()))], ["toxic", "held"])
 
@@ -132,7 +129,7 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int
 
 @dataclass
 class ToxicityModel:
-    terms: np.ndarray  # sorted hashes of words and stems
+    terms: np.ndarray  # sorted hashes of words, stems and patterns
     weights: np.ndarray
     bias: float
 
@@ -142,10 +139,9 @@ class ToxicityModel:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for batch in slices(whole, "text"):
-                    doc, at = _find(split_words(batch.column("text"), PLAIN, lower=True), self.terms)
-                    pairs = np.unique(doc * max(len(self.terms), 1) + at)
-                    doc, at = pairs // max(len(self.terms), 1), pairs % max(len(self.terms), 1)
-                    odds = self.bias + np.bincount(doc, self.weights[at], minlength=len(batch))
+                    doc, at = _find(batch.column("text"), self.terms)
+                    pairs = np.unique(doc * len(self.terms) + at)
+                    odds = self.bias + np.bincount(pairs // len(self.terms), self.weights[pairs % len(self.terms)], minlength=len(batch))
                     score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
                     yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score)], ["row", "score"])
 
@@ -174,7 +170,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     mined = counts.where("term <> 0 and hits >= 0.7 * (seen + 1)").where(F.col("hits") >= int(least)).orderBy(strength.desc(), "term").limit(max_terms)
     mined = np.array([r.term for r in mined.collect()], np.int64).view(np.uint64)
     written = [word_hashes(split_words(pa.array([line]), PLAIN, lower=True)) for line in LEXICONS.values()]
-    terms = np.unique(np.concatenate([mined, *written]))
+    terms = np.unique(np.concatenate([mined, *written, _PATTERN_TERMS]))
 
     rows = sample.mapInArrow(_presence(terms), "toxic int, held array<int>").collect()
     toxic = np.array([r.toxic for r in rows], np.float32)
@@ -184,7 +180,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     x = np.zeros((len(rows), len(terms)), np.float32)
     for i, r in enumerate(rows):
         x[i, r.held] = 1
-    groups = [np.isin(terms, own) for own in written]
+    groups = [np.isin(terms, own) for own in [*written, *_PATTERN_TERMS[:, None]]]
     groups += [np.isin(terms, mined) & (terms % np.uint64(_MINED_VOTERS) == np.uint64(k)) for k in range(_MINED_VOTERS)]
     # Whoever set the labels is one more voter.
     votes = np.stack([*[x[:, g].any(1) for g in groups], toxic > 0], 1).astype(float)

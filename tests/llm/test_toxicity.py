@@ -1,7 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from furrow.llm.rudeness import PATTERNS, find_patterns
+from furrow.llm.text import PLAIN, split_words, word_hashes
 from furrow.llm.toxicity import fit_toxicity, label_model
 
 
@@ -38,3 +41,15 @@ def test_no_labels(spark):
     model = fit_toxicity(df, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [0 <= r.score < 0.01 for r in model.score(df).collect()] == [True, True]
     assert model.score(df.limit(0)).count() == 0
+
+
+def test_patterns():
+    # The rude texts are made up for this test; each shows one pattern that no single word gives away.
+    texts = ["Go to  HELL now", "you i d i o t, s.c.u.m", "what an 1d10t", "such sh*t and i***t", "why?!!", None, "", "go to", "hell", "i d", "i o t", "a!!", "!", "route 4a, b2b, 5* hotel, $40, ver***", "idiot", "é" * 9]
+    column = pa.array(texts)
+    words = split_words(column, PLAIN, lower=True)
+    found = find_patterns(column, words, word_hashes(words))
+    assert dict(zip(PATTERNS, (f.tolist() for f in found), strict=True)) == {"phrases": [0], "spaced spellings": [1], "masked spellings": [2, 3], "repeated marks": [4]}
+    for few in ([], [None], ["!"], ["a"]):
+        words = split_words(pa.array(few, pa.string()), PLAIN, lower=True)
+        assert not np.concatenate(find_patterns(pa.array(few, pa.string()), words, word_hashes(words))).size
