@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from furrow.llm.draws import deal, even
 
 ROWS_PER_BLOCK = 20_000
+MAX_BLOCKS = 20_000  # the plan of all blocks is drawn in one place, in about ten seconds for so many
 
 
 def row_hash(df: DataFrame, seed: int) -> Column:
@@ -23,6 +24,11 @@ def row_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind])
 
 
+def block_count(rows: int, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """How many blocks a table is cut into; very large tables get larger blocks, which Spark sorts on disk."""
+    return 1 + rows // max(rows_per_block, rows // MAX_BLOCKS)
+
+
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot``, a row's place in its shard (from 0, without gaps).
 
@@ -31,8 +37,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 17, rows_per_b
     are replaced; nulls anywhere are fine, and an empty table stays empty.
     """
     spark, total = rows.sparkSession, rows.count()
-    blocks = cells = 1 + total // rows_per_block
-    cells = 1 + cells // shards
+    blocks = block_count(total, rows_per_block)
+    cells = 1 + total // rows_per_block // shards
     key = row_hash(rows, seed)
     data = rows.select(F.struct("*").alias("row"), key.alias("key"), F.pmod(key, F.lit(blocks)).alias("block"))
 

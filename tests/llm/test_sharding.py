@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from furrow.llm.draws import deal, even, hypergeometric
-from furrow.llm.sharding import shuffle_into_shards
+from furrow.llm.sharding import MAX_BLOCKS, block_count, shuffle_into_shards
 
 
 def test_hypergeometric_law():
@@ -43,3 +43,8 @@ def test_every_place_is_equally_likely(spark):
 
 def test_empty(spark):
     assert shuffle_into_shards(spark.createDataFrame([], "doc_id long"), 3).count() == 0
+
+
+def test_blocks_are_bounded():
+    assert [block_count(n) for n in (0, 19_999, 20_000, 10**6)] == [1, 1, 2, 51]
+    assert all(block_count(10**k) <= MAX_BLOCKS + 1 for k in range(6, 14))
