anonymize_free_text: drop repeated remarks before splitting them

Symptom: with little memory, the search for names in remarks spills to disk.
Evidence: each remark is split into all its runs of words, about 65 here, and repeats were only removed after that: 9.8 million rows grouped by four tasks that held up to 235 MB each, then shuffled twice.
Fix: repeated remarks are removed while they are whole, so the runs go straight to the join with the known names and are never grouped.
Effect: at 1 GB of input CPU 1228 -> 847 s, shuffle 5.32 -> 3.65 GB, spill 0.85 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 906 -> 277 MB; at 6 GB of input CPU 5022 -> 3639 s, shuffle 32.08 -> 22.05 GB, spill 7.24 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 127 -> 107 s, peak JVM execution memory of a task 1191 -> 738 MB; with hot keys, at 1 GB of input CPU 1038 -> 971 s, shuffle 5.32 -> 3.64 GB, spill 0.85 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 906 -> 277 MB.

@@ -49,10 +49,12 @@ def mask_names(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
         places = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(places, lambda i: F.xxhash64(F.array_join(F.slice(words, i, n), " ")))
 
+    # Repeats are dropped while texts are whole: the runs of all texts together are many times larger.
+    texts = rows.select(text.alias("text")).where("text is not null").distinct()
     # Texts are told apart by hash alone: if two had the same one, each would only get some candidates that it does not hold.
-    texts = rows.select(F.xxhash64(text).alias("text_hash"), _words(text).alias("words")).where(text.isNotNull())
+    texts = texts.select(F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
     found = texts.select("text_hash", F.explode(F.array_distinct(F.concat(*[runs(n) for n in lengths]))).alias("run")) if lengths else texts.select("text_hash", F.lit(0).cast("long").alias("run")).limit(0)
-    found = found.distinct().join(known, "run").groupBy("text_hash").agg(F.collect_set(F.struct(F.length("key").alias("size"), "key", "find", "pseudonym")).alias("names"))
+    found = found.join(known, "run").groupBy("text_hash").agg(F.collect_set(F.struct(F.length("key").alias("size"), "key", "find", "pseudonym")).alias("names"))
     found = found.withColumn("names", F.reverse(F.array_sort("names"))).withColumnRenamed("text_hash", "_hash")
 
     out = rows.join(found, F.xxhash64(text) == F.col("_hash"), "left")

@@ -39,3 +39,13 @@ def test_matches_brute_force(spark):
     assert got.pop(-1) == (None, 0)
     assert got == {i: brute(t) for i, t in enumerate(texts)}
     assert mask_names(df, "note", names.limit(0)).where("n_names = 0").count() == len(texts) + 1
+
+
+def test_repeated_texts_are_dropped_before_they_are_split(spark):
+    names = spark.createDataFrame(list(NAMES.items()), "original string, pseudonym string")
+    texts = ["Ana Ruiz, Sol", "Ana Ruiz, Sol", "Ana Ruiz; ana ruiz", "", None, None, "Sol"]
+    df = mask_names(spark.createDataFrame([(t,) for t in texts], "note string"), "note", names)
+    got = sorted(((r.note, r.n_names) for r in df.collect()), key=str)
+    assert got == sorted([brute(t) if t is not None else (None, 0) for t in texts], key=str)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[text#", plan) and not re.search(r"Aggregate \[text_hash#\d+L?, run#", plan)
